@@ -28,8 +28,8 @@ def finite(column: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName, data_type: DataType | str = "double") -> Column:
     """The decimal that ``text`` spells, or null. Unlike a cast, this refuses padding, ``NaN`` and overflow."""
     text = as_column(text)
-    number = F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast(data_type))
-    return finite(number)
+    number = text.try_cast(data_type)
+    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z") & is_finite(number), number)
 
 
 def parse_integer(text: ColumnOrName, data_type: DataType | str = "bigint") -> Column:

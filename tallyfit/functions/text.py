@@ -1,40 +1,46 @@
-"""Ways to cut text into words."""
+"""Ways to cut text into words.
+
+Other separators are first replaced by spaces: Spark splits at a lone space directly, but compiles any other
+pattern again for every row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column
 
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
+# Patterns for the characters that separate words besides the space.
+LINE_BREAKS = r"[\n\r]"
+ASCII_CONTROL_SPACE = r"[\t\n\x0B\f\r]"
+
+
+def _lower_with_spaces(text: ColumnOrName) -> Column:
+    return F.regexp_replace(F.lower(text), ASCII_CONTROL_SPACE, " ")
 
 
-def _split(text: Column, separators: str) -> Column:
-    # A lone space skips the regular expression engine.
-    pattern = " " if separators == " " else "[" + "".join(rf"\x{{{ord(c):x}}}" for c in separators) + "]"
-    return F.split(text, pattern)
+def _cut(spaced: ColumnOrName, only_separators: Column) -> Column:
+    return F.when(only_separators, F.array()).otherwise(F.split(F.rtrim(spaced), " "))
 
 
-def split_words(text: ColumnOrName, separators: str = " ") -> Column:
-    """Cut at every single separator character and drop the empty pieces at the end.
+def split_words(text: ColumnOrName) -> Column:
+    """Cut at every single space and drop the empty pieces at the end.
 
-    Empty pieces elsewhere stay. Empty text gives one empty word, and text made only of separators none.
+    Empty pieces elsewhere stay. Empty text gives one empty word, and text made only of spaces none.
     """
-    text = as_column(text)
-    trimmed = F.rtrim(text) if separators == " " else F.rtrim(text, F.lit(separators))
-    only_separators = (trimmed == "") & (text != "")
-    return F.when(only_separators, F.array()).otherwise(_split(trimmed, separators))
+    return _cut(text, (F.rtrim(text) == "") & (as_column(text) != ""))
 
 
-def non_empty_words(text: ColumnOrName, separators: str = " ") -> Column:
-    """The non-empty pieces between separator characters, with case and punctuation kept."""
-    return F.array_remove(_split(as_column(text), separators), "")
+def non_empty_words(text: ColumnOrName, also_at: str | None = None) -> Column:
+    """The non-empty pieces between spaces and matches of ``also_at``, with case and punctuation kept."""
+    spaced = text if also_at is None else F.regexp_replace(text, also_at, " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def tokens(text: ColumnOrName) -> Column:
     """Lower-cased text cut at ASCII white space by the rules of :func:`split_words`."""
-    return split_words(F.lower(text), ASCII_WHITE_SPACE)
+    return _cut(_lower_with_spaces(text), as_column(text).rlike(r"\A\s++\z"))
 
 
 def terms(text: ColumnOrName) -> Column:
     """The non-empty :func:`tokens`."""
-    return non_empty_words(F.lower(text), ASCII_WHITE_SPACE)
+    return non_empty_words(_lower_with_spaces(text))

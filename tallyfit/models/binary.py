@@ -1,23 +1,12 @@
-"""Logistic regression and random forests for labels 0 and 1, fitted by MLlib on ``features`` and ``label``."""
-
-import math
+"""What MLlib's classifiers for labels 0 and 1 have in common. They read ``features`` and ``label``."""
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column, evaluate_once
 from tallyfit.functions.vectors import categorical
-from tallyfit.runtime import DEFAULT_SEED
-
-_MIN_ROWS_PER_TASK = 20_000
 
 
 def is_binary(label: ColumnOrName = "label") -> Column:
@@ -25,25 +14,8 @@ def is_binary(label: ColumnOrName = "label") -> Column:
     return as_column(label).isin(0, 1)
 
 
-def size_for_training(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Merge the partitions of materialized rows where they are too small to be worth a task in every pass."""
-    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / _MIN_ROWS_PER_TASK)
-    return rows.coalesce(min(max(n_tasks, 1), 2**31 - 1))
-
-
-def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:
-    """Repeat every row of a tiny training set equally often: MLlib's trees refuse fewer rows than categories."""
-    n_found = len(rows.select(F.lit(1)).take(n_wanted))
-    if n_found == 0:
-        raise ValueError("there are no rows to train on")
-    if n_found == n_wanted:
-        return rows
-    copies = F.array_repeat(F.lit(0), math.ceil(n_wanted / n_found))
-    return rows.withColumn("_copy", F.explode(copies)).drop("_copy")
-
-
-def _with_two_classes(rows: DataFrame) -> DataFrame:
-    # Declaring the classes saves MLlib a pass, and keeps both even if the rows hold only one.
+def with_two_classes(rows: DataFrame) -> DataFrame:
+    """Declare both classes, which saves MLlib a pass and keeps them even if the rows hold only one."""
     return rows.withColumn("label", categorical("label", "label", 2))
 
 
@@ -52,27 +24,7 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Logistic regression whose L2 penalty applies to the coefficients of the standardized features."""
     estimator = LogisticRegression(featuresCol=features, regParam=penalty, maxIter=max_iterations)
-    return estimator.fit(_with_two_classes(rows))
-
-
-def fit_forest(
-    rows: DataFrame,
-    n_trees: int = 20,
-    max_depth: int = 8,
-    max_bins: int = 31,
-    impurity: str = "gini",
-    seed: int = DEFAULT_SEED,
-) -> RandomForestClassificationModel:
-    """A random forest in which each split chooses among sqrt(width) random features, rounded up."""
-    estimator = RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity=impurity,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    )
-    return estimator.fit(_with_two_classes(at_least(rows, max_bins)))
+    return estimator.fit(with_two_classes(rows))
 
 
 def with_probability(model: Model, rows: DataFrame, output: str = "probability") -> DataFrame:
@@ -84,13 +36,3 @@ def with_probability(model: Model, rows: DataFrame, output: str = "probability")
 def predicted_label(probability: ColumnOrName) -> Column:
     """1 where the probability exceeds one half, else 0; null stays null."""
     return (as_column(probability) > 0.5).cast("int")
-
-
-def with_votes(forest: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
-    """Add ``votes``, the number of trees that predict 1, and ``prediction``, the label of their majority."""
-    trees, voted = forest.trees, rows
-    ballots = [f"_tree_{number}" for number in range(len(trees))]
-    for tree, ballot in zip(trees, ballots):
-        voted = tree.setPredictionCol(ballot).setProbabilityCol("").setRawPredictionCol("").transform(voted)
-    counted = voted.select(*rows.columns, sum(F.col(ballot) for ballot in ballots).cast("int").alias("votes"))
-    return counted.withColumn("prediction", (2 * F.col("votes") > len(trees)).cast("double"))

@@ -1,7 +1,7 @@
 """Euclidean k-means on a column ``vector``. A tie between centres goes to the smaller cluster id.
 
-MLlib fits models from scratch. It cannot start from given centres, so continuing a stopped fit and following
-a stream are built on :func:`summarize_clusters`, one pass that sums the vectors of each cluster.
+MLlib fits a model from scratch. It cannot start from given centres, so fitting many k together, continuing a
+stopped fit and following a stream are built on passes that sum the vectors of each cluster.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,21 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
-from tallyfit.models.binary import size_for_training
+from tallyfit.models.training import size_for_training
 from tallyfit.operators.batches import as_matrix, sum_over_batches
-from tallyfit.operators.moments import describe_vectors
-from tallyfit.runtime import DEFAULT_SEED, broadcast_limit, materialize, run_concurrently
+from tallyfit.runtime import DEFAULT_SEED, broadcast_limit, materialize, scratch_path
 from tallyfit.sources import files
 from tallyfit.sources.state import StateLog
 
 MAX_ITERATIONS = 30
+_NOTICEABLE_SAVING = 1e-4
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,34 +103,62 @@ def summarize_clusters(vectors: DataFrame, models: Sequence[KMeansModel]) -> lis
     return [ClusterSums(block[:, 0].astype(int), block[:, 1], block[:, 2:]) for block in np.split(sums, ends[:-1])]
 
 
+def fit_kmeans(
+    vectors: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
+) -> KMeansModel:
+    """Fit ``k`` centres to materialized vectors; fewer if there are fewer distinct vectors."""
+    n_vectors = vectors.count()
+    vectors = size_for_training(vectors.select("vector"), n_vectors)
+    if 1 < k < n_vectors:
+        estimator = KMeans(k=k, maxIter=max_iterations, seed=seed)
+        try:
+            fitted = estimator.fit(vectors.select(array_to_vector("vector").alias("features")))
+            return KMeansModel(np.unique(fitted.clusterCenters(), axis=0))
+        except Py4JJavaError as error:
+            # This is how MLlib fails when its seeding finds fewer than k distinct vectors.
+            if "ArrayIndexOutOfBoundsException" not in str(error):
+                raise
+    folder = scratch_path(vectors.sparkSession, "kmeans-iterations")
+    return refine_centres(vectors, first_distinct_vectors(vectors, "vector", k), folder, max_iterations)
+
+
 def fit_each_k(
     vectors: DataFrame, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
-) -> list[KMeansModel]:
-    """One model per k, fitted side by side on materialized vectors, with centres in ascending order.
+) -> dict[int, tuple[KMeansModel, ClusterSums]]:
+    """A model and its sums for each k, from as many passes over materialized vectors as one k would need.
 
-    With fewer than k distinct vectors a model has fewer centres.
+    Only the largest k is seeded; the others start from its clusters, merged pair by pair. Every pass then moves
+    the centres of all models whose cost can still fall by a noticeable share.
     """
-    n_vectors = vectors.count()
-    vectors = size_for_training(vectors.select("vector"), n_vectors)
+    seeded = fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed)
+    starts = _merge_pairwise(seeded, *summarize_clusters(vectors, [seeded]))
+    moving, fitted = {k: starts[min(k, len(seeded.centres))] for k in ks}, {}
+    for _ in range(max_iterations + 1):
+        if not moving:
+            break
+        fitted |= zip(moving, zip(moving.values(), summarize_clusters(vectors, list(moving.values()))))
+        moving = {k: moved for k in moving if (moved := _move_if_worthwhile(*fitted[k]))}
+    return fitted
 
-    def fit(k: int) -> KMeansModel:
-        if n_vectors == 0:
-            return KMeansModel(np.empty((0, 0)))
-        if k == 1:
-            means = describe_vectors(vectors, []).select("dim", "mean_value").collect()
-            return KMeansModel(np.array([[mean for _, mean in sorted(means)]]))
-        estimator = KMeans(k=k, maxIter=max_iterations, seed=seed)
-        fitted = estimator.fit(vectors.select(array_to_vector("vector").alias("features")))
-        return KMeansModel(np.unique(fitted.clusterCenters(), axis=0))
 
-    return run_concurrently(vectors.sparkSession, fit, ks)
+def _merge_pairwise(model: KMeansModel, sums: ClusterSums) -> dict[int, KMeansModel]:
+    """Models of every size up to the given one, each merging the two clusters whose union adds the least cost."""
+    centres, sizes = move_centres(model.centres, sums.sizes, sums.totals), np.maximum(sums.sizes, 1.0)
+    models = {len(centres): KMeansModel(centres)}
+    while len(centres) > 1:
+        left, right = np.triu_indices(len(centres), 1)
+        added_costs = ((centres[left] - centres[right]) ** 2).sum(axis=1) / (1 / sizes[left] + 1 / sizes[right])
+        pair = [left[added_costs.argmin()], right[added_costs.argmin()]]
+        centres = np.vstack([np.delete(centres, pair, axis=0), np.average(centres[pair], 0, sizes[pair])])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+        models[len(centres)] = KMeansModel(centres)
+    return models
 
 
-def fit_kmeans(
-    vectors: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
-) -> KMeansModel:
-    """The model of :func:`fit_each_k` for a single k."""
-    return fit_each_k(vectors, [k], max_iterations, seed)[0]
+def _move_if_worthwhile(model: KMeansModel, sums: ClusterSums) -> KMeansModel | None:
+    moved = move_centres(model.centres, sums.sizes, sums.totals)
+    saving = sums.sizes @ ((moved - model.centres) ** 2).sum(axis=1)
+    return KMeansModel(moved) if saving > _NOTICEABLE_SAVING * sums.costs.sum() else None
 
 
 def first_distinct_vectors(vectors: DataFrame, order: str, k: int) -> KMeansModel:
@@ -194,7 +223,7 @@ def assign_to_table(vectors: DataFrame, centres: DataFrame, id_column: str, widt
     portion_size = max(1, broadcast_limit(vectors.sparkSession) // (np.dtype(float).itemsize * width))
     best = vectors.select("vector", F.lit(None).cast(f"struct<sq_distance: double, id: {id_type}>").alias("best"))
     for number, portion in enumerate(batched(centres.select(id_column, "vector").toLocalIterator(), portion_size)):
-        ids, coordinates = zip(*portion)
+        ids, coordinates = zip(*sorted(portion))
         located = KMeansModel(np.array(coordinates)).assign(materialize(best) if number else best)
         candidate = F.struct("sq_distance", array_literal(ids, id_type)[F.col("cluster_id")].alias("id"))
         best = located.select("vector", F.least("best", candidate).alias("best"))

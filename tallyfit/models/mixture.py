@@ -5,7 +5,7 @@ splits far points evenly between the components and, on data in large units, fin
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from statistics import NormalDist
 from typing import Self
 
@@ -14,13 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.models.training import size_for_training
 from tallyfit.operators.batches import as_matrix, sum_over_batches
 from tallyfit.operators.moments import Moments, moments_of_vectors
 from tallyfit.sources import files
 
 # This share of the data's variance is added to each component's, so one that collapses stays invertible.
 _VARIANCE_FLOOR = 1e-10
+_COLLAPSE_MARGIN = 1e4
 _SMALLEST_MASS = 1e-12
+_N_STARTS = 4
+_TRIAL_ITERATIONS = 4
+# The share of the variance along its axis that a start puts between its components.
+_VARIANCE_BETWEEN_STARTS = 0.75
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,7 +39,7 @@ class Mixture:
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add each vector's ``log_density``, its ``memberships`` and the likeliest ``component``."""
-        parameters = self.weights, self.means, self.covariances
+        parameters = astuple(self)
 
         @F.arrow_udf("component int, memberships array<double>, log_density double")
         def locate(points: pa.Array) -> pa.Array:
@@ -61,31 +67,48 @@ class Mixture:
 def fit_mixture(vectors: DataFrame, k: int = 2, tolerance: float = 0.01, max_iterations: int = 100) -> Mixture:
     """Fit ``k`` components, heaviest first, to materialized vectors by expectation-maximization.
 
-    The fit ends once the total log-likelihood changes by at most ``tolerance``. Its start is computed from the
-    data, so it needs no seed and does not depend on the partitioning. No vectors give no components.
+    A few starts share the first passes, and the likeliest goes on until the total log-likelihood changes by at
+    most ``tolerance``. The starts are computed from the data, so the fit needs no seed and does not depend on
+    the partitioning. No vectors give no components.
     """
     overall = moments_of_vectors(vectors)
     if overall is None:
         return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))
+    vectors = size_for_training(vectors.select("vector"), overall.n)
     variances = np.where(np.diag(overall.covariance) > 0, np.diag(overall.covariance), 1.0)
     floor = np.diag(_VARIANCE_FLOOR * variances)
+    axes = _main_axes(overall, np.ones_like(variances), 1) + _main_axes(overall, np.sqrt(variances), _N_STARTS - 1)
 
-    mixture, previous_likelihood = _spread_along_main_axis(overall, np.sqrt(variances), k, floor), -math.inf
-    for _ in range(max_iterations):
-        mixture, likelihood = _iterate(vectors, mixture, floor)
-        if abs(likelihood - previous_likelihood) <= tolerance:
-            break
-        previous_likelihood = likelihood
-    order = np.argsort(-mixture.weights, kind="stable")
-    return Mixture(mixture.weights[order], mixture.means[order], mixture.covariances[order])
+    mixtures, previous_likelihood = [_spread_along(axis, overall, k, floor) for axis in axes], -math.inf
+    for iteration in range(1, max_iterations + 1):
+        mixtures, likelihoods = _iterate(vectors, mixtures, floor)
+        if iteration >= min(_TRIAL_ITERATIONS, max_iterations):
+            # A collapse raises the likelihood without limit, so it wins only if every start leads to one.
+            best, likelihood = max(zip(mixtures, likelihoods), key=lambda fit: (_has_volume(fit[0], floor), fit[1]))
+            if abs(likelihood - previous_likelihood) <= tolerance:
+                break
+            mixtures, previous_likelihood = [best], likelihood
+    order = np.argsort(-best.weights, kind="stable")
+    return Mixture(best.weights[order], best.means[order], best.covariances[order])
 
 
-def _spread_along_main_axis(overall: Moments, deviations: np.ndarray, k: int, floor: np.ndarray) -> Mixture:
-    """Equal components at the quantiles of the direction in which the standardized data varies most."""
-    strengths, directions = np.linalg.eigh(overall.covariance / np.outer(deviations, deviations))
-    axis = directions[:, -1] * math.sqrt(max(strengths[-1], 0.0)) * deviations
+def _has_volume(mixture: Mixture, floor: np.ndarray) -> bool:
+    """Whether every component is clearly wider than the variance floor in all directions."""
+    units = np.sqrt(np.diag(floor))
+    return bool(np.linalg.eigvalsh(mixture.covariances / np.outer(units, units)).min() > _COLLAPSE_MARGIN)
+
+
+def _main_axes(overall: Moments, units: np.ndarray, n_axes: int) -> list[np.ndarray]:
+    """The directions in which the data, measured in ``units``, varies most; each is one deviation long."""
+    strengths, directions = np.linalg.eigh(overall.covariance / np.outer(units, units))
+    return list((directions * np.sqrt(strengths.clip(0))).T[-n_axes:] * units)
+
+
+def _spread_along(axis: np.ndarray, overall: Moments, k: int, floor: np.ndarray) -> Mixture:
+    """Equal components at the quantiles along an axis, which together have the data's mean and covariance."""
     places = np.array([NormalDist().inv_cdf((number + 0.5) / k) for number in range(k)])
-    covariance = overall.covariance - np.mean(places**2) * np.outer(axis, axis) + floor
+    places *= math.sqrt(_VARIANCE_BETWEEN_STARTS) / (places.std() or 1.0)
+    covariance = overall.covariance - places.var() * np.outer(axis, axis) + floor
     return Mixture(np.full(k, 1 / k), overall.mean + np.outer(places, axis), np.stack([covariance] * k))
 
 
@@ -105,23 +128,32 @@ def _expect(
     return relative / total, highest + np.log(total)
 
 
-def _iterate(vectors: DataFrame, mixture: Mixture, floor: np.ndarray) -> tuple[Mixture, float]:
-    """The improved mixture, and the total log-likelihood of the given one."""
-    weights, means, covariances = mixture.weights, mixture.means, mixture.covariances
-    k, width = means.shape
+def _summarize(points: np.ndarray, weights: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
+    """Per component, the membership-weighted products of (1, offset from its mean); then the log-likelihood."""
+    memberships, log_density = _expect(points, weights, means, covariances)
+    products = []
+    for membership, mean in zip(memberships, means):
+        extended = np.vstack([np.ones(len(points)), (points - mean).T])
+        products.append((extended * membership) @ extended.T)
+    return np.append(products, log_density.sum())
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points = as_matrix(batch["vector"])
-        memberships, log_density = _expect(points, weights, means, covariances)
-        products = []
-        for membership, mean in zip(memberships, means):
-            extended = np.vstack([np.ones(len(points)), (points - mean).T])
-            products.append((extended * membership) @ extended.T)
-        return np.append(products, log_density.sum())
-
-    sums = sum_over_batches(vectors.select("vector"), summarize, (k * (width + 1) ** 2 + 1,))
-    products = sums[:-1].reshape(k, width + 1, width + 1)
+
+def _maximize(mixture: Mixture, products: np.ndarray, floor: np.ndarray) -> Mixture:
     masses = np.maximum(products[:, 0, 0], _SMALLEST_MASS)
     shifts = products[:, 0, 1:] / masses[:, None]
     spreads = products[:, 1:, 1:] / masses[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
-    return Mixture(masses / masses.sum(), means + shifts, (spreads + spreads.mT) / 2 + floor), sums[-1]
+    return Mixture(masses / masses.sum(), mixture.means + shifts, (spreads + spreads.mT) / 2 + floor)
+
+
+def _iterate(vectors: DataFrame, mixtures: list[Mixture], floor: np.ndarray) -> tuple[list[Mixture], np.ndarray]:
+    """The improved mixtures, and the total log-likelihoods of the given ones, from one pass."""
+    parameters = [astuple(mixture) for mixture in mixtures]
+    k, width = mixtures[0].means.shape
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        points = np.asfortranarray(as_matrix(batch["vector"]))
+        return np.array([_summarize(points, *mixture) for mixture in parameters])
+
+    sums = sum_over_batches(vectors, summarize, (len(mixtures), k * (width + 1) ** 2 + 1))
+    products = sums[:, :-1].reshape(-1, k, width + 1, width + 1)
+    return [_maximize(mixture, own, floor) for mixture, own in zip(mixtures, products)], sums[:, -1]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.models.binary import fit_logistic, predicted_label, with_probability
-from tallyfit.models.search import SearchResult, Setting, cross_validate, parameter_grid, tune
+from tallyfit.models.search import Learner, SearchResult, Setting, cross_validate, parameter_grid, tune
 from tallyfit.operators.splitting import assign_folds
 from tallyfit.operators.words import hash_tokens, with_hashed_counts, with_tokens
 
@@ -34,7 +34,7 @@ class TextClassifier:
         cls, labelled: DataFrame, settings: Sequence[Setting] = SEARCH_GRID, n_folds: int = SEARCH_FOLDS
     ) -> Self:
         """Run :func:`search_settings`, then fit the best setting on all texts."""
-        regression, _ = tune(_hashed_folds(labelled, settings, n_folds), _fit_setting, settings, n_folds)
+        regression, _ = tune(_hashed_folds(labelled, settings, n_folds), Learner(_fit_setting), settings, n_folds)
         return cls(regression.setFeaturesCol("features"))
 
     def score(self, texts: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def search_settings(
     labelled: DataFrame, settings: Sequence[Setting] = SEARCH_GRID, n_folds: int = SEARCH_FOLDS
 ) -> SearchResult:
     """The cross-validated area under ROC for each setting of ``n_buckets`` and ``penalty``."""
-    return cross_validate(_hashed_folds(labelled, settings, n_folds), _fit_setting, settings, n_folds)
+    return cross_validate(_hashed_folds(labelled, settings, n_folds), Learner(_fit_setting), settings, n_folds)
 
 
 def _hashed_folds(labelled: DataFrame, settings: Sequence[Setting], n_folds: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Whole jobs, one module per subject.
 
-A module holds its jobs on DataFrames, their entry points for files (``*_files``), and its queries. A query
+A module holds its jobs on DataFrames, their entry points for files (``@command``), and its queries. A query
 takes ``(spark, data_dir)``, reads the Parquet tables in that folder and returns a DataFrame; whatever it
 writes on the way goes to a new path in the shared folder. The ``*_sql`` module beside it states the exact
 queries once more in DuckDB's SQL, for the tests to compare with.

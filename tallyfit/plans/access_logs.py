@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import command, query
 from tallyfit.functions.columns import array_literal
 from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.operators.relational import top_per_group
@@ -81,6 +82,7 @@ def read_merged_days(spark: SparkSession, table_path: str) -> DataFrame:
     return TotalsTable(spark, table_path, DAILY_TOTALS).read()
 
 
+@command
 def summarize_log_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Count requests and sum bytes per client address, user and request in raw log files."""
     return request_totals(read_lines(spark, input_path))
@@ -91,22 +93,26 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "access_log")
 
 
+@query
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each log line into nine typed fields, flagging unparsable and anonymous lines."""
     parsed = parse_log_lines(log_lines(spark, data_dir))
     return parsed.select("line_id", "parsable", is_anonymous().alias("anonymous"), *FIELDS)
 
 
+@query
 def access_log_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key that each log line is counted under: address, user and request, or three nulls."""
     return with_request_key(log_lines(spark, data_dir)).select("line_id", *REQUEST_KEY)
 
 
+@query
 def access_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests and sum bytes per address, user and request; anonymous and bad lines share a null key."""
     return request_totals(log_lines(spark, data_dir))
 
 
+@query
 def access_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the totals of known users up from request (depth 3) to user, address and the whole log (depth 0)."""
     known = parsable_lines(log_lines(spark, data_dir), [*REQUEST_KEY, "n_bytes"]).where(~is_anonymous())
@@ -114,6 +120,7 @@ def access_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.rollup(*REQUEST_KEY).agg(depth, *traffic()).select("depth", *REQUEST_KEY, "n_requests", "total_bytes")
 
 
+@query
 def access_log_top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten requests that send the most bytes on each site."""
     parsed = parsable_lines(log_lines(spark, data_dir), ["request", "n_bytes"])
@@ -122,11 +129,13 @@ def access_log_top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("site", "pos", "request", "n_requests", "total_bytes")
 
 
+@query
 def access_log_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each client address: requests, distinct requests, bytes, errors, first and last time seen."""
     return client_profiles(log_lines(spark, data_dir))
 
 
+@query
 def validate_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the unparsable, anonymous, incomplete, late and repeated lines of each site's daily file."""
     distinct = log_lines(spark, data_dir).groupBy("site", "log_day", "line").agg(F.count("*").alias("copies"))
@@ -146,12 +155,14 @@ def validate_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct addresses and requests of each site and, under a null site, of all together."""
     parsed = parsable_lines(log_lines(spark, data_dir), ["ip", "request"])
     return estimate_distinct(parsed, "site", ["ip", "request"]).toDF("site", "n_lines", "approx_ips", "approx_requests")
 
 
+@query
 def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of each site's response sizes."""
     sizes = parse_log_lines(log_lines(spark, data_dir), ["n_bytes"])

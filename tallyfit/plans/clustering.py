@@ -1,11 +1,12 @@
 """Grouping and summarizing dense vectors: k-means, Gaussian mixtures, means and covariances."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import command, query
 from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.functions.vectors import is_dense_vector
 from tallyfit.models.kmeans import (
@@ -37,22 +38,28 @@ SWEEP_KS = (3, 4)
 ELBOW_KS = range(1, 16)
 EMBEDDING_WIDTH = 64
 N_TOPIC_TERMS = 100
+_CLUSTER_SCHEMA = "cluster_id int, dim int, centre double, n_vectors bigint, cost double"
+_MIXTURE_SCHEMA = "component int, dim_i int, dim_j int, weight double, mean_i double, covariance double"
 
 
-def describe_clusters(vectors: DataFrame, models: Mapping[int, KMeansModel]) -> DataFrame:
-    """Per k, cluster and dimension: the centre, the cluster's size and cost, and the model's total ``cost``."""
+def describe_clusters(vectors: DataFrame, model: KMeansModel) -> DataFrame:
+    """Per cluster and dimension: the centre, and the number and ``cost`` of the vectors nearest to it."""
+    [sums] = summarize_clusters(vectors, [model])
     rows = [
-        (k, cluster, dim + 1, centre, sums.sizes[cluster], sums.costs[cluster], sums.costs.sum())
-        for (k, model), sums in zip(models.items(), summarize_clusters(vectors, list(models.values())))
+        (cluster, dim + 1, centre, sums.sizes[cluster], sums.costs[cluster])
         for (cluster, dim), centre in np.ndenumerate(model.centres)
     ]
-    schema = "k int, cluster_id int, dim int, centre double, n_vectors bigint, cluster_cost double, cost double"
-    return from_rows(vectors.sparkSession, rows, schema)
+    return from_rows(vectors.sparkSession, rows, _CLUSTER_SCHEMA)
 
 
 def sweep_cluster_counts(vectors: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Fit k-means for each k on materialized vectors, and list the centres, cluster sizes and model costs."""
-    return describe_clusters(vectors, dict(zip(ks, fit_each_k(vectors, ks)))).drop("cluster_cost")
+    rows = [
+        (k, cluster, dim + 1, centre, sums.sizes[cluster], sums.costs.sum())
+        for k, (model, sums) in fit_each_k(vectors, ks).items()
+        for (cluster, dim), centre in np.ndenumerate(model.centres)
+    ]
+    return from_rows(vectors.sparkSession, rows, f"k int, {_CLUSTER_SCHEMA}")
 
 
 def describe_mixture(spark: SparkSession, mixture: Mixture) -> DataFrame:
@@ -61,7 +68,7 @@ def describe_mixture(spark: SparkSession, mixture: Mixture) -> DataFrame:
         (component, i + 1, j + 1, mixture.weights[component], mixture.means[component, i], covariance)
         for (component, i, j), covariance in np.ndenumerate(mixture.covariances)
     ]
-    return from_rows(spark, rows, "component int, dim_i int, dim_j int, weight double, mean_i double, covariance double")
+    return from_rows(spark, rows, _MIXTURE_SCHEMA)
 
 
 def cluster_texts(texts: DataFrame, matrix_path: str, k: int = N_CLUSTERS, n_terms: int = N_TOPIC_TERMS) -> DataFrame:
@@ -100,6 +107,7 @@ def cost_of_label_means(vectors: DataFrame, width: int) -> DataFrame:
     return costs.withColumn("total_cost", costs.agg(F.sum("cost")).scalar())
 
 
+@command
 def sweep_vector_files(
     spark: SparkSession,
     input_path: str,
@@ -111,6 +119,7 @@ def sweep_vector_files(
     return sweep_cluster_counts(keep_valid(read_dense(spark, input_path, width), rejects_path), ks)
 
 
+@command
 def fit_mixture_files(
     spark: SparkSession,
     input_path: str,
@@ -137,11 +146,6 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return widened.where(is_dense_vector("vector", EMBEDDING_WIDTH))
 
 
-def _describe_one_model(vectors: DataFrame, model: KMeansModel) -> DataFrame:
-    clusters = describe_clusters(vectors, {N_CLUSTERS: model})
-    return clusters.select("cluster_id", "dim", "centre", "n_vectors", F.col("cluster_cost").alias("cost"))
-
-
 def _reloaded_mixture(vectors: DataFrame) -> Mixture:
     spark = vectors.sparkSession
     path = scratch_path(spark, "mixture-model")
@@ -149,24 +153,28 @@ def _reloaded_mixture(vectors: DataFrame) -> Mixture:
     return Mixture.load(spark, path)
 
 
+@query
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four centres to ``token_matrix``, and list them with each cluster's size and cost."""
     vectors = _vectors(spark, data_dir, "token_matrix")
-    return _describe_one_model(vectors, fit_kmeans(vectors, N_CLUSTERS))
+    return describe_clusters(vectors, fit_kmeans(vectors, N_CLUSTERS))
 
 
+@query
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster ``token_matrix`` for k = 3 and 4, and list each model's centres, cluster sizes and cost."""
     vectors = _vectors(spark, data_dir, "token_matrix", scratch_path(spark, "rejected-lines"))
     return sweep_cluster_counts(vectors, SWEEP_KS)
 
 
+@query
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the k-means cost of ``embeddings`` for k = 1 to 15, to choose the number of clusters."""
     vectors = materialize(_embeddings(spark, data_dir).select("vector"))
     return sweep_cluster_counts(vectors, ELBOW_KS).drop("n_vectors")
 
 
+@query
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save four centres of ``token_matrix``, then label each line with the reloaded model."""
     vectors, path = _vectors(spark, data_dir, "token_matrix"), scratch_path(spark, "kmeans-model")
@@ -174,24 +182,28 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return KMeansModel.load(spark, path).assign(vectors).select("line_id", "cluster_id", "sq_distance")
 
 
+@query
 def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run k-means from the first four distinct lines of ``token_matrix``, saving each iteration to resume from."""
     vectors = _vectors(spark, data_dir, "token_matrix")
     start = first_distinct_vectors(vectors, "line_id", N_CLUSTERS)
-    return _describe_one_model(vectors, refine_centres(vectors, start, scratch_path(spark, "kmeans-iterations")))
+    return describe_clusters(vectors, refine_centres(vectors, start, scratch_path(spark, "kmeans-iterations")))
 
 
+@query
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the mean vectors of the labels of ``embeddings`` fit all its vectors as centres."""
     return cost_of_label_means(_embeddings(spark, data_dir), EMBEDDING_WIDTH)
 
 
+@query
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two full-covariance Gaussians to ``mixture_points``, and list weights, means and covariances."""
     vectors = _vectors(spark, data_dir, "mixture_points", scratch_path(spark, "rejected-lines"))
     return describe_mixture(spark, fit_mixture(vectors))
 
 
+@query
 def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the saved mixture of ``mixture_points``, with how many points each component is likeliest for."""
     vectors = _vectors(spark, data_dir, "mixture_points")
@@ -200,6 +212,7 @@ def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_mixture(spark, mixture).join(sizes, "component", "left").fillna({"n_points": 0})
 
 
+@query
 def gmm_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the ``mixture_points`` its membership and log density under a saved and reloaded mixture."""
     vectors = _vectors(spark, data_dir, "mixture_points")
@@ -207,16 +220,19 @@ def gmm_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("line_id", "component", F.col("memberships")[0].alias("probability_0"), "log_density")
 
 
+@query
 def text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ``short_texts`` into four topics by their counts of the hundred most frequent terms."""
     return cluster_texts(short_texts(spark, data_dir), scratch_path(spark, "token-matrix"))
 
 
+@query
 def log_client_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the clients of ``access_log`` into four kinds by volume, variety, traffic and error rate."""
     return cluster_clients(log_lines(spark, data_dir))
 
 
+@query
 def vector_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold ``token_matrix`` into its count, mean vector and full covariance matrix."""
     moments = moments_of_vectors(valid_lines(parse_vector_table(spark, data_dir, "token_matrix")))
@@ -225,6 +241,7 @@ def vector_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, rows, "dim_i int, dim_j int, n_vectors bigint, mean_i double, covariance double")
 
 
+@query
 def vector_mean_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the ``embeddings`` of each label into their count, mean and bounds in every dimension."""
     return describe_vectors(_embeddings(spark, data_dir), ["label"])

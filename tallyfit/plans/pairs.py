@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.catalog import query
 from tallyfit.operators.folds import SUM, fold_all, fold_by_key
 from tallyfit.operators.ordering import sort_into_ranges
 from tallyfit.sources.tables import read_table
 
 
+@query
 def aggregate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the values of each key of ``keyed_pairs`` from 0, in 64 bits."""
     return fold_by_key(read_table(spark, data_dir, "keyed_pairs"), ["pair_key"], "pair_value", SUM)
 
 
+@query
 def tree_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum all values of ``keyed_pairs`` from 0, merging the partial sums in two levels."""
     return fold_all(read_table(spark, data_dir, "keyed_pairs"), "pair_value", SUM, levels=2)
 
 
+@query
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put ``keyed_pairs`` into one ascending order of the text key, divided into four key ranges."""
     pairs = read_table(spark, data_dir, "keyed_pairs").select("sort_key", "pair_value")

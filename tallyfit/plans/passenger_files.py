@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructType
 
+from tallyfit.catalog import query
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import scratch_path
 from tallyfit.sources.csv import audit_cells, read_csv, split_cells, type_cells, write_csv
@@ -43,17 +44,20 @@ def _cells(lines: DataFrame, dataset: str) -> DataFrame:
     return split_cells(lines.where(F.col("dataset") == dataset), SCHEMAS[dataset])
 
 
+@query
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training and test lines of ``passenger_csv`` as typed rows; a bad cell becomes null."""
     return stack_tables(parse_passenger_lines(read_text_table(spark, data_dir, "passenger_csv")), "dataset")
 
 
+@query
 def validate_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and malformed cells per dataset and column, which loading turns into nulls."""
     lines = read_text_table(spark, data_dir, "passenger_csv")
     return stack_tables({name: audit_cells(_cells(lines, name), schema) for name, schema in SCHEMAS.items()}, "dataset")
 
 
+@query
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ``passengers_train`` as CSV with a header, and return what the written files hold."""
     path = scratch_path(spark, "passenger-export")

@@ -4,8 +4,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import query
 from tallyfit.functions.numbers import finite
-from tallyfit.models.binary import at_least, is_binary, size_for_training
+from tallyfit.models.binary import is_binary
 from tallyfit.models.passenger_encoder import (
     CATEGORICAL,
     CONSTANT_FILLS,
@@ -17,6 +18,7 @@ from tallyfit.models.passenger_encoder import (
     with_categories,
     with_derived,
 )
+from tallyfit.models.training import at_least, size_for_training
 from tallyfit.operators.cleaning import fill_gaps, finite_means, finite_stats
 from tallyfit.operators.indexing import CategoryIndex
 from tallyfit.operators.relational import stack_tables
@@ -49,9 +51,11 @@ def predict_ages(passengers: DataFrame, keep: tuple[str, ...] = ("passenger_id",
 
 def all_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables ``passengers_train`` and ``passengers_test`` as one, told apart by ``dataset``."""
-    return stack_tables({name: read_table(spark, data_dir, f"passengers_{name}") for name in ("train", "test")}, "dataset")
+    tables = {name: read_table(spark, data_dir, f"passengers_{name}") for name in ("train", "test")}
+    return stack_tables(tables, "dataset")
 
 
+@query
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut ``passengers_train`` down to an id, the travel class under a new name, the label as text and a tag."""
     return read_table(spark, data_dir, "passengers_train").select(
@@ -62,6 +66,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack training and test passengers, repeats kept, with the model's columns and the label as text."""
     label = F.when(F.col("dataset") == "train", F.col("survived").cast("string")).otherwise(PLACEHOLDER_LABEL)
@@ -69,16 +74,19 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_passengers(spark, data_dir).select("dataset", label.alias("survived_text"), *inputs)
 
 
+@query
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all passengers, and count and average their finite ages and fares."""
     return finite_stats(all_passengers(spark, data_dir), MEAN_FILLED)
 
 
+@query
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every passenger whose port is null or empty the port ``S``."""
     return fill_gaps(all_passengers(spark, data_dir), CONSTANT_FILLS).select("dataset", "passenger_id", "embarked")
 
 
+@query
 def impute_pooled_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages and fares with their means over both tables, and missing ports with ``S``."""
     passengers = all_passengers(spark, data_dir)
@@ -86,22 +94,26 @@ def impute_pooled_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(passengers, fills).select("dataset", "passenger_id", *fills)
 
 
+@query
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the folded honorific that each passenger's name and sex give."""
     return with_derived(all_passengers(spark, data_dir)).select("dataset", "passenger_id", "full_name", "sex", "title")
 
 
+@query
 def family_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the family size that each passenger's relatives aboard give."""
     derived = with_derived(all_passengers(spark, data_dir))
     return derived.select("dataset", "passenger_id", "sibsp", "parch", "family_size")
 
 
+@query
 def title_and_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each passenger's folded honorific and family size."""
     return with_derived(all_passengers(spark, data_dir)).select("dataset", "passenger_id", "title", "family_size")
 
 
+@query
 def survival_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the survival rate for each combination of title, travel class and family size."""
     labelled = with_derived(read_table(spark, data_dir, "passengers_train").where(is_binary("survived")))
@@ -112,18 +124,22 @@ def survival_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dictionaries of the four categorical columns and the label, most frequent category first."""
     return CategoryIndex.fit(with_categories(all_passengers(spark, data_dir)), [*CATEGORICAL, "survived"]).dictionary
 
 
+@query
 def index_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each training label into its index, and the index back into the label's text."""
     labels = read_table(spark, data_dir, "passengers_train").select("passenger_id", "survived")
     index = CategoryIndex.fit(labels, ["survived"])
-    return index.decode(index.encode(labels, ["survived"]).drop("survived"), "survived", "survived_idx", "survived_text")
+    encoded = index.encode(labels, ["survived"]).drop("survived")
+    return index.decode(encoded, "survived", "survived_idx", "survived_text")
 
 
+@query
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nine model features of every complete passenger, with means and indexes from all passengers."""
     passengers = all_passengers(spark, data_dir)
@@ -131,6 +147,7 @@ def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("dataset", "passenger_id", *(F.col(name).cast("double") for name in FEATURES))
 
 
+@query
 def age_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages from a regression tree on class, sex, relatives, fare, port and title."""
     return predict_ages(all_passengers(spark, data_dir), keep=("dataset", "passenger_id"))

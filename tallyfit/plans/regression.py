@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import query
 from tallyfit.functions.numbers import is_finite
 from tallyfit.functions.sampling import cyclic_group
 from tallyfit.functions.text import terms
@@ -46,12 +47,14 @@ def _prediction(model: LinearModel | None) -> Column:
     return model.prediction() if model else F.lit(None).cast("double")
 
 
+@query
 def minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale both features of ``observations`` to the range 0 to 1 by their true extremes."""
     scaled = scale_to_unit(_observations(spark, data_dir), ["x1", "x2"])
     return scaled.select("obs_id", F.col("x1").alias("x1_scaled"), F.col("x2").alias("x2_scaled"))
 
 
+@query
 def linreg_batch_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line to the scaled ``x1`` with 1,500 batch gradient steps, and predict ``y`` for ``x1`` = 20."""
     rows = column_moments(_observations(spark, data_dir), LINE_COLUMNS)
@@ -62,6 +65,7 @@ def linreg_batch_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, [(*extent, *fit)], schema)
 
 
+@query
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the line of batch gradient descent, with its training scaling, to every observation."""
     observations = _observations(spark, data_dir)
@@ -69,6 +73,7 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.select("obs_id", _prediction(line).alias("prediction"))
 
 
+@query
 def linreg_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights and loss after each of up to 1,000 gradient steps over four mini-batches in turn."""
     steps = descend_cyclically(_mini_batches(_observations(spark, data_dir)), N_MINI_BATCHES)
@@ -76,6 +81,7 @@ def linreg_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, rows, "step int, theta1 double, theta2 double, sse double, mse double")
 
 
+@query
 def squared_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the batch and the mini-batch model with the constant mean by their squared residuals."""
     observations = _observations(spark, data_dir)
@@ -88,23 +94,27 @@ def squared_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return squared_errors(observations.where(is_finite(*PLANE_COLUMNS)), predictions, "y")
 
 
+@query
 def linreg_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact least-squares plane, which shows how far a gradient descent is from convergence."""
     observations = _observations(spark, data_dir).where(is_finite(*PLANE_COLUMNS))
     rows = column_moments(observations, PLANE_COLUMNS)
     plane = fit_exact(rows) if rows else None
     values = (plane.intercept, *plane.weights) if plane else (None, None, None)
-    weights = [F.lit(value).cast("double").alias(name) for name, value in zip(("intercept", "theta1", "theta2"), values)]
+    names = ("intercept", "theta1", "theta2")
+    weights = [F.lit(value).cast("double").alias(name) for name, value in zip(names, values)]
     # The loss is summed over the rows, because near a perfect fit the moments no longer resolve it.
     return squared_errors(observations, {"exact": _prediction(plane)}, "y").select("n_rows", *weights, "sse", "mse")
 
 
+@query
 def linreg_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among three learning rates by held-out squared loss on ten folds, dealt in turn by id."""
     folds = moments_by_group(_observations(spark, data_dir), PLANE_COLUMNS, cyclic_group("obs_id", SEARCH_FOLDS))
     return search_rate(folds, RATES).report(spark)
 
 
+@query
 def linreg_wide_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one weight per word of the labelled texts with 30 gradient steps; the null term is the intercept."""
     return fit_term_weights(labelled(short_texts(spark, data_dir)).withColumn("terms", terms("body")), "text_id")

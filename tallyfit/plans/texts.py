@@ -4,17 +4,13 @@ from pyspark.ml.classification import NaiveBayes as VectorNaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import command, query
 from tallyfit.functions.text import terms, tokens
-from tallyfit.models.binary import (
-    fit_forest,
-    fit_logistic,
-    is_binary,
-    predicted_label,
-    size_for_training,
-    with_probability,
-)
+from tallyfit.models.binary import fit_logistic, is_binary, predicted_label, with_probability
+from tallyfit.models.forest import fit_forest
 from tallyfit.models.naive_bayes import NaiveBayes
 from tallyfit.models.text_classifier import N_BUCKETS, TextClassifier, search_settings
+from tallyfit.models.training import size_for_training
 from tallyfit.operators.entries import term_entries
 from tallyfit.operators.metrics import share_right
 from tallyfit.operators.roc import exact_area
@@ -85,7 +81,8 @@ def compare_classifiers(labelled_texts: DataFrame, report_path: str) -> DataFram
         test = with_probability(model, test, name)
     test = materialize(test.drop("features"))
 
-    scores = test.unpivot("label", list(CONTENDERS), "model", "score").withColumn("prediction", predicted_label("score"))
+    scores = test.unpivot("label", list(CONTENDERS), "model", "score")
+    scores = scores.withColumn("prediction", predicted_label("score"))
     areas = dict(exact_area(scores, ["model"]).collect())
     accuracies = dict(scores.groupBy("model").agg(share_right()).collect())
     metrics = [{"model": name, "accuracy": accuracies.get(name), "auc": areas.get(name)} for name in CONTENDERS]
@@ -97,6 +94,7 @@ def compare_classifiers(labelled_texts: DataFrame, report_path: str) -> DataFram
     return renamed.withColumn("best_model", F.lit(best))
 
 
+@command
 def classify_text_files(spark: SparkSession, labelled_path: str, unlabelled_path: str) -> DataFrame:
     """Tune a classifier on Parquet texts with a ``class_label``, and score other Parquet texts."""
     to_score = spark.read.parquet(unlabelled_path).select("text_id", "body")
@@ -108,44 +106,52 @@ def short_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "short_texts")
 
 
+@query
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case each text and list its tokens, cut at ASCII white space, with their places from 1."""
     listed = short_texts(spark, data_dir).select("text_id", F.posexplode(tokens("body")).alias("pos", "token"))
     return listed.withColumn("pos", F.col("pos") + 1)
 
 
+@query
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash each text's tokens into 1,000 buckets, and show every token's bucket and the count there."""
     return explain_hashed_counts(short_texts(spark, data_dir), "text_id", "body", N_BUCKETS)
 
 
+@query
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the texts about 60/40 by a hash of their ids, the same way in every run."""
     return assign_splits(read_table(spark, data_dir, "short_texts").select("text_id", "class_label"), key="text_id")
 
 
+@query
 def text_to_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the labelled texts as LIBSVM term counts with their vocabulary, and return each text's line."""
     return export_libsvm(labelled(short_texts(spark, data_dir)), scratch_path(spark, "term-counts"))
 
 
+@query
 def text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune bucket count and penalty of a logistic text classifier, and score the unlabelled texts."""
     texts = short_texts(spark, data_dir)
     return classify_texts(labelled(texts), unlabelled(texts))
 
 
+@query
 def text_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the text classifier's held-out area under ROC for six settings on each of two folds."""
     return search_settings(labelled(short_texts(spark, data_dir))).report(spark)
 
 
+@query
 def text_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the unlabelled texts with naive Bayes over the whole vocabulary, free of hash collisions."""
     texts = short_texts(spark, data_dir)
     return classify_by_vocabulary(labelled(texts), unlabelled(texts))
 
 
+@query
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare naive Bayes, logistic regression and a forest on the same features and held-out texts."""
     compared = compare_classifiers(labelled(short_texts(spark, data_dir)), scratch_path(spark, "classifier-report"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.catalog import query
 from tallyfit.operators.moments import explode_vector
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import materialize, scratch_path
@@ -42,6 +43,7 @@ def parse_vector_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return parse_libsvm(lines) if name in SPARSE_TABLES else parse_dense(lines, DENSE_WIDTHS[name])
 
 
+@query
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero entries of the valid lines of ``svm_forest``, all read at the training width."""
     lines = read_text_table(spark, data_dir, "svm_forest")
@@ -53,11 +55,13 @@ def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("line_id", "feature", "dataset", "label", "value", F.lit(width).alias("width"))
 
 
+@query
 def scan_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sixteen numbers of every valid line of ``token_matrix``."""
     return explode_vector(valid_lines(parse_vector_table(spark, data_dir, "token_matrix")), ["line_id"])
 
 
+@query
 def validate_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the valid, skipped and bad lines of all four vector tables, and quarantine the bad ones."""
     parsed = {name: parse_vector_table(spark, data_dir, name) for name in (*SPARSE_TABLES, *DENSE_WIDTHS)}

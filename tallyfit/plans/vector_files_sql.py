@@ -12,7 +12,7 @@ def sparse_lines(table: str) -> str:
     return f"""(
     WITH cut AS (SELECT *, regexp_extract_all(line, '[^ ]+') AS items FROM {table}),
     typed AS (
-        SELECT *, try_cast(items[1] AS DOUBLE) AS label,
+        SELECT *, try_cast(items[1] AS DOUBLE) + 0.0 AS label,
                [try_cast(split_part(item, ':', 1) AS INTEGER) FOR item IN items[2:]] AS indices,
                [try_cast(split_part(item, ':', 2) AS DOUBLE) FOR item IN items[2:]] AS amounts
         FROM cut

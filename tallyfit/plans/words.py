@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.text import non_empty_words, split_words
+from tallyfit.catalog import command, query
+from tallyfit.functions.text import LINE_BREAKS, non_empty_words, split_words
 from tallyfit.operators.ordering import running_totals
 from tallyfit.operators.sketches import estimate_frequent
 from tallyfit.operators.words import by_frequency, count_words
@@ -21,16 +22,19 @@ def word_totals(lines: DataFrame, weight: int = 1) -> DataFrame:
     return counts.select("word", (F.col("n_occurrences") * weight).alias("total"))
 
 
+@command
 def count_word_files(spark: SparkSession, input_path: str, weight: int = 1) -> DataFrame:
     """Total a constant weight per word over text files."""
     return word_totals(read_lines(spark, input_path), weight)
 
 
+@query
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a weight of 2 per word of ``text_lines``, keeping case and punctuation."""
     return word_totals(read_text_table(spark, data_dir, "text_lines"), WORD_WEIGHT)
 
 
+@query
 def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the space-separated words of each of the ``text_lines``, with their places from 1."""
     lines = read_text_table(spark, data_dir, "text_lines")
@@ -38,14 +42,16 @@ def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.withColumn("pos", F.col("pos") + 1)
 
 
+@query
 def word_frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole vocabulary of ``documents`` by frequency, with the share of text covered so far."""
-    counts = count_words(read_text_table(spark, data_dir, "documents"), non_empty_words("text", " \n\r"))
+    counts = count_words(read_text_table(spark, data_dir, "documents"), non_empty_words("text", LINE_BREAKS))
     ranked = running_totals(counts, by_frequency(), ["n_occurrences"])
     coverage = F.try_divide("running_n_occurrences", "total_n_occurrences")
     return ranked.select("word", "n_occurrences", "pos", coverage.alias("coverage"))
 
 
+@query
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up at least a thousandth of ``text_lines``, in bounded memory."""
     words = read_text_table(spark, data_dir, "text_lines").select(F.explode(non_empty_words("line")).alias("word"))

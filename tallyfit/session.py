@@ -1,21 +1,23 @@
 """A Spark session for the command line and for local work. Every job also runs on a session of your own."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    app_name: str = "tallyfit", local_cores: int | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "tallyfit", local_cores: int | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start a session on ``local_cores`` local threads, or on the master that ``spark-submit`` names."""
+    """Start a session on the master that ``spark-submit`` names, or on ``local_cores`` threads with ``memory``."""
     builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    if memory is not None:
+        builder = builder.config("spark.driver.memory", memory)
+    return builder.getOrCreate()

@@ -12,8 +12,13 @@ from tallyfit.functions.columns import evaluate_once
 from tallyfit.functions.numbers import finite, parse_integer, parse_number
 from tallyfit.sources.files import require_absent
 
-# A quote inside a quoted cell is doubled, a backslash is an ordinary character, and nothing is trimmed.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quote inside a quoted cell is doubled, no other character escapes anything, and nothing is trimmed.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _FLOATING_TYPES = (FloatType, DoubleType)
 
 

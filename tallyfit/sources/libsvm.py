@@ -23,8 +23,10 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     (an item is not ``digits:number``), ``bad_index`` (indexes do not rise within 1 to 2^31 - 1), ``valid``.
     """
     line = F.col("line")
+    # Adding zero makes the labels -0 and 0 the same value.
+    label = parse_number(F.substring_index(F.ltrim(line), " ", 1)) + 0.0
     fields = F.struct(
-        parse_number(F.substring_index(F.ltrim(line), " ", 1)).alias("label"),
+        label.alias("label"),
         F.regexp_extract_all(line, F.lit(" ([0-9]++):")).try_cast("array<int>").alias("indices"),
         F.when(line.rlike(_ONLY_ENTRIES_AFTER_LABEL), F.regexp_extract_all(line, F.lit(":([^ ]++)")))
         .cast("array<double>")

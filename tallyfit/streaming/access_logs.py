@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.catalog import command, query
 from tallyfit.functions.columns import evaluate_once
 from tallyfit.plans.access_logs import REQUEST_KEY, request_totals, traffic
 from tallyfit.sources.access_log import is_error, parse_log_lines, utc_time
@@ -86,6 +87,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("line_id", "site", "line", F.col("outcome").alias("reason"))
 
 
+@command
 def follow_log_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
     """Add the log files that arrived since the last run to the stored request totals, and return those."""
     run_available(keep_request_totals(read_line_stream(spark, input_path), folder))
@@ -97,16 +99,19 @@ def _replay_log(spark: SparkSession, data_dir: str, job: StreamingJob) -> str:
     return replay(log, batch_by_day(log, "log_day"), job)
 
 
+@query
 def stream_access_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``access_log`` into stored totals per address, user and request, and return them."""
     return totals_table(spark, _replay_log(spark, data_dir, keep_request_totals), REQUEST_TOTALS).read()
 
 
+@query
 def stream_access_log_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``access_log`` day by day into stored totals per site and hour of event time, and return them."""
     return totals_table(spark, _replay_log(spark, data_dir, keep_hourly_totals), HOURLY_TOTALS).read()
 
 
+@query
 def stream_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``access_log`` into a typed table laid out by day, quarantining bad lines, and return the table."""
     return read_events(spark, _replay_log(spark, data_dir, ingest_events))

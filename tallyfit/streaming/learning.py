@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.catalog import query
 from tallyfit.functions.sampling import cyclic_group
 from tallyfit.models.kmeans import KMeansModel, fit_kmeans, move_centres, summarize_clusters
 from tallyfit.models.least_squares import LinearModel, gradient_step
@@ -119,24 +120,28 @@ def read_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_appended(spark, folder, _SCORE_SCHEMA)
 
 
+@query
 def stream_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``svm_counts`` into a stored naive Bayes model, and list its priors and feature probabilities."""
     folder = replay(read_table(spark, data_dir, "svm_counts"), batch_by_hash("line_id"), keep_naive_bayes)
     return describe_model(read_naive_bayes(spark, folder))
 
 
+@query
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``token_matrix`` into four stored centres, and list them with the vectors each has taken in."""
     job = partial(keep_centres, width=DENSE_WIDTHS["token_matrix"])
     return read_centres(spark, replay(read_table(spark, data_dir, "token_matrix"), batch_by_hash("line_id"), job))
 
 
+@query
 def stream_linreg_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``observations`` in four batches, and list the weights and loss of the gradient step on each."""
     batch = cyclic_group("obs_id", N_MINI_BATCHES)
     return read_linear_steps(spark, replay(read_table(spark, data_dir, "observations"), batch, keep_linear_model))
 
 
+@query
 def stream_text_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a text classifier, stream ``short_texts`` past it, and return the written scores."""
     model_path = scratch_path(spark, "text-classifier")

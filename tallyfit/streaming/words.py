@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.catalog import command, query
 from tallyfit.plans.words import WORD_WEIGHT, word_totals
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.text import read_line_stream
@@ -21,12 +22,14 @@ def keep_word_totals(lines: DataFrame, folder: str, weight: int = 1) -> DataStre
     return upsert_totals(lines, folder, WORD_TOTALS, partial(word_totals, weight=weight))
 
 
+@command
 def follow_word_files(spark: SparkSession, input_path: str, folder: str, weight: int = 1) -> DataFrame:
     """Add the text files that arrived since the last run to the stored word totals, and return those."""
     run_available(keep_word_totals(read_line_stream(spark, input_path), folder, weight))
     return totals_table(spark, folder, WORD_TOTALS).read()
 
 
+@query
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``text_lines`` into stored word totals of weight 2, and return them once all lines are in."""
     job = partial(keep_word_totals, weight=WORD_WEIGHT)
