@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.plans.vector_files_sql import dense_lines
+
 _LINES = {"line_id": pa.int64(), "line": pa.string()}
 _PASSENGERS = {
     "passenger_id": pa.int64(),
@@ -109,6 +111,22 @@ def pairwise_auc(scores: Sequence[float], labels: Sequence[float]) -> float:
     return float(np.mean((np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2))
 
 
+def dense_matrix(data_dir: str, table: str, width: int) -> tuple[list[int], np.ndarray]:
+    """The ids and vectors of a table's valid dense lines, by rising id."""
+    valid = run_sql(data_dir, f"SELECT * FROM {dense_lines(table, width)} WHERE verdict = 'valid' ORDER BY line_id")
+    return valid["line_id"].to_pylist(), np.array(valid["vector"].to_pylist()).reshape(-1, width)
+
+
+def sq_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each point (row) to each centre (column)."""
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def spread(points: np.ndarray) -> float:
+    """The sum of squared distances to the overall mean."""
+    return ((points - points.mean(axis=0)) ** 2).sum()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
