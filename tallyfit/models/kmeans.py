@@ -19,26 +19,35 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.models.training import size_for_training
-from tallyfit.operators.batches import as_matrix, sum_over_batches
+from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
 from tallyfit.runtime import DEFAULT_SEED, broadcast_limit, materialize, scratch_path
 from tallyfit.sources import files
 from tallyfit.sources.state import StateLog
 
 MAX_ITERATIONS = 30
 _NOTICEABLE_SAVING = 1e-4
+_ROUNDING_SLACK = 1e-10
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cluster and squared distance. Plain differences keep equal points at equal distances."""
-    distances = np.empty((len(centres), len(points)))
-    for row, centre in zip(distances, centres):
-        offsets = points - centre
-        np.einsum("ij,ij->i", offsets, offsets, out=row)
+    """Each point's cluster and squared distance.
+
+    A matrix product rules out the centres that are clearly farther away. The rest are measured by plain
+    differences, which keeps ties exact and equal points at equal distances.
+    """
+    sq_lengths = np.einsum("ij,ij->i", centres, centres)
+    rough = sq_lengths[:, None] - 2 * centres @ points.T
+    slack = _ROUNDING_SLACK * (sq_lengths.max() + np.einsum("ij,ij->i", points, points))
+    distances = np.full(rough.shape, np.inf)
+    for row, centre, in_question in zip(distances, centres, ~(rough > rough.min(axis=0) + slack)):
+        offsets = points[in_question] - centre
+        row[in_question] = np.einsum("ij,ij->i", offsets, offsets)
     return distances.argmin(axis=0), distances.min(axis=0)
 
 
-def _sum_by_cluster(clusters: np.ndarray, k: int, *columns: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(clusters, column, k) for column in columns])
+def _count_and_sum(clusters: np.ndarray, k: int, *columns: np.ndarray) -> np.ndarray:
+    members = (clusters == np.arange(k)[:, None]).astype(float)
+    return np.column_stack([members.sum(axis=1), *(members @ column for column in columns)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,19 +96,24 @@ def move_centres(centres: np.ndarray, sizes: np.ndarray, totals: np.ndarray) ->
     return np.divide(totals, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
 
 
-def summarize_clusters(vectors: DataFrame, models: Sequence[KMeansModel]) -> list[ClusterSums]:
-    """The sums of every cluster of every model, from one pass over the vectors."""
+def summarize_clusters(vectors: DataFrame, model: KMeansModel) -> ClusterSums:
+    """The sums of a model's clusters, from one pass."""
+    return _summarize_models(vectors.select("vector"), [model])[0]
+
+
+def _summarize_models(vectors: DataFrame, models: Sequence[KMeansModel]) -> list[ClusterSums]:
+    """The sums of every cluster of every model, from one pass over plain or packed vectors."""
     all_centres = [model.centres for model in models]
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         points, blocks = as_matrix(batch["vector"]), []
         for centres in all_centres:
             clusters, distances = _nearest(points, centres)
-            blocks.append(_sum_by_cluster(clusters, len(centres), np.ones(len(points)), distances, *points.T))
+            blocks.append(_count_and_sum(clusters, len(centres), distances, points))
         return np.vstack(blocks)
 
     ends = np.cumsum([len(centres) for centres in all_centres])
-    sums = sum_over_batches(vectors.select("vector"), summarize, (ends[-1], 2 + all_centres[0].shape[1]))
+    sums = sum_over_batches(vectors, summarize, (ends[-1], 2 + all_centres[0].shape[1]))
     return [ClusterSums(block[:, 0].astype(int), block[:, 1], block[:, 2:]) for block in np.split(sums, ends[:-1])]
 
 
@@ -131,12 +145,13 @@ def fit_each_k(
     the centres of all models whose cost can still fall by a noticeable share.
     """
     seeded = fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed)
-    starts = _merge_pairwise(seeded, *summarize_clusters(vectors, [seeded]))
+    packed = pack(vectors.select("vector"))
+    starts = _merge_pairwise(seeded, *_summarize_models(packed, [seeded]))
     moving, fitted = {k: starts[min(k, len(seeded.centres))] for k in ks}, {}
     for _ in range(max_iterations + 1):
         if not moving:
             break
-        fitted |= zip(moving, zip(moving.values(), summarize_clusters(vectors, list(moving.values()))))
+        fitted |= zip(moving, zip(moving.values(), _summarize_models(packed, list(moving.values()))))
         moving = {k: moved for k in moving if (moved := _move_if_worthwhile(*fitted[k]))}
     return fitted
 
@@ -186,10 +201,11 @@ def refine_centres(
     """
     if not len(start.centres):
         return start
+    packed = pack(vectors.select("vector"))
     log = StateLog(vectors.sparkSession, folder)
     state = log.latest or {"iteration": 0, "centres": start.centres.tolist(), "previous": [], "settled": False}
     while state["iteration"] < max_iterations and not state["settled"]:
-        centres, n_changed = _iterate(vectors, np.array(state["centres"]), np.array(state["previous"]))
+        centres, n_changed = _iterate(packed, np.array(state["centres"]), np.array(state["previous"]))
         state = {
             "iteration": state["iteration"] + 1,
             "centres": centres.tolist(),
@@ -207,9 +223,9 @@ def _iterate(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> t
         points = as_matrix(batch["vector"])
         clusters = _nearest(points, centres)[0]
         changed = clusters != (_nearest(points, previous)[0] if len(previous) else -1)
-        return _sum_by_cluster(clusters, len(centres), np.ones(len(points)), changed, *points.T)
+        return _count_and_sum(clusters, len(centres), changed, points)
 
-    sums = sum_over_batches(vectors.select("vector"), summarize, (len(centres), 2 + centres.shape[1]))
+    sums = sum_over_batches(vectors, summarize, (len(centres), 2 + centres.shape[1]))
     return move_centres(centres, sums[:, 0], sums[:, 2:]), int(sums[:, 1].sum())
 
 

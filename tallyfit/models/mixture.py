@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.models.training import size_for_training
-from tallyfit.operators.batches import as_matrix, sum_over_batches
+from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
 from tallyfit.operators.moments import Moments, moments_of_vectors
 from tallyfit.sources import files
 
@@ -74,14 +74,14 @@ def fit_mixture(vectors: DataFrame, k: int = 2, tolerance: float = 0.01, max_ite
     overall = moments_of_vectors(vectors)
     if overall is None:
         return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))
-    vectors = size_for_training(vectors.select("vector"), overall.n)
+    packed = pack(size_for_training(vectors.select("vector"), overall.n))
     variances = np.where(np.diag(overall.covariance) > 0, np.diag(overall.covariance), 1.0)
     floor = np.diag(_VARIANCE_FLOOR * variances)
     axes = _main_axes(overall, np.ones_like(variances), 1) + _main_axes(overall, np.sqrt(variances), _N_STARTS - 1)
 
     mixtures, previous_likelihood = [_spread_along(axis, overall, k, floor) for axis in axes], -math.inf
     for iteration in range(1, max_iterations + 1):
-        mixtures, likelihoods = _iterate(vectors, mixtures, floor)
+        mixtures, likelihoods = _iterate(packed, mixtures, floor)
         if iteration >= min(_TRIAL_ITERATIONS, max_iterations):
             # A collapse raises the likelihood without limit, so it wins only if every start leads to one.
             best, likelihood = max(zip(mixtures, likelihoods), key=lambda fit: (_has_volume(fit[0], floor), fit[1]))

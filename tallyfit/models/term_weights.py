@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.batches import sum_over_batches
+from tallyfit.operators.batches import pack, sum_over_batches
 from tallyfit.operators.entries import with_marker
 from tallyfit.operators.lookup import lookup_join, measure_bytes
 from tallyfit.runtime import broadcast_limit, materialize
@@ -35,7 +35,7 @@ def _descend_with_vector(texts: DataFrame, vocabulary: pa.Table, rate: float, n_
     weights = np.zeros(vocabulary.num_rows)
     if vocabulary.num_rows:
         n_texts = vocabulary["n_texts"].to_numpy().max()
-        encoded = materialize(_encode(texts, vocabulary["term"]))
+        encoded = pack(_encode(texts, vocabulary["term"]))
         for _ in range(n_steps):
             weights = weights - rate / n_texts * _error_sums(encoded, weights)
     return texts.sparkSession.createDataFrame(vocabulary.append_column("weight", pa.array(weights)))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyfit.runtime import materialize
 
 _MIN_ROWS_PER_TASK = 20_000
+_MAX_CONCURRENT_FITS = 8
+# A fit spends much of its time between stages, so it takes several waiting tasks to keep a core busy.
+_TASKS_PER_CORE = 4
 
 
 def size_for_training(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -20,6 +23,12 @@ def size_for_training(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return materialize(rows.repartition(n_wanted)) if n_wanted >= 2 * n_partitions else rows
 
 
+def concurrent_fits(rows: DataFrame) -> int:
+    """How many fits on these materialized rows it takes to keep the cores busy."""
+    n_tasks_wanted = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(n_tasks_wanted / max(rows.rdd.getNumPartitions(), 1)), _MAX_CONCURRENT_FITS)
+
+
 def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:
     """Repeat all rows of a tiny training set equally often: MLlib's trees refuse fewer rows than categories."""
     n_found = len(rows.select(F.lit(1)).take(n_wanted))

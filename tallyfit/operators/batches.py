@@ -1,11 +1,16 @@
 """Sums of fixed size that numpy computes from Arrow batches and Spark adds up."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tallyfit.runtime import materialize
+
+_PACKED = "_packed_batch"
+_MAX_UNSHUFFLED_VALUES = 500_000
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -13,25 +18,45 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """Materialize rows as whole Arrow batches, so that many passes of :func:`sum_over_batches` convert no row."""
+
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({_PACKED: [sink.getvalue().to_pybytes()]})
+
+    return materialize(rows.mapInArrow(serialize, f"{_PACKED} binary"))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for serialized in batch[_PACKED]:
+            yield from pa.ipc.open_stream(serialized.as_buffer())
+
+
 def sum_over_batches(
     rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``summarize(batch)``, an array of the given shape, over all rows.
+    """The sum of ``summarize(batch)``, an array of the given shape, over plain or packed rows.
 
-    Each task keeps one running sum. A shuffle by element adds those up, so a single array comes back however
-    many tasks there are.
+    Each task keeps one running sum. Unless all of those together are known to be small, a shuffle by element
+    adds them up, so that a single array comes back however many tasks there are.
     """
+    is_packed = rows.columns == [_PACKED]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape)
-        for batch in batches:
+        for batch in _unpack(batches) if is_packed else batches:
             if batch.num_rows:
                 partial += summarize(batch)
         slots = np.flatnonzero(partial)
         yield pa.record_batch({"slot": slots, "value": partial.ravel()[slots]})
 
-    partials = rows.mapInArrow(sum_partition, "slot bigint, value double")
-    sums = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-    return total
+    sums = rows.mapInArrow(sum_partition, "slot bigint, value double")
+    if not is_packed or rows.rdd.getNumPartitions() * math.prod(shape) > _MAX_UNSHUFFLED_VALUES:
+        sums = sums.groupBy("slot").sum("value")
+    slots, values = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(slots, values, math.prod(shape)).astype(float).reshape(shape)

@@ -9,7 +9,7 @@ from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.operators.relational import top_per_group
 from tallyfit.operators.sketches import estimate_distinct, estimate_quantiles
 from tallyfit.sources.access_log import FIELDS, is_anonymous, is_error, parsable_lines, parse_log_lines, utc_time
-from tallyfit.sources.tables import read_text_table
+from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.text import read_lines
 from tallyfit.sources.totals import TotalsLayout, TotalsTable
 
@@ -90,7 +90,7 @@ def summarize_log_files(spark: SparkSession, input_path: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``access_log``."""
-    return read_text_table(spark, data_dir, "access_log")
+    return read_spread_table(spark, data_dir, "access_log")
 
 
 @query

@@ -29,7 +29,7 @@ from tallyfit.runtime import materialize, scratch_path
 from tallyfit.sources.dense import format_dense, read_dense
 from tallyfit.sources.files import require_absent
 from tallyfit.sources.inline import from_rows
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.text import write_lines
 from tallyfit.sources.verdicts import keep_valid, valid_lines
 
@@ -44,7 +44,7 @@ _MIXTURE_SCHEMA = "component int, dim_i int, dim_j int, weight double, mean_i do
 
 def describe_clusters(vectors: DataFrame, model: KMeansModel) -> DataFrame:
     """Per cluster and dimension: the centre, and the number and ``cost`` of the vectors nearest to it."""
-    [sums] = summarize_clusters(vectors, [model])
+    sums = summarize_clusters(vectors, model)
     rows = [
         (cluster, dim + 1, centre, sums.sizes[cluster], sums.costs[cluster])
         for (cluster, dim), centre in np.ndenumerate(model.centres)
@@ -141,7 +141,7 @@ def _vectors(spark: SparkSession, data_dir: str, table: str, rejects_path: str |
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "embeddings")
+    rows = read_spread_table(spark, data_dir, "embeddings")
     widened = rows.select("label", F.col("embedding").cast("array<double>").alias("vector"))
     return widened.where(is_dense_vector("vector", EMBEDDING_WIDTH))
 

@@ -8,7 +8,7 @@ from tallyfit.catalog import query
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import scratch_path
 from tallyfit.sources.csv import audit_cells, read_csv, split_cells, type_cells, write_csv
-from tallyfit.sources.tables import read_table, read_text_table
+from tallyfit.sources.tables import read_spread_table, read_table
 
 # The columns of a training file, in order. Any cell may be empty.
 TRAIN_SCHEMA = (
@@ -47,13 +47,13 @@ def _cells(lines: DataFrame, dataset: str) -> DataFrame:
 @query
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training and test lines of ``passenger_csv`` as typed rows; a bad cell becomes null."""
-    return stack_tables(parse_passenger_lines(read_text_table(spark, data_dir, "passenger_csv")), "dataset")
+    return stack_tables(parse_passenger_lines(read_spread_table(spark, data_dir, "passenger_csv")), "dataset")
 
 
 @query
 def validate_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and malformed cells per dataset and column, which loading turns into nulls."""
-    lines = read_text_table(spark, data_dir, "passenger_csv")
+    lines = read_spread_table(spark, data_dir, "passenger_csv")
     return stack_tables({name: audit_cells(_cells(lines, name), schema) for name, schema in SCHEMAS.items()}, "dataset")
 
 

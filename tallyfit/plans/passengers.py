@@ -23,7 +23,7 @@ from tallyfit.operators.cleaning import fill_gaps, finite_means, finite_stats
 from tallyfit.operators.indexing import CategoryIndex
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import DEFAULT_SEED, materialize
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_spread_table, read_table
 
 AGE_PREDICTORS = ("sibsp", "parch", "fare", "pclass_idx", "sex_idx", "embarked_idx", "title_idx")
 # The label that test passengers carry in the stacked table, so that both tables have the same columns.
@@ -49,9 +49,10 @@ def predict_ages(passengers: DataFrame, keep: tuple[str, ...] = ("passenger_id",
     return predicted.drop("features").withColumn("filled_age", F.coalesce("known_age", "predicted_age"))
 
 
-def all_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_passengers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The tables ``passengers_train`` and ``passengers_test`` as one, told apart by ``dataset``."""
-    tables = {name: read_table(spark, data_dir, f"passengers_{name}") for name in ("train", "test")}
+    read = read_spread_table if spread else read_table
+    tables = {name: read(spark, data_dir, f"passengers_{name}") for name in ("train", "test")}
     return stack_tables(tables, "dataset")
 
 
@@ -150,4 +151,4 @@ def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def age_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages from a regression tree on class, sex, relatives, fare, port and title."""
-    return predict_ages(all_passengers(spark, data_dir), keep=("dataset", "passenger_id"))
+    return predict_ages(all_passengers(spark, data_dir, spread=True), keep=("dataset", "passenger_id"))

@@ -19,7 +19,7 @@ from tallyfit.operators.words import build_vocabulary, count_indexed_terms, expl
 from tallyfit.runtime import materialize, run_concurrently, scratch_path
 from tallyfit.sources import files
 from tallyfit.sources.libsvm import format_libsvm
-from tallyfit.sources.tables import read_table, read_text_table
+from tallyfit.sources.tables import read_spread_table, read_table
 from tallyfit.sources.text import write_lines
 
 CONTENDERS = {
@@ -103,7 +103,7 @@ def classify_text_files(spark: SparkSession, labelled_path: str, unlabelled_path
 
 def short_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``short_texts``."""
-    return read_text_table(spark, data_dir, "short_texts")
+    return read_spread_table(spark, data_dir, "short_texts")
 
 
 @query

@@ -11,7 +11,7 @@ from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import materialize, scratch_path
 from tallyfit.sources.dense import parse_dense
 from tallyfit.sources.libsvm import largest_index, parse_libsvm
-from tallyfit.sources.tables import read_text_table
+from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.verdicts import is_rejected, valid_lines
 
 SPARSE_TABLES = ("svm_counts", "svm_forest")
@@ -39,14 +39,14 @@ def audit_vector_lines(parsed_inputs: Mapping[str, DataFrame], quarantine_path:
 
 def parse_vector_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every line of one of the four vector tables, parsed in that table's format and given a verdict."""
-    lines = read_text_table(spark, data_dir, name)
+    lines = read_spread_table(spark, data_dir, name)
     return parse_libsvm(lines) if name in SPARSE_TABLES else parse_dense(lines, DENSE_WIDTHS[name])
 
 
 @query
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero entries of the valid lines of ``svm_forest``, all read at the training width."""
-    lines = read_text_table(spark, data_dir, "svm_forest")
+    lines = read_spread_table(spark, data_dir, "svm_forest")
     width = largest_index(valid_lines(parse_libsvm(lines.where(F.col("dataset") == "train"))))
     entries = F.filter(
         F.arrays_zip("indices", "values"), lambda entry: (entry["indices"] <= width) & (entry["values"] != 0)

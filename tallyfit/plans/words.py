@@ -8,7 +8,7 @@ from tallyfit.functions.text import LINE_BREAKS, non_empty_words, split_words
 from tallyfit.operators.ordering import running_totals
 from tallyfit.operators.sketches import estimate_frequent
 from tallyfit.operators.words import by_frequency, count_words
-from tallyfit.sources.tables import read_text_table
+from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.text import read_lines
 
 # What each occurrence adds to a word's total in the word count queries.
@@ -31,13 +31,13 @@ def count_word_files(spark: SparkSession, input_path: str, weight: int = 1) -> D
 @query
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a weight of 2 per word of ``text_lines``, keeping case and punctuation."""
-    return word_totals(read_text_table(spark, data_dir, "text_lines"), WORD_WEIGHT)
+    return word_totals(read_spread_table(spark, data_dir, "text_lines"), WORD_WEIGHT)
 
 
 @query
 def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the space-separated words of each of the ``text_lines``, with their places from 1."""
-    lines = read_text_table(spark, data_dir, "text_lines")
+    lines = read_spread_table(spark, data_dir, "text_lines")
     words = lines.select("line_id", F.posexplode(split_words("line")).alias("pos", "word"))
     return words.withColumn("pos", F.col("pos") + 1)
 
@@ -45,7 +45,7 @@ def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def word_frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole vocabulary of ``documents`` by frequency, with the share of text covered so far."""
-    counts = count_words(read_text_table(spark, data_dir, "documents"), non_empty_words("text", LINE_BREAKS))
+    counts = count_words(read_spread_table(spark, data_dir, "documents"), non_empty_words("text", LINE_BREAKS))
     ranked = running_totals(counts, by_frequency(), ["n_occurrences"])
     coverage = F.try_divide("running_n_occurrences", "total_n_occurrences")
     return ranked.select("word", "n_occurrences", "pos", coverage.alias("coverage"))
@@ -54,5 +54,5 @@ def word_frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up at least a thousandth of ``text_lines``, in bounded memory."""
-    words = read_text_table(spark, data_dir, "text_lines").select(F.explode(non_empty_words("line")).alias("word"))
+    words = read_spread_table(spark, data_dir, "text_lines").select(F.explode(non_empty_words("line")).alias("word"))
     return estimate_frequent(words, "word", FREQUENT_SHARE).withColumnRenamed("n_rows", "n_words")

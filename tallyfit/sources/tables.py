@@ -12,11 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse, spread over the cores if it is too small to occupy them.
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for work that is costly per row, spread by its first column if it is too small for the cores.
 
-    Spark sizes scan tasks by compressed bytes, which leaves a few megabytes of text to one core. A table
-    with a scan task for every other core, as any large one has, is returned without a shuffle.
+    Spark sizes scan tasks by compressed bytes, which leaves a few megabytes of text to one core. A table with
+    scan tasks for more than half of the cores, as any large one has, is returned without a shuffle.
     """
     table = read_table(spark, data_dir, name)
     n_cores = spark.sparkContext.defaultParallelism
@@ -24,4 +24,4 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if 2 * n_scan_tasks > n_cores:
         return table
     n_tasks = min(n_cores, sum(file_bytes(spark, uri) for uri in table.inputFiles()) // _MIN_BYTES_PER_TASK)
-    return table.repartition(n_tasks) if n_tasks > n_scan_tasks else table
+    return table.repartition(n_tasks, table.columns[0]) if n_tasks > n_scan_tasks else table

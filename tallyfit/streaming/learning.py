@@ -67,7 +67,7 @@ def keep_centres(lines: DataFrame, folder: str, width: int, k: int = N_CLUSTERS)
             centres, sizes = np.resize(found, (k, width)), np.zeros(k, dtype=int)
         else:
             vectors, centres, sizes = valid_lines(parsed), np.array(state["centres"]), np.array(state["sizes"])
-        [joined] = summarize_clusters(vectors, [KMeansModel(centres)])
+        joined = summarize_clusters(vectors, KMeansModel(centres))
         centres = move_centres(centres, sizes + joined.sizes, centres * sizes[:, None] + joined.totals)
         return {"centres": centres.tolist(), "sizes": (sizes + joined.sizes).tolist()}
 

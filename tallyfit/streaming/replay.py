@@ -35,6 +35,18 @@ def batch_by_day(table: DataFrame, day: str, n_batches: int = N_BATCHES) -> Colu
     return map_lookup({value: place * n_batches // len(days) for place, value in enumerate(days)}, day).cast("int")
 
 
+def write_batches(table: DataFrame, batch: Column, folder: str) -> list[str]:
+    """Copy a table in one pass into one new Parquet folder per ``batch`` number, and list those in order."""
+    spark = table.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() <= n_cores:
+        # Each batch of so small a table would otherwise have too few files to occupy the cores.
+        table = table.repartition(n_cores, table.columns[0])
+    table.withColumn("delivery", batch).write.partitionBy("delivery").parquet(folder)
+    names = sorted(files.list_names(spark, folder), key=lambda name: int(name.partition("=")[2]))
+    return [f"{folder}/{name}" for name in names]
+
+
 def replay(table: DataFrame, batch: Column, job: StreamingJob) -> str:
     """Feed all rows of a table, unchanged, to a job as files that arrive by rising ``batch`` number.
 
@@ -43,11 +55,10 @@ def replay(table: DataFrame, batch: Column, job: StreamingJob) -> str:
     """
     spark = table.sparkSession
     root = scratch_path(spark, "replay")
-    pending, inbox, folder = f"{root}/pending", f"{root}/inbox", f"{root}/job"
-    table.withColumn("delivery", batch).write.partitionBy("delivery").parquet(pending)
+    inbox, folder = f"{root}/inbox", f"{root}/job"
     files.make_folder(spark, inbox)
     writer = job(spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox), folder)
-    for number in sorted(int(name.removeprefix("delivery=")) for name in files.list_names(spark, pending)):
-        files.move(spark, f"{pending}/delivery={number}", f"{inbox}/{number}")
+    for number, pending in enumerate(write_batches(table, batch, f"{root}/pending")):
+        files.move(spark, pending, f"{inbox}/{number}")
         run_available(writer)
     return folder

@@ -19,7 +19,7 @@ from tallyfit.sources.dense import format_dense, read_dense
 from tallyfit.sources.inline import from_rows
 from tallyfit.sources.libsvm import largest_index, read_libsvm, with_features
 from tallyfit.sources.state import StateLog
-from tallyfit.sources.tables import read_text_table
+from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.text import read_lines, write_lines
 from tallyfit.sources.totals import TotalsLayout, TotalsTable
 from tallyfit.sources.verdicts import keep_valid, valid_lines
@@ -43,11 +43,11 @@ def test_text_is_never_written_over_a_folder(spark, tmp_path):
 
 
 def test_only_tables_too_small_for_the_cores_are_spread(spark, tmp_path):
-    assert read_text_table(spark, sample_dir("sf0.1"), "access_log").rdd.getNumPartitions() == 8
+    assert read_spread_table(spark, sample_dir("sf0.1"), "access_log").rdd.getNumPartitions() == 8
     folder = tmp_path / "with space"
     folder.mkdir()
     tiny = write_tables(folder, svm_counts=numbered(["1 1:1"]))
-    assert read_text_table(spark, tiny, "svm_counts").rdd.getNumPartitions() == 1
+    assert read_spread_table(spark, tiny, "svm_counts").rdd.getNumPartitions() == 1
 
 
 def test_csv_files_and_csv_lines_give_the_same_rows(spark, odd, tmp_path):
