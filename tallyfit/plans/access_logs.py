@@ -1,5 +1,7 @@
 """Reports on web server logs, and a stored table of request totals that daily loads keep current."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,14 @@ def summarize_log_files(spark: SparkSession, input_path: str) -> DataFrame:
     return request_totals(read_lines(spark, input_path))
 
 
+@command
+def merge_log_files(spark: SparkSession, input_path: str, day: str, table_path: str) -> DataFrame:
+    """Add all log files of one day (YYYY-MM-DD) to the stored request totals, unless that day is already in."""
+    lines = read_lines(spark, input_path).withColumn("log_day", F.lit(date.fromisoformat(day)))
+    merge_log_days(lines, table_path)
+    return read_merged_days(spark, table_path)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``access_log``."""
     return read_spread_table(spark, data_dir, "access_log")

@@ -62,6 +62,12 @@ def sweep_cluster_counts(vectors: DataFrame, ks: Sequence[int]) -> DataFrame:
     return from_rows(vectors.sparkSession, rows, f"k int, {_CLUSTER_SCHEMA}")
 
 
+def cluster_resumably(vectors: DataFrame, k: int, folder: str) -> DataFrame:
+    """K-means from the first distinct vectors by ``line_id``, continued from what ``folder`` already holds."""
+    start = first_distinct_vectors(vectors, "line_id", k)
+    return describe_clusters(vectors, refine_centres(vectors, start, folder))
+
+
 def describe_mixture(spark: SparkSession, mixture: Mixture) -> DataFrame:
     """Per component and pair of dimensions: the weight, the mean in the first, and the covariance."""
     rows = [
@@ -119,6 +125,14 @@ def sweep_vector_files(
     return sweep_cluster_counts(keep_valid(read_dense(spark, input_path, width), rejects_path), ks)
 
 
+@command
+def resume_vector_files(
+    spark: SparkSession, input_path: str, folder: str, k: int = N_CLUSTERS, width: int | None = None
+) -> DataFrame:
+    """Run k-means from the first distinct vectors of files; run again with the same folder to continue."""
+    return cluster_resumably(keep_valid(read_dense(spark, input_path, width)), k, folder)
+
+
 @command
 def fit_mixture_files(
     spark: SparkSession,
@@ -186,8 +200,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run k-means from the first four distinct lines of ``token_matrix``, saving each iteration to resume from."""
     vectors = _vectors(spark, data_dir, "token_matrix")
-    start = first_distinct_vectors(vectors, "line_id", N_CLUSTERS)
-    return describe_clusters(vectors, refine_centres(vectors, start, scratch_path(spark, "kmeans-iterations")))
+    return cluster_resumably(vectors, N_CLUSTERS, scratch_path(spark, "kmeans-iterations"))
 
 
 @query

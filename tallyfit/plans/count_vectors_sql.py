@@ -10,50 +10,46 @@ points AS (
 entries AS (SELECT line_id, fold, label, unnest(indices) AS feature, unnest(amounts) AS value FROM points),
 width AS (SELECT max(feature) FROM entries)"""
 
+# One model per row of "runs", fitted without the fold that it holds out. A null fold holds out nothing.
+_MODELS = """
+classes AS (
+    SELECT run, label, count(*) AS n_lines,
+           ln((count(*) + run.smoothing) / sum(count(*) + run.smoothing) OVER (PARTITION BY run)) AS log_prior
+    FROM points JOIN runs ON fold IS DISTINCT FROM run.held_out GROUP BY run, label
+),
+cells AS (SELECT *, unnest(generate_series(1, (FROM width)))::INTEGER AS feature FROM classes),
+sums AS (
+    SELECT run, label, feature, sum(value) AS total
+    FROM entries JOIN runs ON fold IS DISTINCT FROM run.held_out GROUP BY ALL
+),
+models AS (
+    SELECT *, coalesce(total, 0) + run.smoothing AS amount,
+           ln(amount / sum(amount) OVER (PARTITION BY run, label)) AS log_prob
+    FROM cells LEFT JOIN sums USING (run, label, feature)
+),
+evidence AS (
+    SELECT run, line_id, models.label AS class, sum(value * log_prob) AS log_likelihood
+    FROM entries JOIN models USING (feature) WHERE fold = coalesce(run.held_out, fold) GROUP BY ALL
+),
+candidates AS (
+    SELECT run, line_id, points.label, classes.label AS class, log_prior
+    FROM points JOIN classes ON fold = coalesce(run.held_out, fold)
+),
+scores AS (
+    SELECT *, log_prior + coalesce(log_likelihood, 0) AS score,
+           score - max(score) OVER (PARTITION BY run, line_id) AS lag
+    FROM candidates LEFT JOIN evidence USING (run, line_id, class)
+),
+predictions AS (
+    SELECT run, line_id, label, min(class) FILTER (lag > -1e-11) AS prediction, 1 / sum(exp(lag)) AS probability
+    FROM scores GROUP BY run, line_id, label
+)"""
 
-def _model(training: str = "true", smoothing: float = 1.0) -> str:
-    return f"""
-    classes AS (
-        SELECT label, count(*) AS n_lines,
-               ln((count(*) + {smoothing}) / sum(count(*) + {smoothing}) OVER ()) AS log_prior
-        FROM points WHERE {training} GROUP BY label
-    ),
-    cells AS (SELECT *, unnest(generate_series(1, (FROM width)))::INTEGER AS feature FROM classes),
-    sums AS (SELECT label, feature, sum(value) AS total FROM entries WHERE {training} GROUP BY ALL),
-    smoothed AS (
-        SELECT *, coalesce(total, 0) + {smoothing} AS amount FROM cells LEFT JOIN sums USING (label, feature)
-    ),
-    model AS (
-        SELECT label, feature, n_lines, log_prior, ln(amount / sum(amount) OVER (PARTITION BY label)) AS log_prob
-        FROM smoothed
-    )"""
-
-
-def _predictions(scoring: str = "true") -> str:
-    return f"""
-    candidates AS (
-        SELECT line_id, label, unnest((SELECT list(label) FROM classes)) AS class FROM points WHERE {scoring}
-    ),
-    evidence AS (
-        SELECT line_id, model.label AS class, sum(value * log_prob) AS log_likelihood
-        FROM entries JOIN model USING (feature) WHERE {scoring} GROUP BY ALL
-    ),
-    scores AS (
-        SELECT line_id, candidates.label, class, log_prior + coalesce(log_likelihood, 0) AS score,
-               score - max(score) OVER (PARTITION BY line_id) AS lag
-        FROM candidates JOIN classes ON classes.label = class LEFT JOIN evidence USING (line_id, class)
-    ),
-    predictions AS (
-        SELECT line_id, label, min(class) FILTER (lag > -1e-11) AS prediction, 1 / sum(exp(lag)) AS probability
-        FROM scores GROUP BY line_id, label
-    )"""
-
-
-_SELF_SCORED = f"WITH {_POINTS}, {_model()}, {_predictions()}"
+_SELF_SCORED = f"WITH {_POINTS}, runs AS (SELECT {{smoothing: 1, held_out: NULL::INTEGER}} AS run), {_MODELS}"
 
-NAIVE_BAYES_MODEL_SQL = f"WITH {_POINTS}, {_model()} SELECT * FROM model"
+NAIVE_BAYES_MODEL_SQL = f"{_SELF_SCORED} SELECT label, feature, n_lines, log_prior, log_prob FROM models"
 
-PREDICTIONS_SQL = f"{_SELF_SCORED} SELECT * FROM predictions"
+PREDICTIONS_SQL = f"{_SELF_SCORED} SELECT * EXCLUDE (run) FROM predictions"
 
 RELOADED_PREDICTIONS_SQL = f"""
 {_SELF_SCORED} SELECT line_id, label, prediction, prediction AS reloaded_prediction FROM predictions
@@ -80,9 +76,17 @@ marked AS (
 SELECT label, prediction, count(*) AS n_lines, class_accuracy, accuracy FROM marked GROUP BY ALL
 """
 
-
-def fold_outcome(smoothing: float, fold: int) -> str:
-    """A query for the number of a fold's lines, and of those that the model of the other folds gets right."""
-    return f"""
-    WITH {_POINTS}, {_model(f"fold <> {fold}", smoothing)}, {_predictions(f"fold = {fold}")}
-    SELECT count(*) AS n_held_out, count(*) FILTER (prediction = label) AS n_right FROM predictions"""
+SMOOTHING_SEARCH_SQL = f"""
+WITH {_POINTS},
+runs AS (
+    SELECT {{smoothing: unnest([0.1, 1, 10]::DOUBLE[]), held_out: fold}} AS run FROM (SELECT DISTINCT fold FROM points)
+),
+{_MODELS},
+outcomes AS (
+    SELECT run.smoothing, run.held_out AS fold, count(*) AS n_held_out, count(*) FILTER (prediction = label) AS n_right,
+           avg(n_right / n_held_out) OVER (PARTITION BY run.smoothing) AS mean_accuracy
+    FROM predictions GROUP BY run
+),
+leaders AS (SELECT smoothing FROM outcomes QUALIFY mean_accuracy >= max(mean_accuracy) OVER () - 1e-12)
+SELECT *, smoothing = (SELECT min(smoothing) FROM leaders) AS is_best FROM outcomes
+"""

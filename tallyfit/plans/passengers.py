@@ -22,7 +22,7 @@ from tallyfit.models.training import at_least, size_for_training
 from tallyfit.operators.cleaning import fill_gaps, finite_means, finite_stats
 from tallyfit.operators.indexing import CategoryIndex
 from tallyfit.operators.relational import stack_tables
-from tallyfit.runtime import DEFAULT_SEED, materialize
+from tallyfit.runtime import DEFAULT_SEED, materialize, scratch_path
 from tallyfit.sources.tables import read_spread_table, read_table
 
 AGE_PREDICTORS = ("sibsp", "parch", "fare", "pclass_idx", "sex_idx", "embarked_idx", "title_idx")
@@ -30,6 +30,12 @@ AGE_PREDICTORS = ("sibsp", "parch", "fare", "pclass_idx", "sex_idx", "embarked_i
 PLACEHOLDER_LABEL = "0"
 
 
+def prepare_model_input(passengers: DataFrame, incomplete_path: str) -> DataFrame:
+    """Encode the complete passengers with what all of them teach, and set the others aside as Parquet."""
+    passengers.where(~is_complete()).write.parquet(incomplete_path)
+    return PassengerEncoder.fit(passengers).encode(passengers.where(is_complete()))
+
+
 def predict_ages(passengers: DataFrame, keep: tuple[str, ...] = ("passenger_id",)) -> DataFrame:
     """The ``keep`` columns with ``known_age``, a regression tree's ``predicted_age``, and ``filled_age``.
 
@@ -143,8 +149,7 @@ def index_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nine model features of every complete passenger, with means and indexes from all passengers."""
-    passengers = all_passengers(spark, data_dir)
-    encoded = PassengerEncoder.fit(passengers).encode(passengers.where(is_complete()))
+    encoded = prepare_model_input(all_passengers(spark, data_dir), scratch_path(spark, "incomplete-passengers"))
     return encoded.select("dataset", "passenger_id", *(F.col(name).cast("double") for name in FEATURES))
 
 

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.catalog import query
+from tallyfit.catalog import command, query
 from tallyfit.operators.moments import explode_vector
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import materialize, scratch_path
-from tallyfit.sources.dense import parse_dense
-from tallyfit.sources.libsvm import largest_index, parse_libsvm
+from tallyfit.sources.dense import parse_dense, read_dense
+from tallyfit.sources.libsvm import largest_index, parse_libsvm, read_libsvm
 from tallyfit.sources.tables import read_spread_table
-from tallyfit.sources.verdicts import is_rejected, valid_lines
+from tallyfit.sources.verdicts import is_rejected, keep_valid
 
 SPARSE_TABLES = ("svm_counts", "svm_forest")
 DENSE_WIDTHS = {"token_matrix": 16, "mixture_points": 3}
@@ -37,6 +37,15 @@ def audit_vector_lines(parsed_inputs: Mapping[str, DataFrame], quarantine_path:
     )
 
 
+@command
+def check_vector_files(
+    spark: SparkSession, input_path: str, quarantine_path: str, dense_width: int | None = None
+) -> DataFrame:
+    """Count the valid, skipped and bad lines of LIBSVM files, or of dense ones, and quarantine the bad lines."""
+    parsed = read_libsvm(spark, input_path) if dense_width is None else read_dense(spark, input_path, dense_width)
+    return audit_vector_lines({input_path: parsed}, quarantine_path)
+
+
 def parse_vector_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every line of one of the four vector tables, parsed in that table's format and given a verdict."""
     lines = read_spread_table(spark, data_dir, name)
@@ -46,19 +55,20 @@ def parse_vector_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 @query
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero entries of the valid lines of ``svm_forest``, all read at the training width."""
-    lines = read_spread_table(spark, data_dir, "svm_forest")
-    width = largest_index(valid_lines(parse_libsvm(lines.where(F.col("dataset") == "train"))))
+    points = keep_valid(parse_vector_table(spark, data_dir, "svm_forest"), scratch_path(spark, "rejected-lines"))
+    width = largest_index(points.where(F.col("dataset") == "train"))
     entries = F.filter(
         F.arrays_zip("indices", "values"), lambda entry: (entry["indices"] <= width) & (entry["values"] != 0)
     )
-    listed = valid_lines(parse_libsvm(lines)).select("*", F.inline_outer(entries).alias("feature", "value"))
+    listed = points.select("*", F.inline_outer(entries).alias("feature", "value"))
     return listed.select("line_id", "feature", "dataset", "label", "value", F.lit(width).alias("width"))
 
 
 @query
 def scan_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sixteen numbers of every valid line of ``token_matrix``."""
-    return explode_vector(valid_lines(parse_vector_table(spark, data_dir, "token_matrix")), ["line_id"])
+    vectors = keep_valid(parse_vector_table(spark, data_dir, "token_matrix"), scratch_path(spark, "rejected-lines"))
+    return explode_vector(vectors, ["line_id"])
 
 
 @query

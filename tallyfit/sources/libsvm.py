@@ -12,6 +12,9 @@ from tallyfit.functions.vectors import all_finite, sparse_vector
 from tallyfit.sources.text import read_lines
 from tallyfit.sources.verdicts import SKIPPED, VALID
 
+# MLlib's estimators send every task several dense arrays of the full width.
+MAX_MLLIB_WIDTH = 2**23
+
 _BLANK_OR_COMMENT = r"\A *+(?:#|\z)"
 _ONLY_ENTRIES_AFTER_LABEL = rf"\A *+[^ ]++(?: ++[0-9]++:{NUMBER_PATTERN})*+ *+\z"
 
@@ -56,6 +59,8 @@ def largest_index(points: DataFrame) -> int:
 
 def with_features(points: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``values`` by an MLlib vector ``features`` of the training ``width``."""
+    if width > MAX_MLLIB_WIDTH:
+        raise ValueError(f"index {width} is too large to train on; renumber or hash the features")
     features = sparse_vector("indices", "values", max(width, 1))
     return points.withColumn("features", features).drop("indices", "values")
 

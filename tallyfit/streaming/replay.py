@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfit.functions.columns import map_lookup
 from tallyfit.runtime import scratch_path
 from tallyfit.sources import files
 
@@ -32,7 +31,8 @@ def batch_by_hash(key: str, n_batches: int = N_BATCHES) -> Column:
 def batch_by_day(table: DataFrame, day: str, n_batches: int = N_BATCHES) -> Column:
     """Batches of whole, consecutive days; fewer than ``n_batches`` if there are fewer days."""
     days = sorted(row[day] for row in table.select(day).distinct().collect())
-    return map_lookup({value: place * n_batches // len(days) for place, value in enumerate(days)}, day).cast("int")
+    first_days = {days[len(days) * number // n_batches] for number in range(n_batches) if days}
+    return sum(((F.col(day) >= first).cast("int") for first in sorted(first_days)), F.lit(0))
 
 
 def write_batches(table: DataFrame, batch: Column, folder: str) -> list[str]:

@@ -23,11 +23,14 @@ from tallyfit.sources.inline import from_rows
 from tallyfit.sources.tables import read_table
 from tests.support import numbered, pairwise_auc, run_sql, tuples, write_tables
 
+TRAINING = "dataset = 'train' AND label IN (0, 1)"
 
-def measurements(data_dir, condition, width=12):
-    """Ids, labels and the dense matrix of the valid lines of ``svm_forest`` that meet a condition."""
-    sql = f"SELECT * FROM {sparse_lines('svm_forest')} WHERE verdict = 'valid' AND {condition} ORDER BY line_id"
-    points = run_sql(data_dir, sql)
+
+def measurements(data_dir, condition):
+    """Ids, labels and the matrix, at the training width, of the valid ``svm_forest`` lines that meet a condition."""
+    valid = f"FROM {sparse_lines('svm_forest')} WHERE verdict = 'valid'"
+    width = run_sql(data_dir, f"SELECT max(indices[-1]) {valid} AND {TRAINING}")[0][0].as_py()
+    points = run_sql(data_dir, f"SELECT * {valid} AND {condition} ORDER BY line_id")
     entries = [dict(zip(point["indices"], point["amounts"])) for point in points.to_pylist()]
     matrix = np.array([[entry.get(index, 0.0) for index in range(1, width + 1)] for entry in entries])
     return points["line_id"].to_pylist(), points["label"].to_numpy(), matrix
@@ -39,16 +42,16 @@ def agreement_with_naive_bayes(spark, data_dir, scored):
 
 
 def test_logistic_coefficients_nearly_minimize_the_objective(spark, sample):
-    _, labels, matrix = measurements(sample, "dataset = 'train' AND label IN (0, 1)")
+    _, labels, matrix = measurements(sample, TRAINING)
     inputs = np.column_stack([np.ones(len(labels)), matrix])
     result = logistic_regression(spark, sample).toPandas()
     for penalty in (0.1, 0.01):
         ridge = penalty * inputs.var(axis=0, ddof=1)
-        best = np.zeros(13)
+        best = np.zeros(inputs.shape[1])
         for _ in range(20):
             chance = 1 / (1 + np.exp(-inputs @ best))
             curvature = (inputs.T * chance * (1 - chance)) @ inputs / len(labels) + np.diag(ridge)
-            best -= np.linalg.solve(curvature, inputs.T @ (chance - labels) / len(labels) + ridge * best)
+            best -= np.linalg.pinv(curvature) @ (inputs.T @ (chance - labels) / len(labels) + ridge * best)
         found = result[result.penalty == penalty].sort_values("feature").coefficient.to_numpy()
         ours, lowest = (
             np.mean(np.logaddexp(0, inputs @ w) - labels * (inputs @ w)) + ridge @ w**2 / 2 for w in (found, best)

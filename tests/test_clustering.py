@@ -93,7 +93,7 @@ def test_single_model_reports_the_cost_of_each_cluster(spark, sample):
 
 
 def test_elbow_starts_at_the_mean_and_never_costs_more(spark, sample):
-    points = np.array(run_sql(sample, "SELECT embedding FROM embeddings")[0].to_pylist())
+    points = np.array(run_sql(sample, "SELECT embedding FROM embeddings")[0].drop_null().to_pylist())
     result = clustering.kmeans_elbow(spark, sample).toPandas()
     assert dict(result.groupby("k").cluster_id.nunique()) == {k: k for k in range(1, 16)}
     costs = [assert_settled_model(points, listed)[0] for _, listed in result.groupby("k")]

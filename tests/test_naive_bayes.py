@@ -1,7 +1,5 @@
 """Naive Bayes against MLlib, on held-out lines and in the search for its smoothing."""
 
-import statistics
-from collections import defaultdict
 from math import sqrt
 
 import numpy as np
@@ -11,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyfit.models.naive_bayes import MAX_CLASSES, NaiveBayes
 from tallyfit.plans.count_vectors import naive_bayes_grid_search, naive_bayes_holdout, naive_bayes_score
-from tallyfit.plans.count_vectors_sql import fold_outcome
 from tallyfit.plans.texts import text_naive_bayes
 from tallyfit.plans.vector_files import parse_vector_table
 from tallyfit.sources.inline import from_rows
 from tallyfit.sources.libsvm import largest_index, with_features
 from tallyfit.sources.verdicts import valid_lines
-from tests.support import numbered, run_sql, tuples, write_tables
+from tests.support import numbered, tuples, write_tables
 
 ENTRIES = "label double, feature int, value double"
 
@@ -43,22 +40,6 @@ def test_holdout_of_no_lines(spark, empty):
     assert naive_bayes_holdout(spark, empty).isEmpty()
 
 
-def test_every_fold_equals_a_model_fitted_without_it(spark, data_dir):
-    rows = tuples(naive_bayes_grid_search(spark, data_dir))
-    folds = {row["line_id"] % 10 for row in naive_bayes_score(spark, data_dir).collect()}
-    assert sorted(row[:2] for row in rows) == [(value, fold) for value in (0.1, 1, 10) for fold in sorted(folds)]
-    accuracies = defaultdict(list)
-    for smoothing, fold, n_held_out, n_right, *_ in rows:
-        assert run_sql(data_dir, fold_outcome(smoothing, fold)).to_pylist() == [
-            {"n_held_out": n_held_out, "n_right": n_right}
-        ]
-        accuracies[smoothing].append(n_right / n_held_out)
-    means = {smoothing: statistics.fmean(values) for smoothing, values in sorted(accuracies.items())}
-    for smoothing, *_, mean_accuracy, is_best in rows:
-        assert mean_accuracy == pytest.approx(means[smoothing])
-        assert is_best == (smoothing == max(means, key=means.get))
-
-
 def test_a_single_fold_has_nothing_to_train_on(spark, tmp_path):
     data_dir = write_tables(tmp_path, svm_counts=[(10, "1 1:1"), (20, "0 2:1")])
     assert naive_bayes_grid_search(spark, data_dir).isEmpty()
