@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.batches import pack, sum_over_batches
 from tallyfit.operators.entries import with_marker
-from tallyfit.operators.lookup import lookup_join, measure_bytes
+from tallyfit.operators.lookup import copies_needed, measure_bytes, salted_join
 from tallyfit.runtime import broadcast_limit, materialize
 
 
@@ -74,10 +74,10 @@ def _descend_with_table(
     key = F.struct("term").alias("key")
     entries = texts.select(id_column, "label", F.explode("terms").alias("term")).select(id_column, "label", key)
     weights = vocabulary.select(key, "n_texts", F.lit(0.0).alias("weight"))
-    n_bytes = measure_bytes(vocabulary)
+    n_copies = copies_needed(entries, ["key"])
     for _ in range(n_steps):
         errors = (
-            lookup_join(entries, weights.drop("n_texts"), ["key"], n_bytes)
+            salted_join(entries, weights.drop("n_texts"), ["key"], n_copies)
             .groupBy(id_column, "label")
             .agg((F.sum("weight") - F.col("label")).alias("error"), F.collect_list("key").alias("keys"))
         )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import materialize
+from tallyfit.runtime import count_cores, count_partitions, materialize
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_CONCURRENT_FITS = 8
@@ -16,17 +16,17 @@ _TASKS_PER_CORE = 4
 def size_for_training(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Partition materialized rows so that each pass uses the cores, but starts no task for a handful of rows."""
     n_worthwhile = max(1, math.ceil((rows.count() if n_rows is None else n_rows) / _MIN_ROWS_PER_TASK))
-    n_partitions = rows.rdd.getNumPartitions()
+    n_partitions = count_partitions(rows)
     if n_partitions > n_worthwhile:
         return rows.coalesce(n_worthwhile)
-    n_wanted = min(n_worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
+    n_wanted = min(n_worthwhile, count_cores(rows.sparkSession))
     return materialize(rows.repartition(n_wanted)) if n_wanted >= 2 * n_partitions else rows
 
 
 def concurrent_fits(rows: DataFrame) -> int:
     """How many fits on these materialized rows it takes to keep the cores busy."""
-    n_tasks_wanted = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return min(math.ceil(n_tasks_wanted / max(rows.rdd.getNumPartitions(), 1)), _MAX_CONCURRENT_FITS)
+    n_tasks_wanted = _TASKS_PER_CORE * count_cores(rows.sparkSession)
+    return min(math.ceil(n_tasks_wanted / max(count_partitions(rows), 1)), _MAX_CONCURRENT_FITS)
 
 
 def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfit.runtime import materialize
+from tallyfit.runtime import count_partitions, materialize
 
 _PACKED = "_packed_batch"
 _MAX_UNSHUFFLED_VALUES = 500_000
@@ -56,7 +56,7 @@ def sum_over_batches(
         yield pa.record_batch({"slot": slots, "value": partial.ravel()[slots]})
 
     sums = rows.mapInArrow(sum_partition, "slot bigint, value double")
-    if not is_packed or rows.rdd.getNumPartitions() * math.prod(shape) > _MAX_UNSHUFFLED_VALUES:
+    if not is_packed or count_partitions(rows) * math.prod(shape) > _MAX_UNSHUFFLED_VALUES:
         sums = sums.groupBy("slot").sum("value")
     slots, values = (column.to_numpy() for column in sums.toArrow().columns)
     return np.bincount(slots, values, math.prod(shape)).astype(float).reshape(shape)

@@ -47,13 +47,17 @@ def lookup_join(
         table_bytes = measure_bytes(table)
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
-    n_copies = _copies_needed(rows, keys)
+    return salted_join(rows, table, keys, copies_needed(rows, keys))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_copies: Column) -> DataFrame:
+    """Left-join by shuffle, dealing each key's rows out to ``n_copies`` copies of its table row."""
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % n_copies)
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_copies - 1)))
     return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def _copies_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+def copies_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many shuffle partitions a key's rows would fill, judged by a fixed number of hash buckets."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())

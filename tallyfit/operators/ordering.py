@@ -89,6 +89,11 @@ def sort_into_ranges(rows: DataFrame, key: str, ascending: bool = True, n_ranges
     return numbered.withColumn("range_no", _range_of(F.col(key), last_keys, ascending))
 
 
+def write_ranges(ranged: DataFrame, path: str) -> None:
+    """Write the result of :func:`sort_into_ranges` as one Parquet folder per range, sorted across its files."""
+    ranged.sortWithinPartitions("range_no", "pos").write.partitionBy("range_no").parquet(path)
+
+
 def _range_of(key: Column, last_keys: Sequence[Any], ascending: bool, first_range: int = 0) -> Column:
     """A binary search for the first range whose last key is not before ``key``."""
     if not last_keys:

@@ -2,12 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.catalog import query
+from tallyfit.catalog import command, query
 from tallyfit.operators.folds import SUM, fold_all, fold_by_key
-from tallyfit.operators.ordering import sort_into_ranges
+from tallyfit.operators.ordering import sort_into_ranges, write_ranges
+from tallyfit.sources.files import require_absent
 from tallyfit.sources.tables import read_table
 
 
+@command
+def sort_pair_files(
+    spark: SparkSession, input_path: str, key: str, output_path: str, ascending: bool = True, n_ranges: int = 4
+) -> DataFrame:
+    """Sort Parquet rows by a key column, and write them as consecutive key ranges."""
+    require_absent(spark, output_path)
+    ranged = sort_into_ranges(spark.read.parquet(input_path), key, ascending, n_ranges)
+    write_ranges(ranged, output_path)
+    return ranged
+
+
 @query
 def aggregate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the values of each key of ``keyed_pairs`` from 0, in 64 bits."""

@@ -1,10 +1,10 @@
 """Loading, checking and exporting passenger CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructType
 
-from tallyfit.catalog import query
+from tallyfit.catalog import command, query
 from tallyfit.operators.relational import stack_tables
 from tallyfit.runtime import scratch_path
 from tallyfit.sources.csv import audit_cells, read_csv, split_cells, type_cells, write_csv
@@ -27,34 +27,41 @@ TRAIN_SCHEMA = (
     .add("embarked", StringType())
 )
 TEST_SCHEMA = StructType([field for field in TRAIN_SCHEMA if field.name != "survived"])
-SCHEMAS = {"train": TRAIN_SCHEMA, "test": TEST_SCHEMA}
 
 
-def read_passenger_files(spark: SparkSession, train_path: str, test_path: str) -> dict[str, DataFrame]:
-    """The typed ``train`` and ``test`` passengers from CSV files with headers."""
-    return {"train": read_csv(spark, train_path, TRAIN_SCHEMA), "test": read_csv(spark, test_path, TEST_SCHEMA)}
+def passenger_cells(lines: DataFrame) -> DataFrame:
+    """``dataset`` and the text cells of training and test CSV lines, cut in one pass.
 
+    A test line has no ``survived`` cell, so its later cells belong one column further on.
+    """
+    in_test_line = {name: F.col(place) for name, place in zip(TEST_SCHEMA.names, TRAIN_SCHEMA.names)}
+    aligned = {name: F.when(_is_test(), in_test_line.get(name)).otherwise(F.col(name)) for name in TRAIN_SCHEMA.names}
+    return split_cells(lines, TRAIN_SCHEMA, keep=["dataset"]).withColumns(aligned)
 
-def parse_passenger_lines(lines: DataFrame) -> dict[str, DataFrame]:
-    """The typed ``train`` and ``test`` passengers from a table of ``dataset``, ``line_no`` and ``line``."""
-    return {name: type_cells(_cells(lines, name), schema) for name, schema in SCHEMAS.items()}
 
+def _is_test() -> Column:
+    return F.col("dataset") == "test"
 
-def _cells(lines: DataFrame, dataset: str) -> DataFrame:
-    return split_cells(lines.where(F.col("dataset") == dataset), SCHEMAS[dataset])
+
+@command
+def load_passenger_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Load training and test CSV files with headers as one typed table, told apart by ``dataset``."""
+    tables = {"train": read_csv(spark, train_path, TRAIN_SCHEMA), "test": read_csv(spark, test_path, TEST_SCHEMA)}
+    return stack_tables(tables, "dataset")
 
 
 @query
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training and test lines of ``passenger_csv`` as typed rows; a bad cell becomes null."""
-    return stack_tables(parse_passenger_lines(read_spread_table(spark, data_dir, "passenger_csv")), "dataset")
+    return type_cells(passenger_cells(read_spread_table(spark, data_dir, "passenger_csv")), TRAIN_SCHEMA)
 
 
 @query
 def validate_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and malformed cells per dataset and column, which loading turns into nulls."""
-    lines = read_spread_table(spark, data_dir, "passenger_csv")
-    return stack_tables({name: audit_cells(_cells(lines, name), schema) for name, schema in SCHEMAS.items()}, "dataset")
+    cells = passenger_cells(read_spread_table(spark, data_dir, "passenger_csv"))
+    findings = audit_cells(cells, TRAIN_SCHEMA, by=["dataset"])
+    return findings.where(~_is_test() | F.col("column_name").isin(TEST_SCHEMA.names))
 
 
 @query

@@ -3,9 +3,8 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def count_partitions(rows: DataFrame) -> int:
+    """The number of tasks that read stored or materialized rows. This runs no job."""
+    return rows.rdd.getNumPartitions()
+
+
+def count_cores(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def broadcast_limit(spark: SparkSession) -> int:

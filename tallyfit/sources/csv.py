@@ -4,6 +4,8 @@ Cells bind by position. They are first read as text and then typed strictly, bec
 takes ``NaN``, ``1f`` and padded numbers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField, StructType
@@ -35,20 +37,20 @@ def _typed(field: StructField) -> Column:
     return F.when(cell != "", cell.try_cast(field.dataType))
 
 
-def split_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+def split_cells(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Cut a table of ``line_no`` and ``line`` into one text column per field, without headers and blanks."""
     data_lines = lines.where((F.col("line_no") != 1) & (F.trim("line") != ""))
     cells = F.from_csv("line", _as_text(schema).toDDL(), _DIALECT)
-    return data_lines.select(evaluate_once(cells).alias("cells")).select("cells.*")
+    return data_lines.select(*keep, evaluate_once(cells).alias("cells")).select(*keep, "cells.*")
 
 
 def type_cells(cells: DataFrame, schema: StructType) -> DataFrame:
     """Give text cells their declared types; absent, empty and malformed cells become null."""
-    return cells.select(*(_typed(field).alias(field.name) for field in schema))
+    return cells.withColumns({field.name: _typed(field) for field in schema})
 
 
-def audit_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Count each column's missing, malformed and good text cells in one pass. No lines give no rows."""
+def audit_cells(cells: DataFrame, schema: StructType, by: Sequence[str] = ()) -> DataFrame:
+    """Count each column's missing, malformed and good text cells per group, in one pass."""
     counts = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -57,9 +59,9 @@ def audit_cells(cells: DataFrame, schema: StructType) -> DataFrame:
         )
         for field in schema
     ]
-    totals = cells.agg(F.count("*").alias("n_lines"), F.array(*counts).alias("columns"))
-    per_column = totals.where(F.col("n_lines") > 0).select("n_lines", F.inline("columns"))
-    return per_column.select(
+    totals = cells.groupBy(*by).agg(F.count("*").alias("n_lines"), F.array(*counts).alias("columns"))
+    return totals.select(*by, "n_lines", F.inline("columns")).select(
+        *by,
         "column_name",
         "n_lines",
         (F.col("n_lines") - F.col("n_filled")).alias("n_missing"),

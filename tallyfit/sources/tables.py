@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.runtime import count_cores, count_partitions
 from tallyfit.sources.files import file_bytes
 
 _MIN_BYTES_PER_TASK = 128 * 1024
@@ -19,8 +20,8 @@ def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     scan tasks for more than half of the cores, as any large one has, is returned without a shuffle.
     """
     table = read_table(spark, data_dir, name)
-    n_cores = spark.sparkContext.defaultParallelism
-    n_scan_tasks = table.rdd.getNumPartitions()
+    n_cores = count_cores(spark)
+    n_scan_tasks = count_partitions(table)
     if 2 * n_scan_tasks > n_cores:
         return table
     n_tasks = min(n_cores, sum(file_bytes(spark, uri) for uri in table.inputFiles()) // _MIN_BYTES_PER_TASK)

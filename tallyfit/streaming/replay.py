@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfit.runtime import scratch_path
+from tallyfit.runtime import count_cores, count_partitions, scratch_path
 from tallyfit.sources import files
 
 N_BATCHES = 3
@@ -38,8 +38,8 @@ def batch_by_day(table: DataFrame, day: str, n_batches: int = N_BATCHES) -> Colu
 def write_batches(table: DataFrame, batch: Column, folder: str) -> list[str]:
     """Copy a table in one pass into one new Parquet folder per ``batch`` number, and list those in order."""
     spark = table.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() <= n_cores:
+    n_cores = count_cores(spark)
+    if count_partitions(table) <= n_cores:
         # Each batch of so small a table would otherwise have too few files to occupy the cores.
         table = table.repartition(n_cores, table.columns[0])
     table.withColumn("delivery", batch).write.partitionBy("delivery").parquet(folder)
@@ -57,8 +57,8 @@ def replay(table: DataFrame, batch: Column, job: StreamingJob) -> str:
     root = scratch_path(spark, "replay")
     inbox, folder = f"{root}/inbox", f"{root}/job"
     files.make_folder(spark, inbox)
-    writer = job(spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox), folder)
+    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
     for number, pending in enumerate(write_batches(table, batch, f"{root}/pending")):
         files.move(spark, pending, f"{inbox}/{number}")
-        run_available(writer)
+        run_available(job(stream, folder))
     return folder

@@ -32,9 +32,9 @@ def upsert_totals(
     The table is the only state. No key expires and no row is too late, yet executors hold nothing between
     batches.
     """
+    table = totals_table(stream.sparkSession, folder, layout)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        table = totals_table(batch.sparkSession, folder, layout)
         if number > table.progress.get("batch", -1):
             table.upsert(summarize(batch), {"batch": number})
 
@@ -50,9 +50,9 @@ def update_model(
     stream: DataFrame, folder: str, update: Callable[[State | None, DataFrame], State | None]
 ) -> DataStreamWriter:
     """Save ``update(latest state, batch)`` after each batch, unless it is None because nothing changed."""
+    log = model_log(stream.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        log = model_log(batch.sparkSession, folder)
         if log.latest is None or number > log.latest["batch"]:
             if (state := update(log.latest, batch)) is not None:
                 log.append(state | {"batch": number})

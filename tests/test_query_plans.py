@@ -61,8 +61,13 @@ def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<age:float,fare:float>" in plan_of("global_stats")
 
 
+@pytest.mark.parametrize("name", ["scan_csv", "validate_passenger_csv", "validate_access_log", "access_log_rollup"])
+def test_the_table_is_scanned_once(plan_of, name):
+    assert count_nodes(plan_of(name), "Scan") == 1
+
+
 def test_filters_reach_the_scan(plan_of):
-    assert "EqualTo(dataset,train)" in plan_of("scan_csv")
+    assert "Not(EqualTo(line_no,1))" in plan_of("scan_csv")
     assert "In(survived, [0,1])" in plan_of("survival_by_group")
 
 

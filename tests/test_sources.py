@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.plans.passenger_files import TRAIN_SCHEMA, scan_csv
+from tallyfit.plans.passenger_files import load_passenger_files, scan_csv
 from tallyfit.runtime import CHECKPOINT_SETTING, run_concurrently, scratch_path, shared_folder
 from tallyfit.sources import files
 from tallyfit.sources.csv import read_csv, write_csv
@@ -52,11 +52,10 @@ def test_only_tables_too_small_for_the_cores_are_spread(spark, tmp_path):
 
 def test_csv_files_and_csv_lines_give_the_same_rows(spark, odd, tmp_path):
     # Spark's file reader takes a line of tabs for blank; in a table of lines it is an all-null row.
-    (tmp_path / "train.csv").write_text("\r\n".join(line.replace("\t", ",") for line in CSV_LINES))
-    from_file = read_csv(spark, str(tmp_path / "train.csv"), TRAIN_SCHEMA)
-    from_lines = scan_csv(spark, odd).where("dataset = 'train'").drop("dataset")
-    assert Counter(tuples(from_file)) == Counter(tuples(from_lines))
-    assert (1, 0, 3, 'Roe, Mr. Al "Red"', "male", 22.0, 1, 0, "A/5", 7.25, None, "S") in tuples(from_file)
+    (tmp_path / "passengers.csv").write_text("\r\n".join(line.replace("\t", ",") for line in CSV_LINES))
+    from_file = load_passenger_files(spark, str(tmp_path), str(tmp_path))
+    assert Counter(tuples(from_file)) == Counter(tuples(scan_csv(spark, odd)))
+    assert ("train", 1, 0, 3, 'Roe, Mr. Al "Red"', "male", 22.0, 1, 0, "A/5", 7.25, None, "S") in tuples(from_file)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
