@@ -1,179 +1,88 @@
-"""Euclidean k-means on a column ``vector``. A tie between centres goes to the smaller cluster id.
+"""Fitting Euclidean k-means to a column ``vector``.
 
-MLlib fits a model from scratch. It cannot start from given centres, so fitting many k together, continuing a
-stopped fit and following a stream are built on passes that sum the vectors of each cluster.
+MLlib fits a model from scratch. It cannot start from given centres, so fitting many k together and continuing a
+stopped fit are built on passes that sum the vectors of each cluster.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
+from tallyfit.models.centres import Clusters, KMeansModel, count_and_sum, measure_clusters, move_centres, nearest
 from tallyfit.models.training import size_for_training
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
-from tallyfit.runtime import DEFAULT_SEED, broadcast_limit, materialize, scratch_path
-from tallyfit.sources import files
+from tallyfit.runtime import DEFAULT_SEED, scratch_path
 from tallyfit.sources.state import StateLog
 
 MAX_ITERATIONS = 30
 _NOTICEABLE_SAVING = 1e-4
-_ROUNDING_SLACK = 1e-10
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cluster and squared distance.
-
-    A matrix product rules out the centres that are clearly farther away. The rest are measured by plain
-    differences, which keeps ties exact and equal points at equal distances.
-    """
-    sq_lengths = np.einsum("ij,ij->i", centres, centres)
-    rough = sq_lengths[:, None] - 2 * centres @ points.T
-    slack = _ROUNDING_SLACK * (sq_lengths.max() + np.einsum("ij,ij->i", points, points))
-    distances = np.full(rough.shape, np.inf)
-    for row, centre, in_question in zip(distances, centres, ~(rough > rough.min(axis=0) + slack)):
-        offsets = points[in_question] - centre
-        row[in_question] = np.einsum("ij,ij->i", offsets, offsets)
-    return distances.argmin(axis=0), distances.min(axis=0)
-
-
-def _count_and_sum(clusters: np.ndarray, k: int, *columns: np.ndarray) -> np.ndarray:
-    members = (clusters == np.arange(k)[:, None]).astype(float)
-    return np.column_stack([members.sum(axis=1), *(members @ column for column in columns)])
-
-
-@dataclass(frozen=True, eq=False)
-class KMeansModel:
-    """Cluster centres, one per row; the row number is the cluster id."""
-
-    centres: np.ndarray
-
-    def nearest(self) -> Column:
-        """A struct of the ``sq_distance`` to the nearest centre and its ``cluster_id``."""
-        centres = self.centres
-
-        @F.arrow_udf("sq_distance double, cluster_id int")
-        def nearest_centre(vectors: pa.Array) -> pa.Array:
-            clusters, distances = _nearest(as_matrix(vectors), centres)
-            return pa.StructArray.from_arrays([distances, clusters.astype("int32")], ["sq_distance", "cluster_id"])
-
-        return nearest_centre("vector")
-
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add ``cluster_id`` and ``sq_distance``."""
-        located = vectors.withColumn("nearest", self.nearest())
-        return located.select(*vectors.columns, "nearest.cluster_id", "nearest.sq_distance")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder."""
-        files.write_json(spark, f"{path}/centres.json", self.centres.tolist())
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read what :meth:`save` stored."""
-        return cls(np.array(files.read_json(spark, f"{path}/centres.json")))
-
-
-@dataclass(frozen=True, eq=False)
-class ClusterSums:
-    """Per cluster: how many vectors are nearest to it, their squared distances, and their sum."""
-
-    sizes: np.ndarray
-    costs: np.ndarray
-    totals: np.ndarray
-
-
-def move_centres(centres: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The mean of each cluster's vectors; a centre without any stays where it is."""
-    return np.divide(totals, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
-
-
-def summarize_clusters(vectors: DataFrame, model: KMeansModel) -> ClusterSums:
-    """The sums of a model's clusters, from one pass."""
-    return _summarize_models(vectors.select("vector"), [model])[0]
-
-
-def _summarize_models(vectors: DataFrame, models: Sequence[KMeansModel]) -> list[ClusterSums]:
-    """The sums of every cluster of every model, from one pass over plain or packed vectors."""
-    all_centres = [model.centres for model in models]
-
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points, blocks = as_matrix(batch["vector"]), []
-        for centres in all_centres:
-            clusters, distances = _nearest(points, centres)
-            blocks.append(_count_and_sum(clusters, len(centres), distances, points))
-        return np.vstack(blocks)
-
-    ends = np.cumsum([len(centres) for centres in all_centres])
-    sums = sum_over_batches(vectors, summarize, (ends[-1], 2 + all_centres[0].shape[1]))
-    return [ClusterSums(block[:, 0].astype(int), block[:, 1], block[:, 2:]) for block in np.split(sums, ends[:-1])]
 
 
 def fit_kmeans(
     vectors: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> KMeansModel:
-    """Fit ``k`` centres to materialized vectors; fewer if there are fewer distinct vectors."""
+    """Fit ``k`` centres to materialized vectors; fewer only if there are fewer distinct vectors."""
     n_vectors = vectors.count()
     vectors = size_for_training(vectors.select("vector"), n_vectors)
-    if 1 < k < n_vectors:
-        estimator = KMeans(k=k, maxIter=max_iterations, seed=seed)
-        try:
-            fitted = estimator.fit(vectors.select(array_to_vector("vector").alias("features")))
-            return KMeansModel(np.unique(fitted.clusterCenters(), axis=0))
-        except Py4JJavaError as error:
-            # This is how MLlib fails when its seeding finds fewer than k distinct vectors.
-            if "ArrayIndexOutOfBoundsException" not in str(error):
-                raise
+    if 1 < k < n_vectors and (model := _fit_with_mllib(vectors, k, max_iterations, seed)):
+        return model
     folder = scratch_path(vectors.sparkSession, "kmeans-iterations")
     return refine_centres(vectors, first_distinct_vectors(vectors, "vector", k), folder, max_iterations)
 
 
+def _fit_with_mllib(vectors: DataFrame, k: int, max_iterations: int, seed: int) -> KMeansModel | None:
+    """None if MLlib's seeding finds fewer than ``k`` distinct vectors, which its iterations do not survive."""
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    try:
+        fitted = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(features)
+    except Py4JJavaError as error:
+        if "ArrayIndexOutOfBoundsException" in str(error):
+            return None
+        raise
+    centres = np.unique(fitted.clusterCenters(), axis=0)
+    return KMeansModel(centres) if len(centres) == k else None
+
+
 def fit_each_k(
     vectors: DataFrame, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
-) -> dict[int, tuple[KMeansModel, ClusterSums]]:
-    """A model and its sums for each k, from as many passes over materialized vectors as one k would need.
+) -> dict[int, Clusters]:
+    """The clusters for each k, from as many passes over materialized vectors as one k would need.
 
     Only the largest k is seeded; the others start from its clusters, merged pair by pair. Every pass then moves
     the centres of all models whose cost can still fall by a noticeable share.
     """
-    seeded = fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed)
     packed = pack(vectors.select("vector"))
-    starts = _merge_pairwise(seeded, *_summarize_models(packed, [seeded]))
-    moving, fitted = {k: starts[min(k, len(seeded.centres))] for k in ks}, {}
+    [seeded] = measure_clusters(packed, [fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed).centres])
+    starts = _merge_pairwise(seeded)
+    moving = {k: starts[min(k, len(seeded.centres))] for k in ks}
+    fitted: dict[int, Clusters] = {}
     for _ in range(max_iterations + 1):
+        fitted.update(zip(moving, measure_clusters(packed, list(moving.values()))))
+        moving = {k: fitted[k].means for k in moving if fitted[k].saving > _NOTICEABLE_SAVING * fitted[k].costs.sum()}
         if not moving:
             break
-        fitted |= zip(moving, zip(moving.values(), _summarize_models(packed, list(moving.values()))))
-        moving = {k: moved for k in moving if (moved := _move_if_worthwhile(*fitted[k]))}
     return fitted
 
 
-def _merge_pairwise(model: KMeansModel, sums: ClusterSums) -> dict[int, KMeansModel]:
-    """Models of every size up to the given one, each merging the two clusters whose union adds the least cost."""
-    centres, sizes = move_centres(model.centres, sums.sizes, sums.totals), np.maximum(sums.sizes, 1.0)
-    models = {len(centres): KMeansModel(centres)}
+def _merge_pairwise(clusters: Clusters) -> dict[int, np.ndarray]:
+    """Centres for every k up to the given one, each step merging the two clusters that add the least cost."""
+    centres, sizes = clusters.means, np.maximum(clusters.sizes, 1.0)
+    by_count = {len(centres): centres}
     while len(centres) > 1:
         left, right = np.triu_indices(len(centres), 1)
         added_costs = ((centres[left] - centres[right]) ** 2).sum(axis=1) / (1 / sizes[left] + 1 / sizes[right])
         pair = [left[added_costs.argmin()], right[added_costs.argmin()]]
         centres = np.vstack([np.delete(centres, pair, axis=0), np.average(centres[pair], 0, sizes[pair])])
         sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
-        models[len(centres)] = KMeansModel(centres)
-    return models
-
-
-def _move_if_worthwhile(model: KMeansModel, sums: ClusterSums) -> KMeansModel | None:
-    moved = move_centres(model.centres, sums.sizes, sums.totals)
-    saving = sums.sizes @ ((moved - model.centres) ** 2).sum(axis=1)
-    return KMeansModel(moved) if saving > _NOTICEABLE_SAVING * sums.costs.sum() else None
+        by_count[len(centres)] = centres
+    return by_count
 
 
 def first_distinct_vectors(vectors: DataFrame, order: str, k: int) -> KMeansModel:
@@ -221,26 +130,9 @@ def _iterate(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> t
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         points = as_matrix(batch["vector"])
-        clusters = _nearest(points, centres)[0]
-        changed = clusters != (_nearest(points, previous)[0] if len(previous) else -1)
-        return _count_and_sum(clusters, len(centres), changed, points)
+        clusters = nearest(points, centres)[0]
+        changed = clusters != (nearest(points, previous)[0] if len(previous) else -1)
+        return count_and_sum(clusters, len(centres), changed, points)
 
     sums = sum_over_batches(vectors, summarize, (len(centres), 2 + centres.shape[1]))
     return move_centres(centres, sums[:, 0], sums[:, 2:]), int(sums[:, 1].sum())
-
-
-def assign_to_table(vectors: DataFrame, centres: DataFrame, id_column: str, width: int) -> DataFrame:
-    """For each vector, the integer id of the nearest row of a table of centres, and the ``sq_distance`` to it.
-
-    The centres are sent out in portions within the broadcast limit. Each further portion costs one more pass,
-    which keeps the nearest centre so far.
-    """
-    id_type = centres.schema[id_column].dataType.simpleString()
-    portion_size = max(1, broadcast_limit(vectors.sparkSession) // (np.dtype(float).itemsize * width))
-    best = vectors.select("vector", F.lit(None).cast(f"struct<sq_distance: double, id: {id_type}>").alias("best"))
-    for number, portion in enumerate(batched(centres.select(id_column, "vector").toLocalIterator(), portion_size)):
-        ids, coordinates = zip(*sorted(portion))
-        located = KMeansModel(np.array(coordinates)).assign(materialize(best) if number else best)
-        candidate = F.struct("sq_distance", array_literal(ids, id_type)[F.col("cluster_id")].alias("id"))
-        best = located.select("vector", F.least("best", candidate).alias("best"))
-    return best.select(F.col("best.id").alias(id_column), "best.sq_distance")

@@ -4,14 +4,16 @@ Sketches are merged in two levels, so no task receives one from every input part
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyfit.functions.columns import array_literal
+from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.operators.folds import Fold, fold_by_key
+from tallyfit.runtime import materialize
 
 # HyperLogLog with 2^15 registers has a standard error of 0.6%.
 _DISTINCT_PRECISION = 15
@@ -36,7 +38,7 @@ def _sketch(rows: DataFrame, by: Sequence[str], value: Column, fold: Fold) -> Da
 def estimate_distinct(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` and each column's estimated number of distinct values, per group and, under null, overall."""
 
-    def each_column(aggregate):
+    def each_column(aggregate: Callable[[Column], Column]) -> Callable[[Column], Column]:
         return lambda fields: F.struct(*(aggregate(fields[name]).alias(name) for name in columns))
 
     fold = Fold(
@@ -44,9 +46,12 @@ def estimate_distinct(rows: DataFrame, by: str, columns: Sequence[str]) -> DataF
         fold=each_column(lambda values: F.hll_sketch_agg(values, _DISTINCT_PRECISION)),
         merge=each_column(F.hll_union_agg),
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(F.col("sketch")[name])).alias(name) for name in columns]
-    per_group = _sketch(rows, [by], F.struct(*columns), fold)
-    return per_group.rollup(by).agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    results = [
+        sum_or_zero("n_rows").alias("n_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(F.col("sketch")[name])).alias(name) for name in columns),
+    ]
+    sketches = materialize(_sketch(rows, [by], F.struct(*columns), fold))
+    return sketches.groupBy(by).agg(*results).unionByName(sketches.agg(*results), allowMissingColumns=True)
 
 
 def estimate_quantiles(rows: DataFrame, by: Sequence[str], column: str, shares: Sequence[float]) -> DataFrame:

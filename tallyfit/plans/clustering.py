@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from tallyfit.catalog import command, query
 from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.functions.vectors import is_dense_vector
-from tallyfit.models.kmeans import (
-    KMeansModel,
-    assign_to_table,
-    first_distinct_vectors,
-    fit_each_k,
-    fit_kmeans,
-    refine_centres,
-    summarize_clusters,
-)
+from tallyfit.models.centres import KMeansModel, assign_to_table, measure_clusters
+from tallyfit.models.kmeans import first_distinct_vectors, fit_each_k, fit_kmeans, refine_centres
 from tallyfit.models.mixture import Mixture, fit_mixture
 from tallyfit.operators.cleaning import scale_to_unit
 from tallyfit.operators.moments import describe_vectors, moments_of_vectors
@@ -44,10 +37,10 @@ _MIXTURE_SCHEMA = "component int, dim_i int, dim_j int, weight double, mean_i do
 
 def describe_clusters(vectors: DataFrame, model: KMeansModel) -> DataFrame:
     """Per cluster and dimension: the centre, and the number and ``cost`` of the vectors nearest to it."""
-    sums = summarize_clusters(vectors, model)
+    [clusters] = measure_clusters(vectors.select("vector"), [model.centres])
     rows = [
-        (cluster, dim + 1, centre, sums.sizes[cluster], sums.costs[cluster])
-        for (cluster, dim), centre in np.ndenumerate(model.centres)
+        (cluster, dim + 1, centre, clusters.sizes[cluster], clusters.costs[cluster])
+        for (cluster, dim), centre in np.ndenumerate(clusters.centres)
     ]
     return from_rows(vectors.sparkSession, rows, _CLUSTER_SCHEMA)
 
@@ -55,9 +48,9 @@ def describe_clusters(vectors: DataFrame, model: KMeansModel) -> DataFrame:
 def sweep_cluster_counts(vectors: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Fit k-means for each k on materialized vectors, and list the centres, cluster sizes and model costs."""
     rows = [
-        (k, cluster, dim + 1, centre, sums.sizes[cluster], sums.costs.sum())
-        for k, (model, sums) in fit_each_k(vectors, ks).items()
-        for (cluster, dim), centre in np.ndenumerate(model.centres)
+        (k, cluster, dim + 1, centre, clusters.sizes[cluster], clusters.costs.sum())
+        for k, clusters in fit_each_k(vectors, ks).items()
+        for (cluster, dim), centre in np.ndenumerate(clusters.centres)
     ]
     return from_rows(vectors.sparkSession, rows, f"k int, {_CLUSTER_SCHEMA}")
 

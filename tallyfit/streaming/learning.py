@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfit.catalog import query
 from tallyfit.functions.sampling import cyclic_group
-from tallyfit.models.kmeans import KMeansModel, fit_kmeans, move_centres, summarize_clusters
+from tallyfit.models.centres import measure_clusters, move_centres
+from tallyfit.models.kmeans import fit_kmeans
 from tallyfit.models.least_squares import LinearModel, gradient_step
 from tallyfit.models.naive_bayes import NaiveBayes, count_features
 from tallyfit.models.text_classifier import TextClassifier
@@ -67,7 +68,7 @@ def keep_centres(lines: DataFrame, folder: str, width: int, k: int = N_CLUSTERS)
             centres, sizes = np.resize(found, (k, width)), np.zeros(k, dtype=int)
         else:
             vectors, centres, sizes = valid_lines(parsed), np.array(state["centres"]), np.array(state["sizes"])
-        joined = summarize_clusters(vectors, KMeansModel(centres))
+        [joined] = measure_clusters(vectors, [centres])
         centres = move_centres(centres, sizes + joined.sizes, centres * sizes[:, None] + joined.totals)
         return {"centres": centres.tolist(), "sizes": (sizes + joined.sizes).tolist()}
 

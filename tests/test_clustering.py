@@ -9,7 +9,8 @@ from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector
 
 from tallyfit.models import kmeans as kmeans_model
-from tallyfit.models.kmeans import KMeansModel, refine_centres
+from tallyfit.models.centres import KMeansModel, nearest
+from tallyfit.models.kmeans import fit_each_k, fit_kmeans, refine_centres
 from tallyfit.models.mixture import fit_mixture
 from tallyfit.operators.moments import moments_of_vectors
 from tallyfit.plans import clustering
@@ -105,6 +106,19 @@ def test_few_distinct_vectors_give_few_clusters(spark, odd):
     assert dict(result.groupby("k").cluster_id.nunique()) == {k: min(k, 3) for k in range(1, 16)}
 
 
+def test_nearest_of_many_centres_far_from_the_origin():
+    draw = np.random.default_rng(1)
+    points, centres = (1e9 + draw.integers(40, size=(n_rows, 2)) for n_rows in (5000, 1000))
+    clusters, distances = nearest(points, centres)
+    expected = sq_distances(points, centres)
+    assert list(clusters) == list(expected.argmin(axis=1)) and list(distances) == list(expected.min(axis=1))
+
+
+def test_outliers_that_starve_the_seeding_still_give_k_clusters(spark):
+    vectors = as_frame(spark, np.array([[1e3**power] for power in range(10)] * 2))
+    assert len(fit_kmeans(vectors, 8).centres) == len(fit_each_k(vectors, [8])[8].centres) == 8
+
+
 def test_saved_model_assigns_every_line(spark, sample):
     ids, points = dense_matrix(sample, "token_matrix", 16)
     assigned = clustering.kmeans_assign(spark, sample).toPandas().sort_values("line_id")

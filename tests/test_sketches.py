@@ -27,7 +27,7 @@ def assert_areas_close(estimates, exact):
 
 
 def test_distinct_clients(spark, data_dir):
-    by_site = defaultdict(list)
+    by_site = defaultdict(list, {None: []})
     for line in parsable_lines(data_dir):
         by_site[line["site"]].append(line)
         by_site[None].append(line)
