@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.catalog import Command, all_commands, all_queries
@@ -47,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(subparser, parameter)
         subparser.add_argument("--result", help="write the whole result to this new Parquet folder, not a preview")
         subparser.add_argument("--local-cores", type=int, help="run on this many local threads")
+        subparser.add_argument("--memory", help="the heap of a local run, such as 8g")
         subparser.set_defaults(job=job)
     return parser
 
@@ -65,11 +67,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(local_cores=arguments["local_cores"])
-    result_path = arguments["result"]
-    require_absent(spark, result_path)
-    result = job(spark, **{name: value for name, value in arguments.items() if name not in ("result", "local_cores")})
-    if result_path is None:
-        result.show(truncate=80)
+    try:
+        _run(job, **arguments)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"tallyfit: {error}") from error
+
+
+def _run(job: Command, result: str | None, local_cores: int | None, memory: str | None, **arguments) -> None:
+    spark = SparkSession.getActiveSession() or build_session(local_cores=local_cores, memory=memory)
+    require_absent(spark, result)
+    rows = job(spark, **arguments)
+    if result is None:
+        rows.show(truncate=80)
     else:
-        result.write.parquet(result_path)
+        rows.write.parquet(result)

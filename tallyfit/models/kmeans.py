@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.models.centres import Clusters, KMeansModel, count_and_sum, measure_clusters, move_centres, nearest
-from tallyfit.models.training import size_for_training
+from tallyfit.models.training import require_clusters, size_for_training
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
-from tallyfit.runtime import DEFAULT_SEED, scratch_path
+from tallyfit.runtime import DEFAULT_SEED, temporary_path
 from tallyfit.sources.state import StateLog
 
 MAX_ITERATIONS = 30
@@ -29,11 +29,12 @@ def fit_kmeans(
     vectors: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> KMeansModel:
     """Fit ``k`` centres to materialized vectors; fewer only if there are fewer distinct vectors."""
+    require_clusters(k)
     n_vectors = vectors.count()
     vectors = size_for_training(vectors.select("vector"), n_vectors)
     if 1 < k < n_vectors and (model := _fit_with_mllib(vectors, k, max_iterations, seed)):
         return model
-    folder = scratch_path(vectors.sparkSession, "kmeans-iterations")
+    folder = temporary_path(vectors.sparkSession, "kmeans-iterations")
     return refine_centres(vectors, first_distinct_vectors(vectors, "vector", k), folder, max_iterations)
 
 
@@ -58,6 +59,7 @@ def fit_each_k(
     Only the largest k is seeded; the others start from its clusters, merged pair by pair. Every pass then moves
     the centres of all models whose cost can still fall by a noticeable share.
     """
+    require_clusters(min(ks))
     packed = pack(vectors.select("vector"))
     [seeded] = measure_clusters(packed, [fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed).centres])
     starts = _merge_pairwise(seeded)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.training import size_for_training
+from tallyfit.models.training import require_clusters, size_for_training
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
 from tallyfit.operators.moments import Moments, moments_of_vectors
 from tallyfit.sources import files
@@ -71,6 +71,7 @@ def fit_mixture(vectors: DataFrame, k: int = 2, tolerance: float = 0.01, max_ite
     most ``tolerance``. The starts are computed from the data, so the fit needs no seed and does not depend on
     the partitioning. No vectors give no components.
     """
+    require_clusters(k)
     overall = moments_of_vectors(vectors)
     if overall is None:
         return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))

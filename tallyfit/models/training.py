@@ -38,3 +38,9 @@ def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:
         return rows
     copies = F.array_repeat(F.lit(0), math.ceil(n_wanted / n_found))
     return rows.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
+def require_clusters(k: int) -> None:
+    """Refuse a number of clusters that no model can have."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")

@@ -24,7 +24,7 @@ from tallyfit.sources.files import require_absent
 from tallyfit.sources.inline import from_rows
 from tallyfit.sources.tables import read_spread_table
 from tallyfit.sources.text import write_lines
-from tallyfit.sources.verdicts import keep_valid, valid_lines
+from tallyfit.sources.verdicts import keep_valid, rejects_folder, valid_lines
 
 N_CLUSTERS = 4
 SWEEP_KS = (3, 4)
@@ -106,6 +106,10 @@ def cost_of_label_means(vectors: DataFrame, width: int) -> DataFrame:
     return costs.withColumn("total_cost", costs.agg(F.sum("cost")).scalar())
 
 
+def _read_vectors(spark: SparkSession, path: str, width: int | None, rejects_path: str | None = None) -> DataFrame:
+    return keep_valid(read_dense(spark, path, width), rejects_folder(spark, rejects_path))
+
+
 @command
 def sweep_vector_files(
     spark: SparkSession,
@@ -115,7 +119,7 @@ def sweep_vector_files(
     rejects_path: str | None = None,
 ) -> DataFrame:
     """Cluster files of space-separated vectors with k-means for each k, and report centres and costs."""
-    return sweep_cluster_counts(keep_valid(read_dense(spark, input_path, width), rejects_path), ks)
+    return sweep_cluster_counts(_read_vectors(spark, input_path, width, rejects_path), ks)
 
 
 @command
@@ -123,7 +127,7 @@ def resume_vector_files(
     spark: SparkSession, input_path: str, folder: str, k: int = N_CLUSTERS, width: int | None = None
 ) -> DataFrame:
     """Run k-means from the first distinct vectors of files; run again with the same folder to continue."""
-    return cluster_resumably(keep_valid(read_dense(spark, input_path, width)), k, folder)
+    return cluster_resumably(_read_vectors(spark, input_path, width), k, folder)
 
 
 @command
@@ -137,7 +141,7 @@ def fit_mixture_files(
 ) -> DataFrame:
     """Fit Gaussians to files of space-separated vectors, and report their weights, means and covariances."""
     require_absent(spark, model_path, rejects_path)
-    mixture = fit_mixture(keep_valid(read_dense(spark, input_path, width), rejects_path), k)
+    mixture = fit_mixture(_read_vectors(spark, input_path, width, rejects_path), k)
     if model_path is not None:
         mixture.save(spark, model_path)
     return describe_mixture(spark, mixture)
@@ -170,7 +174,7 @@ def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster ``token_matrix`` for k = 3 and 4, and list each model's centres, cluster sizes and cost."""
-    vectors = _vectors(spark, data_dir, "token_matrix", scratch_path(spark, "rejected-lines"))
+    vectors = _vectors(spark, data_dir, "token_matrix", rejects_folder(spark))
     return sweep_cluster_counts(vectors, SWEEP_KS)
 
 
@@ -205,7 +209,7 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two full-covariance Gaussians to ``mixture_points``, and list weights, means and covariances."""
-    vectors = _vectors(spark, data_dir, "mixture_points", scratch_path(spark, "rejected-lines"))
+    vectors = _vectors(spark, data_dir, "mixture_points", rejects_folder(spark))
     return describe_mixture(spark, fit_mixture(vectors))
 
 

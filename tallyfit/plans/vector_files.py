@@ -12,7 +12,7 @@ from tallyfit.runtime import materialize, scratch_path
 from tallyfit.sources.dense import parse_dense, read_dense
 from tallyfit.sources.libsvm import largest_index, parse_libsvm, read_libsvm
 from tallyfit.sources.tables import read_spread_table
-from tallyfit.sources.verdicts import is_rejected, keep_valid
+from tallyfit.sources.verdicts import is_rejected, keep_valid, rejects_folder
 
 SPARSE_TABLES = ("svm_counts", "svm_forest")
 DENSE_WIDTHS = {"token_matrix": 16, "mixture_points": 3}
@@ -55,7 +55,7 @@ def parse_vector_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 @query
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero entries of the valid lines of ``svm_forest``, all read at the training width."""
-    points = keep_valid(parse_vector_table(spark, data_dir, "svm_forest"), scratch_path(spark, "rejected-lines"))
+    points = keep_valid(parse_vector_table(spark, data_dir, "svm_forest"), rejects_folder(spark))
     width = largest_index(points.where(F.col("dataset") == "train"))
     entries = F.filter(
         F.arrays_zip("indices", "values"), lambda entry: (entry["indices"] <= width) & (entry["values"] != 0)
@@ -67,7 +67,7 @@ def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def scan_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sixteen numbers of every valid line of ``token_matrix``."""
-    vectors = keep_valid(parse_vector_table(spark, data_dir, "token_matrix"), scratch_path(spark, "rejected-lines"))
+    vectors = keep_valid(parse_vector_table(spark, data_dir, "token_matrix"), rejects_folder(spark))
     return explode_vector(vectors, ["line_id"])
 
 

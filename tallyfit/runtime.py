@@ -30,10 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def temporary_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _log.info("%s goes to %s", purpose, path)
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A :func:`temporary_path` for output that someone may want to look at, so its place is logged."""
+    path = temporary_path(spark, purpose)
+    _log.info("%s: %s", purpose, path)
     return path
 
 

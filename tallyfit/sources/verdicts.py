@@ -1,9 +1,9 @@
 """Verdicts that the vector parsers give each line, and setting aside the lines that a job cannot use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import materialize
+from tallyfit.runtime import materialize, scratch_path
 
 VALID = "valid"
 SKIPPED = "skipped"
@@ -30,6 +30,11 @@ def write_rejects(parsed: DataFrame, path: str) -> None:
     parsed.where(is_rejected()).select("line_id", "verdict", "line").write.parquet(path)
 
 
+def rejects_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Where a job sets its rejected lines aside: the chosen path, or else a new one in the shared folder."""
+    return chosen or scratch_path(spark, "rejected-lines")
+
+
 def keep_valid(parsed: DataFrame, rejects_path: str | None = None) -> DataFrame:
     """Parse once for a job of several passes: the valid lines are materialized, the rejected ones set aside."""
     if rejects_path is None:
