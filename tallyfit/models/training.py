@@ -30,7 +30,10 @@ def concurrent_fits(rows: DataFrame) -> int:
 
 
 def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:
-    """Repeat all rows of a tiny training set equally often: MLlib's trees refuse fewer rows than categories."""
+    """Refuse an empty training set, and repeat all rows of a tiny one equally often.
+
+    MLlib's trees do not accept fewer rows than a feature has categories.
+    """
     n_found = len(rows.select(F.lit(1)).take(n_wanted))
     if n_found == 0:
         raise ValueError("there are no rows to train on")

@@ -155,3 +155,14 @@ def test_comparison_names_the_best_model_and_reports_all(spark, sample, tmp_path
 
 def test_comparison_copes_with_awkward_texts(spark, odd):
     assert classifier_comparison(spark, odd).count() == labelled(read_table(spark, odd, "short_texts")).count()
+
+
+def test_comparison_refuses_a_single_class(spark, tmp_path):
+    with pytest.raises(ValueError, match="both classes"):
+        classifier_comparison(spark, write_tables(tmp_path, short_texts=numbered(["a"] * 10, 1.0)))
+
+
+@pytest.mark.parametrize("query", [logistic_regression, random_forest_vote, text_classification])
+def test_no_model_is_made_from_no_rows(spark, empty, query):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        query(spark, empty)
