@@ -44,6 +44,8 @@ _SURROUNDING_WORDS = _ADVERT_WORDS | frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S+")
+# The parser fails on decimal references of thousands of digits, which name no character anyway.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,7 +79,7 @@ class Line:
 def read_page(html: str) -> tuple[list[Line], list[Block]]:
     """The lines of a page, and its blocks in the order in which they open. Unclosed and stray tags are tolerated."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("&#xfffd", html))
     reader.close()
     return reader.lines, reader.blocks
 
@@ -126,6 +128,10 @@ class _Reader(HTMLParser):
             if element.is_link:
                 self._n_linked += len(" ".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        # Browsers read "<![" as the start of a comment; the base class fails on most of them.
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
         super().close()
         while self._open:
