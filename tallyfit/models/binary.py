@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from tallyfit.functions.columns import ColumnOrName, as_column, evaluate_once
 from tallyfit.functions.vectors import categorical
-from tallyfit.models.training import at_least
+from tallyfit.models.training import require_rows
 
 
 def is_binary(label: ColumnOrName = "label") -> Column:
@@ -25,7 +25,8 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Logistic regression whose L2 penalty applies to the coefficients of the standardized features."""
     estimator = LogisticRegression(featuresCol=features, regParam=penalty, maxIter=max_iterations)
-    return estimator.fit(with_two_classes(at_least(rows, 1)))
+    require_rows(rows)
+    return estimator.fit(with_two_classes(rows))
 
 
 def with_probability(model: Model, rows: DataFrame, output: str = "probability") -> DataFrame:

@@ -19,8 +19,7 @@ CATEGORICAL = ("pclass", "sex", "embarked", "title")
 FEATURES = (*NUMERIC, *(f"{name}_idx" for name in CATEGORICAL))
 MEAN_FILLED = ("age", "fare")
 CONSTANT_FILLS = {"embarked": "S"}
-# A tree needs one bin per category, and no forest here has fewer bins than this.
-MAX_CATEGORIES = 25
+INPUTS = ("pclass", "full_name", "sex", "age", "sibsp", "parch", "fare", "embarked")
 
 
 def with_derived(passengers: DataFrame) -> DataFrame:
@@ -53,8 +52,8 @@ class PassengerEncoder:
     def encode(self, passengers: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
         """Add or fill the columns of :data:`FEATURES`, and pack the chosen ones into the vector ``features``.
 
-        The vector marks the indexes as unordered categories. There, unseen categories and those beyond
-        :data:`MAX_CATEGORIES` share the last one, and an unknown number of relatives is 0.
+        The vector marks the indexes as unordered categories. Unseen categories share the one after the last, and
+        an unknown number of relatives is 0 there.
         """
         filled = fill_gaps(with_categories(passengers), self.means)
         indexed = self.categories.encode(filled, CATEGORICAL)
@@ -75,5 +74,4 @@ class PassengerEncoder:
     def _vector_entry(self, feature: str, output: str) -> Column:
         if feature in NUMERIC:
             return F.coalesce(feature, F.lit(0.0)).alias(output)
-        n_categories = min(self.categories.sizes[feature.removesuffix("_idx")] + 1, MAX_CATEGORIES)
-        return categorical(F.least(feature, F.lit(n_categories - 1)), output, n_categories)
+        return categorical(feature, output, self.categories.sizes[feature.removesuffix("_idx")] + 1)

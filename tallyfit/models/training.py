@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,30 @@ def concurrent_fits(rows: DataFrame) -> int:
     return min(math.ceil(n_tasks_wanted / max(count_partitions(rows), 1)), _MAX_CONCURRENT_FITS)
 
 
-def at_least(rows: DataFrame, n_wanted: int) -> DataFrame:
-    """Refuse an empty training set, and repeat all rows of a tiny one equally often.
-
-    MLlib's trees do not accept fewer rows than a feature has categories.
-    """
-    n_found = len(rows.select(F.lit(1)).take(n_wanted))
+def require_rows(rows: DataFrame, n_counted: int = 1) -> int:
+    """Refuse an empty training set, and count its rows up to ``n_counted``."""
+    n_found = len(rows.select(F.lit(1)).take(n_counted))
     if n_found == 0:
         raise ValueError("there are no rows to train on")
-    if n_found == n_wanted:
-        return rows
-    copies = F.array_repeat(F.lit(0), math.ceil(n_wanted / n_found))
-    return rows.withColumn("_copy", F.explode(copies)).drop("_copy")
+    return n_found
+
+
+def fit_trees(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit one of MLlib's tree estimators so that it can tell all categories of ``features`` apart.
+
+    MLlib wants a bin and a row for each category of a feature. So the bins are raised where they are too few, and
+    too few rows are filled up with blank ones of weight 0, which have no say in any split or leaf.
+    """
+    nominal = rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    n_categories = max([2, *(attribute["num_vals"] for attribute in nominal)])
+    settings = {estimator.maxBins: max(estimator.getMaxBins(), n_categories)}
+    rows = rows.select("features", "label")
+    if n_missing := n_categories - require_rows(rows, n_categories):
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(rows.first()["features"])))
+        blanks = rows.sparkSession.range(n_missing, numPartitions=1).select(zeros, F.lit(0.0), F.lit(0.0))
+        rows = rows.withColumn("weight", F.lit(1.0)).union(blanks)
+        settings[estimator.weightCol] = "weight"
+    return estimator.fit(rows, settings)
 
 
 def require_clusters(k: int) -> None:

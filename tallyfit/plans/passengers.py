@@ -1,31 +1,29 @@
 """Preparing passenger records: stacking, filling gaps, deriving features and indexing categories."""
 
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.catalog import query
-from tallyfit.functions.numbers import finite
+from tallyfit.models.ages import AgeModel
 from tallyfit.models.binary import is_binary
 from tallyfit.models.passenger_encoder import (
     CATEGORICAL,
     CONSTANT_FILLS,
     FEATURES,
-    MAX_CATEGORIES,
     MEAN_FILLED,
     PassengerEncoder,
     is_complete,
     with_categories,
     with_derived,
 )
-from tallyfit.models.training import at_least, size_for_training
 from tallyfit.operators.cleaning import fill_gaps, finite_means, finite_stats
 from tallyfit.operators.indexing import CategoryIndex
 from tallyfit.operators.relational import stack_tables
-from tallyfit.runtime import DEFAULT_SEED, materialize, scratch_path
+from tallyfit.runtime import scratch_path
 from tallyfit.sources.tables import read_spread_table, read_table
 
-AGE_PREDICTORS = ("sibsp", "parch", "fare", "pclass_idx", "sex_idx", "embarked_idx", "title_idx")
+AGES = ("known_age", "predicted_age", "filled_age")
 # The label that test passengers carry in the stacked table, so that both tables have the same columns.
 PLACEHOLDER_LABEL = "0"
 
@@ -36,25 +34,6 @@ def prepare_model_input(passengers: DataFrame, incomplete_path: str) -> DataFram
     return PassengerEncoder.fit(passengers).encode(passengers.where(is_complete()))
 
 
-def predict_ages(passengers: DataFrame, keep: tuple[str, ...] = ("passenger_id",)) -> DataFrame:
-    """The ``keep`` columns with ``known_age``, a regression tree's ``predicted_age``, and ``filled_age``.
-
-    Every row gets a finite prediction, whatever inputs it lacks; it is 0 if no age is known at all.
-    """
-    encoded = PassengerEncoder.fit(passengers).encode(passengers.withColumn("known_age", finite("age")), AGE_PREDICTORS)
-    rows = materialize(encoded.select(*keep, F.col("known_age").cast("double"), "features"))
-    known = rows.dropna(subset=["known_age"])
-    n_known = known.count()
-    if n_known:
-        tree = DecisionTreeRegressor(
-            labelCol="known_age", predictionCol="predicted_age", maxDepth=6, minInstancesPerNode=5, seed=DEFAULT_SEED
-        )
-        predicted = tree.fit(at_least(size_for_training(known, n_known), MAX_CATEGORIES)).transform(rows)
-    else:
-        predicted = rows.withColumn("predicted_age", F.lit(0.0))
-    return predicted.drop("features").withColumn("filled_age", F.coalesce("known_age", "predicted_age"))
-
-
 def all_passengers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The tables ``passengers_train`` and ``passengers_test`` as one, told apart by ``dataset``."""
     read = read_spread_table if spread else read_table
@@ -150,10 +129,12 @@ def index_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nine model features of every complete passenger, with means and indexes from all passengers."""
     encoded = prepare_model_input(all_passengers(spark, data_dir), scratch_path(spark, "incomplete-passengers"))
-    return encoded.select("dataset", "passenger_id", *(F.col(name).cast("double") for name in FEATURES))
+    entries = [F.col("entries")[place].alias(name) for place, name in enumerate(FEATURES)]
+    return encoded.withColumn("entries", vector_to_array("features")).select("dataset", "passenger_id", *entries)
 
 
 @query
 def age_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages from a regression tree on class, sex, relatives, fare, port and title."""
-    return predict_ages(all_passengers(spark, data_dir, spread=True), keep=("dataset", "passenger_id"))
+    passengers = all_passengers(spark, data_dir, spread=True)
+    return AgeModel.fit(passengers).predict(passengers).select("dataset", "passenger_id", *AGES)
