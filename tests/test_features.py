@@ -6,7 +6,7 @@ from math import nan, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.models.passenger_encoder import FEATURES, MAX_CATEGORIES, PassengerEncoder, is_complete
+from tallyfit.models.passenger_encoder import FEATURES, PassengerEncoder, is_complete
 from tallyfit.operators.cleaning import fill_gaps, finite_means, scale_to_unit
 from tallyfit.operators.indexing import CategoryIndex
 from tallyfit.operators.lookup import lookup_join
@@ -60,11 +60,11 @@ def test_passenger_vectors_hold_the_features_and_mark_the_categories(spark, samp
     assert [attribute["idx"] for attribute in attributes["nominal"]] == [5, 6, 7, 8]
 
 
-def test_rare_categories_share_a_slot_only_in_the_vector(spark, sample):
+def test_every_category_has_its_own_value_in_the_vector(spark, sample):
     passengers = read_table(spark, sample, "passengers_train").withColumn("embarked", F.col("ticket"))
     rows = PassengerEncoder.fit(passengers).encode(passengers).collect()
     assert len({row["embarked_idx"] for row in rows}) == len({row["embarked"] for row in rows}) > 100
-    assert all(row["features"][7] == min(row["embarked_idx"], MAX_CATEGORIES - 1) for row in rows)
+    assert all(row["features"][7] == row["embarked_idx"] for row in rows)
 
 
 def test_hashed_counts(spark, data_dir):
@@ -117,5 +117,7 @@ def test_stored_folds_outlive_the_order_of_their_input(spark, tmp_path):
     folder = str(tmp_path / "folds")
     first = dict(stored_folds(spark.range(100), 4, folder).collect())
     assert dict(stored_folds(spark.range(100).repartition(3), 4, folder).collect()) == first
-    with pytest.raises(ValueError, match="holds 4 folds"):
+    with pytest.raises(ValueError, match="other folds"):
         stored_folds(spark.range(100), 5, folder)
+    with pytest.raises(ValueError, match="other rows"):
+        stored_folds(spark.range(1, 101), 4, folder)
