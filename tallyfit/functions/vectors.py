@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyfit.functions.columns import ColumnOrName, as_column
 
@@ -24,20 +26,25 @@ def is_dense_vector(values: ColumnOrName, width: int) -> Column:
     return (F.size(values) == width) & all_finite(values)
 
 
-def sparse_vector(indices: ColumnOrName, values: ColumnOrName, width: int) -> Column:
-    """An MLlib sparse vector from rising 1-based ``indices``; entries beyond ``width`` are left out.
-
-    Spark has no cast from a struct to a vector, but its JSON reader builds one without leaving the JVM.
-    """
-    positions = F.transform(F.filter(indices, lambda index: index <= width), lambda index: index - 1)
-    fields = F.struct(
-        F.lit(_SPARSE_VECTOR_TAG).alias("type"),
-        F.lit(width).alias("size"),
-        positions.alias("indices"),
-        F.slice(as_column(values), 1, F.size(positions)).alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+def sparse_vector(indices: ColumnOrName, values: ColumnOrName, known: ArrayLike) -> Column:
+    """An MLlib sparse vector with one place for each of the rising ``known`` indexes; other entries are left out."""
+    known = np.asarray(known, np.int32)
+
+    def build(index_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
+        given = index_lists.flatten().to_numpy()
+        places = np.searchsorted(known, given).astype(np.int32)
+        is_known = known.take(places, mode="clip") == given
+        ends = np.cumsum(index_lists.value_lengths().fill_null(0).to_numpy())
+        offsets = pa.array(np.append(0, np.cumsum(is_known))[np.append(0, ends)], pa.int32())
+        fields = {
+            "type": np.full(len(ends), _SPARSE_VECTOR_TAG, np.int8),
+            "size": np.full(len(ends), len(known), np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, places[is_known]),
+            "values": pa.ListArray.from_arrays(offsets, value_lists.flatten().filter(is_known)),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return F.arrow_udf(build, VectorUDT())(indices, values)
 
 
 def categorical(column: ColumnOrName, name: str, n_categories: int) -> Column:

@@ -3,6 +3,8 @@
 A parsed vector, or point, is three columns: ``label``, ``indices`` (rising, from 1) and ``values``.
 """
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from tallyfit.functions.vectors import all_finite, sparse_vector
 from tallyfit.sources.text import read_lines
 from tallyfit.sources.verdicts import SKIPPED, VALID
 
-# MLlib's estimators send every task several dense arrays of the full width.
-MAX_MLLIB_WIDTH = 2**23
-
 _BLANK_OR_COMMENT = r"\A *+(?:#|\z)"
 _ONLY_ENTRIES_AFTER_LABEL = rf"\A *+[^ ]++(?: ++[0-9]++:{NUMBER_PATTERN})*+ *+\z"
 
@@ -57,11 +56,18 @@ def largest_index(points: DataFrame) -> int:
     return points.agg(F.max(F.try_element_at("indices", F.lit(-1)))).first()[0] or 0
 
 
-def with_features(points: DataFrame, width: int) -> DataFrame:
-    """Replace ``indices`` and ``values`` by an MLlib vector ``features`` of the training ``width``."""
-    if width > MAX_MLLIB_WIDTH:
-        raise ValueError(f"index {width} is too large to train on; renumber or hash the features")
-    features = sparse_vector("indices", "values", max(width, 1))
+def used_indexes(points: DataFrame) -> np.ndarray:
+    """The rising indexes that occur. They are fewer numbers than any MLlib model of the points has to hold."""
+    return np.sort(points.select(F.explode("indices")).distinct().toArrow()[0].to_numpy())
+
+
+def with_features(points: DataFrame, indexes: ArrayLike) -> DataFrame:
+    """Replace ``indices`` and ``values`` by an MLlib vector ``features`` with a place for each training index.
+
+    So the cost of a fit follows the number of indexes in use, however large the largest is.
+    """
+    # MLlib needs at least one place, and no entry has index 0.
+    features = sparse_vector("indices", "values", indexes if len(indexes) else [0])
     return points.withColumn("features", features).drop("indices", "values")
 
 

@@ -92,6 +92,13 @@ def test_voting_forest_learns_from_a_single_class(spark, tmp_path, training, vot
     assert tuples(random_forest_vote(spark, write_tables(tmp_path, svm_forest=lines))) == [(99, 5.0, votes, votes / 3)]
 
 
+def test_a_far_index_gets_its_coefficient_and_all_between_get_zero(spark, tmp_path):
+    lines = numbered(["1 9000000:1", "0 2:1"] * 10, "train")
+    result = logistic_regression(spark, write_tables(tmp_path, svm_forest=lines))
+    signs = result.where("feature > 0 AND coefficient != 0").select("feature", F.signum("coefficient"))
+    assert result.count() == 2 * 9_000_001 and set(tuples(signs)) == {(2, -1), (9_000_000, 1)}
+
+
 def test_classifiers_cope_with_awkward_lines(spark, odd):
     assert sorted(row["line_id"] for row in random_forest_vote(spark, odd).collect()) == measurements(
         odd, "dataset = 'test'"

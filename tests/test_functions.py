@@ -79,12 +79,12 @@ def test_count_items(spark):
     assert_gives(spark, count_items("items"), "items array<string>", cases)
 
 
-def test_sparse_vector_is_exact_and_cut_at_the_width(spark):
+def test_sparse_vector_is_exact_and_holds_only_the_known_indexes(spark):
     cases = [
-        ([1, 3, 4], [0.1, -1e-300, 9.0], Vectors.sparse(3, [0, 2], [0.1, -1e-300])),
+        ([1, 3, 7, 8], [0.1, 5.0, -1e-300, 9.0], Vectors.sparse(3, [0, 2], [0.1, -1e-300])),
         ([], [], Vectors.sparse(3, [], [])),
     ]
-    assert_gives(spark, sparse_vector("i", "v", 3), "i array<int>, v array<double>", cases)
+    assert_gives(spark, sparse_vector("i", "v", [1, 2, 7]), "i array<int>, v array<double>", cases)
 
 
 def test_array_literal_is_exact(spark):

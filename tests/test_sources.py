@@ -88,7 +88,7 @@ def test_csv_export_leaves_an_existing_folder_alone(spark, tmp_path):
 def test_libsvm_vectors_equal_those_of_the_built_in_reader(spark, tmp_path):
     (tmp_path / "points").write_text("1 2:3.0 5:1e-3\n# note\n\n0\n-1.5 1:-4\n")
     points = valid_lines(read_libsvm(spark, str(tmp_path)))
-    ours = with_features(points, largest_index(points)).select("label", "features")
+    ours = with_features(points, range(1, largest_index(points) + 1)).select("label", "features")
     assert ours.collect() == spark.read.format("libsvm").load(str(tmp_path)).collect()
 
 
