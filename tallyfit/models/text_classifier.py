@@ -32,10 +32,10 @@ class TextClassifier:
     @classmethod
     def fit_best(
         cls, labelled: DataFrame, settings: Sequence[Setting] = SEARCH_GRID, n_folds: int = SEARCH_FOLDS
-    ) -> Self:
+    ) -> tuple[Self, SearchResult]:
         """Run :func:`search_settings`, then fit the best setting on all texts."""
-        regression, _ = tune(_hashed_folds(labelled, settings, n_folds), Learner(_fit_setting), settings, n_folds)
-        return cls(regression.setFeaturesCol("features"))
+        regression, search = tune(_hashed_folds(labelled, settings, n_folds), Learner(_fit_setting), settings, n_folds)
+        return cls(regression.setFeaturesCol("features")), search
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Add ``probability_1`` and ``prediction`` to a table or stream; both are null where ``body`` is."""

@@ -11,7 +11,7 @@ from tallyfit.models.forest import fit_forest
 from tallyfit.models.naive_bayes import NaiveBayes
 from tallyfit.models.text_classifier import N_BUCKETS, TextClassifier, search_settings
 from tallyfit.models.training import size_for_training
-from tallyfit.operators.entries import term_entries
+from tallyfit.operators.entries import term_entries, term_vectors
 from tallyfit.operators.metrics import share_right
 from tallyfit.operators.roc import exact_area
 from tallyfit.operators.splitting import assign_splits, in_split
@@ -19,7 +19,7 @@ from tallyfit.operators.words import build_vocabulary, count_indexed_terms, expl
 from tallyfit.runtime import materialize, run_concurrently, scratch_path
 from tallyfit.sources import files
 from tallyfit.sources.libsvm import format_libsvm
-from tallyfit.sources.tables import read_spread_table, read_table
+from tallyfit.sources.tables import read_spread_table, read_table, write_table
 from tallyfit.sources.text import write_lines
 
 CONTENDERS = {
@@ -40,9 +40,13 @@ def unlabelled(texts: DataFrame) -> DataFrame:
     return texts.where(F.col("class_label").isNull()).select("text_id", "body")
 
 
-def classify_texts(labelled_texts: DataFrame, unlabelled_texts: DataFrame) -> DataFrame:
-    """Tune and fit a classifier on ``body`` and ``label``, and add its results to the unlabelled texts."""
-    scored = TextClassifier.fit_best(labelled_texts).score(unlabelled_texts)
+def classify_texts(labelled_texts: DataFrame, unlabelled_texts: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Tune and fit a classifier on ``body`` and ``label``, save it if asked, and score the unlabelled texts."""
+    files.require_absent(labelled_texts.sparkSession, model_path)
+    classifier, _ = TextClassifier.fit_best(labelled_texts)
+    if model_path is not None:
+        classifier.save(model_path)
+    scored = classifier.score(unlabelled_texts)
     probability_0 = (1 - F.col("probability_1")).alias("probability_0")
     return scored.select(*unlabelled_texts.columns, probability_0, "probability_1", "prediction")
 
@@ -50,7 +54,7 @@ def classify_texts(labelled_texts: DataFrame, unlabelled_texts: DataFrame) -> Da
 def classify_by_vocabulary(labelled_texts: DataFrame, unlabelled_texts: DataFrame) -> DataFrame:
     """Each unlabelled text's likelier class and its probability, by naive Bayes over all training terms."""
     model = NaiveBayes.fit(term_entries(labelled_texts, ["label"], terms("body")), labels=(0.0, 1.0))
-    scored = model.predict(term_entries(unlabelled_texts, ["text_id"], terms("body")), ["text_id"])
+    scored = model.predict(term_vectors(unlabelled_texts, ["text_id"], terms("body")), ["text_id"])
     without_body = unlabelled_texts.where(F.col("body").isNull()).select("text_id")
     return scored.unionByName(without_body, allowMissingColumns=True)
 
@@ -97,10 +101,28 @@ def compare_classifiers(labelled_texts: DataFrame, report_path: str) -> DataFram
 
 
 @command
-def classify_text_files(spark: SparkSession, labelled_path: str, unlabelled_path: str) -> DataFrame:
+def classify_text_files(
+    spark: SparkSession, labelled_path: str, unlabelled_path: str, model_path: str | None = None
+) -> DataFrame:
     """Tune a classifier on Parquet texts with a ``class_label``, and score other Parquet texts."""
     to_score = spark.read.parquet(unlabelled_path).select("text_id", "body")
-    return classify_texts(labelled(spark.read.parquet(labelled_path)), to_score)
+    return classify_texts(labelled(spark.read.parquet(labelled_path)), to_score, model_path)
+
+
+@command
+def train_text_files(spark: SparkSession, labelled_path: str, model_path: str) -> DataFrame:
+    """Tune a classifier on Parquet texts with a ``class_label``, save the best, and report the search."""
+    files.require_absent(spark, model_path)
+    classifier, search = TextClassifier.fit_best(labelled(spark.read.parquet(labelled_path)))
+    classifier.save(model_path)
+    return search.report(spark)
+
+
+@command
+def score_text_files(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Score the ``body`` of Parquet texts with a saved classifier, and write them with their scores as Parquet."""
+    files.require_absent(spark, output_path)
+    return write_table(TextClassifier.load(model_path).score(spark.read.parquet(input_path)), output_path)
 
 
 def short_texts(spark: SparkSession, data_dir: str) -> DataFrame:

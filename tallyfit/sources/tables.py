@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder, and return what it holds."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for work that is costly per row, spread by its first column if it is too small for the cores.
 

@@ -35,10 +35,14 @@ def rejects_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or scratch_path(spark, "rejected-lines")
 
 
-def keep_valid(parsed: DataFrame, rejects_path: str | None = None) -> DataFrame:
-    """Parse once for a job of several passes: the valid lines are materialized, the rejected ones set aside."""
-    if rejects_path is None:
-        return materialize(valid_lines(parsed))
-    stored = materialize(parsed.withColumn("line", F.when(is_rejected(), F.col("line"))))
-    write_rejects(stored, rejects_path)
-    return valid_lines(stored)
+def keep_valid(parsed: DataFrame, rejects_path: str | None = None, with_text: bool = False) -> DataFrame:
+    """Parse once for a job of several passes: the valid lines are materialized, the rejected ones set aside.
+
+    The valid ones keep their ``line`` only ``with_text``.
+    """
+    is_valid = F.col("verdict") == VALID
+    wanted = parsed.where(is_valid) if rejects_path is None else parsed
+    stored = materialize(wanted if with_text else wanted.withColumn("line", F.when(is_rejected(), F.col("line"))))
+    if rejects_path is not None:
+        write_rejects(stored, rejects_path)
+    return stored.where(is_valid).drop("verdict") if with_text else valid_lines(stored)

@@ -7,14 +7,16 @@ import pytest
 from pyspark.ml.classification import NaiveBayes as VectorNaiveBayes
 from pyspark.sql import functions as F
 
-from tallyfit.models.naive_bayes import MAX_CLASSES, NaiveBayes
+from tallyfit.models.naive_bayes import NaiveBayes
+from tallyfit.operators.entries import point_entries
 from tallyfit.plans.count_vectors import naive_bayes_grid_search, naive_bayes_holdout, naive_bayes_score
 from tallyfit.plans.texts import text_naive_bayes
 from tallyfit.plans.vector_files import parse_vector_table
+from tallyfit.runtime import BROADCAST_SETTING
 from tallyfit.sources.inline import from_rows
 from tallyfit.sources.libsvm import largest_index, with_features
 from tallyfit.sources.verdicts import valid_lines
-from tests.support import numbered, tuples, write_tables
+from tests.support import numbered, settings, tuples, write_tables
 
 ENTRIES = "label double, feature int, value double"
 
@@ -22,7 +24,7 @@ ENTRIES = "label double, feature int, value double"
 def test_held_out_predictions_equal_those_of_mllib(spark, sample):
     result = naive_bayes_holdout(spark, sample)
     points = valid_lines(parse_vector_table(spark, sample, "svm_counts")).join(result, ["line_id", "label"])
-    rows = with_features(points, largest_index(points)).withColumnRenamed("prediction", "ours")
+    rows = with_features(points, range(1, largest_index(points) + 1)).withColumnRenamed("prediction", "ours")
     train = rows.where("split_name = 'train'")
     labels = sorted({row["label"] for row in train.collect()})
     scored = VectorNaiveBayes().fit(train).transform(rows).collect()
@@ -55,7 +57,7 @@ def test_ties_go_to_the_smaller_label_at_any_width(spark, tmp_path):
 def test_indexes_beyond_the_width_are_ignored(spark):
     training = [(0.0, None, 1.0), (0.0, 1, 50.0), (1.0, None, 1.0), (1.0, 2, 1.0)]
     model = NaiveBayes.fit(from_rows(spark, training, ENTRIES))
-    new = from_rows(spark, [(9.0, None, 1.0), (9.0, 3, 100.0)], ENTRIES)
+    new = from_rows(spark, [(9.0, [3], [100.0])], "label double, indices array<int>, values array<double>")
     assert tuples(model.predict(new, ["label"])) == [(9.0, 0.0, 0.5)]
 
 
@@ -64,9 +66,16 @@ def test_a_class_without_texts_keeps_its_prior(spark, tmp_path):
     assert tuples(text_naive_bayes(spark, data_dir)) == [(2, 1.0, pytest.approx(2 / 3))]
 
 
-def test_measurements_are_refused_as_labels(spark):
-    entries = spark.range(MAX_CLASSES + 1).select(
-        F.col("id").cast("double").alias("label"), F.lit(None).cast("int").alias("feature"), F.lit(1.0).alias("value")
-    )
-    with pytest.raises(ValueError, match="distinct labels"):
-        NaiveBayes.fit(entries)
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_thousands_of_labels_are_scored_by_the_plan_of_a_few(spark, broadcast_bytes):
+    plan_sizes = []
+    for n_labels in (3, 2500):
+        own_index = F.array((F.col("id") + 1).cast("int")).alias("indices")
+        points = spark.range(n_labels).select(F.col("id").cast("double").alias("label"), own_index)
+        points = points.withColumn("values", F.lit([9.0]))
+        with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+            scored = NaiveBayes.fit(point_entries(points, ["label"])).predict(points, ["label"])
+        plan_sizes.append(scored._jdf.queryExecution().optimizedPlan().toString().count("#"))
+        chance = pytest.approx(1 / (1 + (n_labels - 1) / 10**9), abs=1e-12)
+        assert sorted(tuples(scored)) == [(label, label, chance) for label in range(n_labels)]
+    assert plan_sizes[0] == plan_sizes[1]
