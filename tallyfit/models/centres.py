@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.operators.batches import as_matrix, sum_over_batches
+from tallyfit.operators.ordering import number_rows
 from tallyfit.runtime import broadcast_limit, materialize
 from tallyfit.sources import files
 
@@ -119,18 +119,63 @@ def measure_clusters(vectors: DataFrame, centre_sets: Sequence[np.ndarray]) -> l
     ]
 
 
+def mean_silhouettes(vectors: DataFrame, models: Sequence[Clusters]) -> list[float | None]:
+    """Each model's mean silhouette under squared distances, from one pass; None with fewer than two filled clusters.
+
+    The mean squared distance to a cluster's vectors is the squared distance to their mean plus their variance, so
+    no two vectors are ever compared.
+    """
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([_silhouettes(as_matrix(batch["vector"]), clusters).sum() for clusters in models])
+
+    totals = sum_over_batches(vectors.select("vector"), summarize, (len(models),))
+    return [
+        float(total / clusters.sizes.sum()) if np.count_nonzero(clusters.sizes) > 1 else None
+        for total, clusters in zip(totals, models)
+    ]
+
+
+def _silhouettes(points: np.ndarray, clusters: Clusters) -> np.ndarray:
+    homes, means = nearest(points, clusters.centres)[0], clusters.means
+    within, outside = np.zeros(len(points)), np.full(len(points), np.finfo(float).max)
+    for cluster in np.flatnonzero(clusters.sizes):
+        size, is_member = clusters.sizes[cluster], homes == cluster
+        variance = max(clusters.costs[cluster] / size - ((means[cluster] - clusters.centres[cluster]) ** 2).sum(), 0)
+        distances = ((points - means[cluster]) ** 2).sum(axis=1) + variance
+        within[is_member] = distances[is_member] * size / max(size - 1, 1)
+        np.minimum(outside, distances, out=outside, where=~is_member)
+    larger = np.maximum(within, outside)
+    counts = (clusters.sizes[homes] > 1) & (larger > 0)
+    return np.divide(outside - within, larger, out=np.zeros(len(points)), where=counts)
+
+
 def assign_to_table(vectors: DataFrame, centres: DataFrame, id_column: str, width: int) -> DataFrame:
-    """For each vector, the integer id of the nearest row of a table of centres, and the ``sq_distance`` to it.
+    """For each vector, the integer id of the nearest row of materialized centres, and the ``sq_distance`` to it.
 
-    The centres are sent out in portions within the broadcast limit. Each further portion costs one more pass,
-    which keeps the nearest centre so far.
+    The centres are sent out in portions within the broadcast limit. If there are several, the vectors are numbered
+    and written once, and only each number's nearest centre so far passes from one portion to the next.
     """
     id_type = centres.schema[id_column].dataType.simpleString()
     portion_size = max(1, broadcast_limit(vectors.sparkSession) // (np.dtype(float).itemsize * width))
-    best = vectors.select("vector", F.lit(None).cast(f"struct<sq_distance: double, id: {id_type}>").alias("best"))
-    for number, portion in enumerate(batched(centres.select(id_column, "vector").toLocalIterator(), portion_size)):
-        ids, coordinates = zip(*sorted(portion))
-        located = KMeansModel(np.array(coordinates)).assign(materialize(best) if number else best)
-        candidate = F.struct("sq_distance", array_literal(ids, id_type)[F.col("cluster_id")].alias("id"))
-        best = located.select("vector", F.least("best", candidate).alias("best"))
+
+    def with_best(rows: DataFrame, portion: DataFrame) -> DataFrame:
+        ids, coordinates = portion.select(id_column, "vector").toArrow().sort_by(id_column).columns
+        if not len(ids):
+            return rows.withColumn("best", F.lit(None).cast(f"struct<sq_distance: double, id: {id_type}>"))
+        located = KMeansModel(as_matrix(coordinates.combine_chunks())).assign(rows)
+        nearest_id = array_literal(ids.to_numpy(), id_type)[F.col("cluster_id")]
+        return located.withColumn("best", F.struct("sq_distance", nearest_id.alias("id")))
+
+    n_centres = centres.count()
+    if n_centres <= portion_size:
+        best = with_best(vectors.select("vector"), centres)
+    else:
+        rows = materialize(vectors.select(F.monotonically_increasing_id().alias("row"), "vector"))
+        numbered, best = number_rows(centres, [id_column]), None
+        for first in range(1, n_centres + 1, portion_size):
+            portion = numbered.where(F.col("pos").between(first, first + portion_size - 1))
+            found = with_best(rows, portion).select("row", "best")
+            so_far = found if best is None else found.union(best).groupBy("row").agg(F.min("best").alias("best"))
+            best = materialize(so_far)
     return best.select(F.col("best.id").alias(id_column), "best.sq_distance")

@@ -1,14 +1,13 @@
 """Fitting Euclidean k-means to a column ``vector``.
 
-MLlib fits a model from scratch. It cannot start from given centres, so fitting many k together and continuing a
-stopped fit are built on passes that sum the vectors of each cluster.
+MLlib's k-means|| picks the seeds. It cannot start from given centres, so the iterations, which also fit many k
+together and continue a stopped fit, are passes that sum the vectors of each cluster.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,63 +15,67 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.models.centres import Clusters, KMeansModel, count_and_sum, measure_clusters, move_centres, nearest
-from tallyfit.models.training import require_clusters, size_for_training
+from tallyfit.models.training import require_clusters
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
-from tallyfit.runtime import DEFAULT_SEED, temporary_path
-from tallyfit.sources.state import StateLog
+from tallyfit.runtime import DEFAULT_SEED
+from tallyfit.sources.state import StateLog, claim_folder, fingerprint
 
 MAX_ITERATIONS = 30
-_NOTICEABLE_SAVING = 1e-4
+MIN_SAVING = 1e-4
 
 
 def fit_kmeans(
-    vectors: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    k: int,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    min_saving: float = MIN_SAVING,
 ) -> KMeansModel:
-    """Fit ``k`` centres to materialized vectors; fewer only if there are fewer distinct vectors."""
-    require_clusters(k)
-    n_vectors = vectors.count()
-    vectors = size_for_training(vectors.select("vector"), n_vectors)
-    if 1 < k < n_vectors and (model := _fit_with_mllib(vectors, k, max_iterations, seed)):
-        return model
-    folder = temporary_path(vectors.sparkSession, "kmeans-iterations")
-    return refine_centres(vectors, first_distinct_vectors(vectors, "vector", k), folder, max_iterations)
-
-
-def _fit_with_mllib(vectors: DataFrame, k: int, max_iterations: int, seed: int) -> KMeansModel | None:
-    """None if MLlib's seeding finds fewer than ``k`` distinct vectors, which its iterations do not survive."""
-    features = vectors.select(array_to_vector("vector").alias("features"))
-    try:
-        fitted = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(features)
-    except Py4JJavaError as error:
-        if "ArrayIndexOutOfBoundsException" in str(error):
-            return None
-        raise
-    centres = np.unique(fitted.clusterCenters(), axis=0)
-    return KMeansModel(centres) if len(centres) == k else None
+    """Fit ``k`` centres as :func:`fit_each_k` does; fewer only if there are fewer distinct vectors."""
+    return KMeansModel(fit_each_k(vectors, [k], max_iterations, seed, min_saving)[k].centres)
 
 
 def fit_each_k(
-    vectors: DataFrame, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    ks: Sequence[int],
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    min_saving: float = MIN_SAVING,
 ) -> dict[int, Clusters]:
     """The clusters for each k, from as many passes over materialized vectors as one k would need.
 
     Only the largest k is seeded; the others start from its clusters, merged pair by pair. Every pass then moves
-    the centres of all models whose cost can still fall by a noticeable share.
+    the centres of all models whose cost that lowers by more than the share ``min_saving``.
     """
     require_clusters(min(ks))
-    packed = pack(vectors.select("vector"))
-    [seeded] = measure_clusters(packed, [fit_kmeans(vectors, max(ks), max_iterations=0, seed=seed).centres])
-    starts = _merge_pairwise(seeded)
-    moving = {k: starts[min(k, len(seeded.centres))] for k in ks}
+    vectors = vectors.select("vector")
     fitted: dict[int, Clusters] = {}
-    for _ in range(max_iterations + 1):
-        fitted.update(zip(moving, measure_clusters(packed, list(moving.values()))))
-        moving = {k: fitted[k].means for k in moving if fitted[k].saving > _NOTICEABLE_SAVING * fitted[k].costs.sum()}
-        if not moving:
-            break
+    with pack(vectors) as packed:
+        [seeded] = measure_clusters(packed, [_spread_seeds(vectors, max(ks), seed)])
+        starts = _merge_pairwise(seeded)
+        moving = {k: starts[min(k, len(seeded.centres))] for k in ks}
+        for _ in range(max_iterations + 1):
+            fitted.update(zip(moving, measure_clusters(packed, list(moving.values()))))
+            moving = {k: fitted[k].means for k in moving if fitted[k].saving > min_saving * fitted[k].costs.sum()}
+            if not moving:
+                break
     return fitted
 
 
+def _spread_seeds(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Distinct seeds from k-means||. Where that finds fewer than ``k``, the vectors farthest from them follow."""
+    if vectors.isEmpty():
+        return np.empty((0, 0))
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    seeds = np.unique(KMeans(k=max(k, 2), maxIter=0, seed=seed).fit(features).clusterCenters(), axis=0)
+    while len(seeds) < k:
+        farthest = KMeansModel(seeds).assign(vectors).orderBy(F.desc("sq_distance"), "vector").first()
+        if not farthest["sq_distance"] > 0:
+            break
+        seeds = np.vstack([seeds, farthest["vector"]])
+    return seeds
+
+
 def _merge_pairwise(clusters: Clusters) -> dict[int, np.ndarray]:
     """Centres for every k up to the given one, each step merging the two clusters that add the least cost."""
     centres, sizes = clusters.means, np.maximum(clusters.sizes, 1.0)
@@ -108,22 +111,24 @@ def refine_centres(
     """Move the centres to their clusters' means until no vector changes its cluster, or ``max_iterations`` times.
 
     Every iteration is saved in ``folder``. If that already holds any, the fit continues from the last one, and
-    ends as it would have without the stop.
+    ends as it would have without the stop. A folder that was begun with other vectors or centres is refused.
     """
+    vectors = vectors.select("vector")
+    claim_folder(vectors.sparkSession, folder, centres=start.centres.tolist(), vectors=fingerprint(vectors))
     if not len(start.centres):
         return start
-    packed = pack(vectors.select("vector"))
     log = StateLog(vectors.sparkSession, folder)
     state = log.latest or {"iteration": 0, "centres": start.centres.tolist(), "previous": [], "settled": False}
-    while state["iteration"] < max_iterations and not state["settled"]:
-        centres, n_changed = _iterate(packed, np.array(state["centres"]), np.array(state["previous"]))
-        state = {
-            "iteration": state["iteration"] + 1,
-            "centres": centres.tolist(),
-            "previous": state["centres"],
-            "settled": n_changed == 0,
-        }
-        log.append(state)
+    with pack(vectors) as packed:
+        while state["iteration"] < max_iterations and not state["settled"]:
+            centres, n_changed = _iterate(packed, np.array(state["centres"]), np.array(state["previous"]))
+            state = {
+                "iteration": state["iteration"] + 1,
+                "centres": centres.tolist(),
+                "previous": state["centres"],
+                "settled": n_changed == 0,
+            }
+            log.append(state)
     return KMeansModel(np.array(state["centres"]))
 
 

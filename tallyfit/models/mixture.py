@@ -2,6 +2,9 @@
 
 Memberships are computed from log densities. MLlib's estimator adds a constant to every density instead, which
 splits far points evenly between the components and, on data in large units, finds no components at all.
+
+Each component is computed in its own units, and the starts come from medians. So a stray, however far, changes only
+the component that takes it.
 """
 
 import math
@@ -14,14 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.training import require_clusters, size_for_training
+from tallyfit.models.training import require_clusters
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
-from tallyfit.operators.moments import Moments, moments_of_vectors
+from tallyfit.operators.moments import explode_vector
 from tallyfit.sources import files
 
-# This share of the data's variance is added to each component's, so one that collapses stays invertible.
-_VARIANCE_FLOOR = 1e-10
+# A component is singular below this share of the data's typical deviation, or this eigenvalue of its correlations.
+_SINGULAR = 1e-10
 _COLLAPSE_MARGIN = 1e4
+# Sums around the old mean resolve a deviation only down to this share of the way to the new one.
+_RESOLUTION = 1e-6
+# The starts see points no farther out than this many typical deviations, and reach all within this many of their own.
+_START_RADIUS, _START_REACH = 100, 1e6
+_LARGEST_OFFSET = 1e100
 _SMALLEST_MASS = 1e-12
 _N_STARTS = 4
 _TRIAL_ITERATIONS = 4
@@ -31,11 +39,17 @@ _VARIANCE_BETWEEN_STARTS = 0.75
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """The weights, means and covariances of the components."""
+    """The weights, means, standard deviations and correlation matrices of the components."""
 
     weights: np.ndarray
     means: np.ndarray
-    covariances: np.ndarray
+    deviations: np.ndarray
+    correlations: np.ndarray
+
+    @property
+    def covariances(self) -> np.ndarray:
+        """The covariance matrix of each component."""
+        return self.correlations * np.reshape([np.outer(own, own) for own in self.deviations], self.correlations.shape)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add each vector's ``log_density``, its ``memberships`` and the likeliest ``component``."""
@@ -68,74 +82,116 @@ def fit_mixture(vectors: DataFrame, k: int = 2, tolerance: float = 0.01, max_ite
     """Fit ``k`` components, heaviest first, to materialized vectors by expectation-maximization.
 
     A few starts share the first passes, and the likeliest goes on until the total log-likelihood changes by at
-    most ``tolerance``. The starts are computed from the data, so the fit needs no seed and does not depend on
-    the partitioning. No vectors give no components.
+    most ``tolerance``. The starts are computed from the data, so the fit needs no seed. Only a singular component
+    is widened, just enough to be inverted. No vectors give no components.
     """
     require_clusters(k)
-    overall = moments_of_vectors(vectors)
-    if overall is None:
-        return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))
-    packed = pack(size_for_training(vectors.select("vector"), overall.n))
-    variances = np.where(np.diag(overall.covariance) > 0, np.diag(overall.covariance), 1.0)
-    floor = np.diag(_VARIANCE_FLOOR * variances)
-    axes = _main_axes(overall, np.ones_like(variances), 1) + _main_axes(overall, np.sqrt(variances), _N_STARTS - 1)
-
-    mixtures, previous_likelihood = [_spread_along(axis, overall, k, floor) for axis in axes], -math.inf
-    for iteration in range(1, max_iterations + 1):
-        mixtures, likelihoods = _iterate(packed, mixtures, floor)
-        if iteration >= min(_TRIAL_ITERATIONS, max_iterations):
-            # A collapse raises the likelihood without limit, so it wins only if every start leads to one.
-            best, likelihood = max(zip(mixtures, likelihoods), key=lambda fit: (_has_volume(fit[0], floor), fit[1]))
-            if abs(likelihood - previous_likelihood) <= tolerance:
-                break
-            mixtures, previous_likelihood = [best], likelihood
+    value = F.col("value")
+    spans = explode_vector(vectors, []).groupBy("dim").agg(
+        F.min(value), F.max(value), F.percentile_approx(value, [0.1, 0.5, 0.9], 1000)
+    )
+    extents = np.array([(low, high, *quantiles) for _, low, high, quantiles in sorted(spans.collect())])
+    if not len(extents):
+        return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0)), np.empty((0, 0, 0)))
+    low, high, lower, median, upper = extents.T
+    typical = np.where(upper > lower, (upper / 2 - lower / 2) / NormalDist().inv_cdf(0.9), 1.0)
+    reach = np.maximum(high / _START_REACH - median / _START_REACH, median / _START_REACH - low / _START_REACH)
+    floor = _SINGULAR * typical
+
+    with pack(vectors.select("vector")) as packed:
+        mixtures, previous_likelihood = _starts(packed, k, median, typical, reach), -math.inf
+        for iteration in range(1, max_iterations + 1):
+            mixtures, likelihoods = _iterate(packed, mixtures, floor)
+            if iteration >= min(_TRIAL_ITERATIONS, max_iterations):
+                # A collapse raises the likelihood without limit, so it wins only if every start leads to one.
+                best, likelihood = max(zip(mixtures, likelihoods), key=lambda fit: (_has_volume(fit[0], floor), fit[1]))
+                if abs(likelihood - previous_likelihood) <= tolerance:
+                    break
+                mixtures, previous_likelihood = [best], likelihood
     order = np.argsort(-best.weights, kind="stable")
-    return Mixture(best.weights[order], best.means[order], best.covariances[order])
+    return Mixture(*(part[order] for part in astuple(best)))
 
 
 def _has_volume(mixture: Mixture, floor: np.ndarray) -> bool:
-    """Whether every component is clearly wider than the variance floor in all directions."""
-    units = np.sqrt(np.diag(floor))
-    return bool(np.linalg.eigvalsh(mixture.covariances / np.outer(units, units)).min() > _COLLAPSE_MARGIN)
+    """Whether every component is clearly wider than a singular one in all directions."""
+    is_flat = np.linalg.eigvalsh(mixture.correlations).min() < _COLLAPSE_MARGIN * _SINGULAR
+    return not (is_flat or np.any(mixture.deviations < _COLLAPSE_MARGIN * floor))
 
 
-def _main_axes(overall: Moments, units: np.ndarray, n_axes: int) -> list[np.ndarray]:
-    """The directions in which the data, measured in ``units``, varies most; each is one deviation long."""
-    strengths, directions = np.linalg.eigh(overall.covariance / np.outer(units, units))
-    return list((directions * np.sqrt(strengths.clip(0))).T[-n_axes:] * units)
+def _starts(vectors: DataFrame, k: int, median: np.ndarray, typical: np.ndarray, reach: np.ndarray) -> list[Mixture]:
+    """For a few main axes, equal components at the quantiles along it that together have the data's moments."""
 
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        offsets = _offsets(as_matrix(batch["vector"]), median, typical).clip(-_START_RADIUS, _START_RADIUS)
+        return _weighted_products(offsets, 1.0)
 
-def _spread_along(axis: np.ndarray, overall: Moments, k: int, floor: np.ndarray) -> Mixture:
-    """Equal components at the quantiles along an axis, which together have the data's mean and covariance."""
+    sums = sum_over_batches(vectors, products, (len(median) + 1, len(median) + 1))
+    mean = sums[0, 1:] / sums[0, 0]
+    covariance = sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
+    deviations = np.sqrt(np.diag(covariance).clip(_SINGULAR**2))
+    given_units = np.minimum(typical.max() / typical, 1 / _SINGULAR)
     places = np.array([NormalDist().inv_cdf((number + 0.5) / k) for number in range(k)])
     places *= math.sqrt(_VARIANCE_BETWEEN_STARTS) / (places.std() or 1.0)
-    covariance = overall.covariance - places.var() * np.outer(axis, axis) + floor
-    return Mixture(np.full(k, 1 / k), overall.mean + np.outer(places, axis), np.stack([covariance] * k))
+
+    starts = []
+    for axis in _main_axes(covariance, given_units, 1) + _main_axes(covariance, deviations, _N_STARTS - 1):
+        spreads = np.stack([covariance - places.var() * np.outer(axis, axis)] * k)
+        own_deviations, correlations = _factorize(spreads, _SINGULAR)
+        own_deviations *= typical
+        own_deviations[-1] = np.maximum(own_deviations[-1], reach)
+        means = median + typical * (mean + np.outer(places, axis))
+        starts.append(Mixture(np.full(k, 1 / k), means, own_deviations, correlations))
+    return starts
+
+
+def _main_axes(covariance: np.ndarray, units: np.ndarray, n_axes: int) -> list[np.ndarray]:
+    """The directions in which the data, measured in ``units``, varies most; each is one deviation long."""
+    strengths, directions = np.linalg.eigh(covariance / np.outer(units, units))
+    return list((directions * np.sqrt(strengths.clip(0))).T[-n_axes:] * units)
+
+
+def _factorize(covariances: np.ndarray, smallest: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Deviations of at least ``smallest``, and correlation matrices with a ridge on those that are singular."""
+    identity = np.eye(covariances.shape[1])
+    deviations = np.maximum(np.sqrt(np.diagonal(covariances, axis1=1, axis2=2).clip(0)), smallest)
+    ratios = covariances / deviations[:, :, None] / deviations[:, None, :]
+    correlations = np.where(identity, 1.0, ((ratios + ratios.mT) / 2).clip(-1, 1))
+    ridges = (_SINGULAR - np.linalg.eigvalsh(correlations)[:, :1, None]).clip(0)
+    return deviations, (correlations + ridges * identity) / (1 + ridges)
+
+
+def _offsets(points: np.ndarray, mean: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    """One row per dimension, in deviations from the mean, and small enough to be squared."""
+    with np.errstate(over="ignore"):
+        return ((points / 2 - mean / 2) / (deviations / 2)).T.clip(-_LARGEST_OFFSET, _LARGEST_OFFSET)
+
+
+def _weighted_products(offsets: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+    extended = np.vstack([np.ones(offsets.shape[1]), offsets])
+    return (extended * weights) @ extended.T
 
 
-def _expect(
-    points: np.ndarray, weights: np.ndarray, means: np.ndarray, covariances: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _expect(points: np.ndarray, *parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The memberships, one row per component, and the mixture's log density at each point."""
-    log_parts = np.empty((len(weights), len(points)))
-    for log_part, weight, mean, covariance in zip(log_parts, weights, means, covariances):
-        root = np.linalg.cholesky(covariance)
-        whitened = np.einsum("ij,nj->in", np.linalg.inv(root), points - mean)
-        sq_distances = np.fmin(np.einsum("in,in->n", whitened, whitened), np.finfo(float).max)
-        log_part[:] = math.log(weight) - np.log(np.diag(root) * math.sqrt(math.tau)).sum() - sq_distances / 2
+    log_parts = np.empty((len(parameters[0]), len(points)))
+    for log_part, weight, mean, deviations, correlation in zip(log_parts, *parameters):
+        root = np.linalg.cholesky(correlation)
+        whitened = np.linalg.inv(root) @ _offsets(points, mean, deviations)
+        log_volume = np.log(deviations).sum() + np.log(np.diag(root) * math.sqrt(math.tau)).sum()
+        log_part[:] = math.log(weight) - log_volume - np.einsum("in,in->n", whitened, whitened) / 2
     highest = log_parts.max(axis=0)
     relative = np.exp(log_parts - highest)
     total = relative.sum(axis=0)
     return relative / total, highest + np.log(total)
 
 
-def _summarize(points: np.ndarray, weights: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
+def _summarize(points: np.ndarray, *parameters: np.ndarray) -> np.ndarray:
     """Per component, the membership-weighted products of (1, offset from its mean); then the log-likelihood."""
-    memberships, log_density = _expect(points, weights, means, covariances)
-    products = []
-    for membership, mean in zip(memberships, means):
-        extended = np.vstack([np.ones(len(points)), (points - mean).T])
-        products.append((extended * membership) @ extended.T)
+    memberships, log_density = _expect(points, *parameters)
+    products = [
+        _weighted_products(_offsets(points, mean, deviations), membership)
+        for membership, _, mean, deviations, _ in zip(memberships, *parameters)
+    ]
     return np.append(products, log_density.sum())
 
 
@@ -143,7 +199,10 @@ def _maximize(mixture: Mixture, products: np.ndarray, floor: np.ndarray) -> Mixt
     masses = np.maximum(products[:, 0, 0], _SMALLEST_MASS)
     shifts = products[:, 0, 1:] / masses[:, None]
     spreads = products[:, 1:, 1:] / masses[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
-    return Mixture(masses / masses.sum(), mixture.means + shifts, (spreads + spreads.mT) / 2 + floor)
+    smallest = np.maximum(_RESOLUTION * np.abs(shifts), floor / mixture.deviations).clip(1 / _LARGEST_OFFSET)
+    factors, correlations = _factorize(spreads, smallest)
+    means = mixture.means + shifts * mixture.deviations
+    return Mixture(masses / masses.sum(), means, factors * mixture.deviations, correlations)
 
 
 def _iterate(vectors: DataFrame, mixtures: list[Mixture], floor: np.ndarray) -> tuple[list[Mixture], np.ndarray]:

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfit.runtime import count_partitions, materialize
+from tallyfit.runtime import cached, count_partitions
 
 _PACKED = "_packed_batch"
 _MAX_UNSHUFFLED_VALUES = 500_000
@@ -18,8 +19,8 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Materialize rows as whole Arrow batches, so that many passes of :func:`sum_over_batches` convert no row."""
+def pack(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache rows as whole Arrow batches, so that many passes of :func:`sum_over_batches` convert no row."""
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -28,7 +29,7 @@ def pack(rows: DataFrame) -> DataFrame:
                 writer.write_batch(batch)
             yield pa.record_batch({_PACKED: [sink.getvalue().to_pybytes()]})
 
-    return materialize(rows.mapInArrow(serialize, f"{_PACKED} binary"))
+    return cached(rows.mapInArrow(serialize, f"{_PACKED} binary"))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,16 @@
 """Grouping and summarizing dense vectors: k-means, Gaussian mixtures, means and covariances."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.catalog import command, query
+from tallyfit.functions.columns import map_lookup
 from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.functions.vectors import is_dense_vector
-from tallyfit.models.centres import KMeansModel, assign_to_table, measure_clusters
+from tallyfit.models.centres import Clusters, KMeansModel, assign_to_table, mean_silhouettes, measure_clusters
 from tallyfit.models.kmeans import first_distinct_vectors, fit_each_k, fit_kmeans, refine_centres
 from tallyfit.models.mixture import Mixture, fit_mixture
 from tallyfit.operators.cleaning import scale_to_unit
@@ -22,13 +23,14 @@ from tallyfit.runtime import materialize, scratch_path
 from tallyfit.sources.dense import format_dense, read_dense
 from tallyfit.sources.files import require_absent
 from tallyfit.sources.inline import from_rows
-from tallyfit.sources.tables import read_spread_table
+from tallyfit.sources.tables import read_spread_table, write_table
 from tallyfit.sources.text import write_lines
 from tallyfit.sources.verdicts import keep_valid, rejects_folder, valid_lines
 
 N_CLUSTERS = 4
 SWEEP_KS = (3, 4)
 ELBOW_KS = range(1, 16)
+SELECTION_KS = tuple(range(2, 16))
 EMBEDDING_WIDTH = 64
 N_TOPIC_TERMS = 100
 _CLUSTER_SCHEMA = "cluster_id int, dim int, centre double, n_vectors bigint, cost double"
@@ -47,12 +49,33 @@ def describe_clusters(vectors: DataFrame, model: KMeansModel) -> DataFrame:
 
 def sweep_cluster_counts(vectors: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Fit k-means for each k on materialized vectors, and list the centres, cluster sizes and model costs."""
+    return _describe_sweep(vectors.sparkSession, fit_each_k(vectors, ks))
+
+
+def select_cluster_count(vectors: DataFrame, ks: Sequence[int], model_path: str, output_path: str) -> DataFrame:
+    """Fit k-means for each k, save the model with the best silhouette, and write each line's cluster under it.
+
+    Ties go to the smaller k. If no k gives two clusters, none is best and the first model is saved.
+    """
+    spark = vectors.sparkSession
+    require_absent(spark, model_path, output_path)
+    fitted = fit_each_k(vectors, sorted(ks))
+    scores = zip(fitted, mean_silhouettes(vectors, list(fitted.values())))
+    silhouettes = {k: score for k, score in scores if score is not None}
+    best = max(silhouettes, key=silhouettes.get, default=None)
+    KMeansModel(fitted[best or min(ks)].centres).save(spark, model_path)
+    KMeansModel.load(spark, model_path).assign(vectors).write.parquet(output_path)
+    verdict = {"silhouette": map_lookup(silhouettes, "k").cast("double"), "is_best": F.col("k").eqNullSafe(best)}
+    return _describe_sweep(spark, fitted).drop("cost").withColumns(verdict)
+
+
+def _describe_sweep(spark: SparkSession, fitted: Mapping[int, Clusters]) -> DataFrame:
     rows = [
         (k, cluster, dim + 1, centre, clusters.sizes[cluster], clusters.costs.sum())
-        for k, clusters in fit_each_k(vectors, ks).items()
+        for k, clusters in fitted.items()
         for (cluster, dim), centre in np.ndenumerate(clusters.centres)
     ]
-    return from_rows(vectors.sparkSession, rows, f"k int, {_CLUSTER_SCHEMA}")
+    return from_rows(spark, rows, f"k int, {_CLUSTER_SCHEMA}")
 
 
 def cluster_resumably(vectors: DataFrame, k: int, folder: str) -> DataFrame:
@@ -122,6 +145,31 @@ def sweep_vector_files(
     return sweep_cluster_counts(_read_vectors(spark, input_path, width, rejects_path), ks)
 
 
+@command
+def cluster_vector_files(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    ks: Sequence[int] = SELECTION_KS,
+    width: int | None = None,
+    rejects_path: str | None = None,
+) -> DataFrame:
+    """Choose k for files of vectors by silhouette, save that k-means model, and write each vector's cluster."""
+    return select_cluster_count(_read_vectors(spark, input_path, width, rejects_path), ks, model_path, output_path)
+
+
+@command
+def score_kmeans_files(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str, rejects_path: str | None = None
+) -> DataFrame:
+    """Write the vectors of files as Parquet, each with its nearest centre in a saved k-means model."""
+    require_absent(spark, output_path, rejects_path)
+    model = KMeansModel.load(spark, model_path)
+    vectors = _read_vectors(spark, input_path, model.centres.shape[-1], rejects_path)
+    return write_table(model.assign(vectors), output_path)
+
+
 @command
 def resume_vector_files(
     spark: SparkSession, input_path: str, folder: str, k: int = N_CLUSTERS, width: int | None = None
@@ -147,6 +195,18 @@ def fit_mixture_files(
     return describe_mixture(spark, mixture)
 
 
+@command
+def score_mixture_files(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str, rejects_path: str | None = None
+) -> DataFrame:
+    """Write the lines of vector files as Parquet, with their memberships and log densities under a saved mixture."""
+    require_absent(spark, output_path, rejects_path)
+    mixture = Mixture.load(spark, model_path)
+    parsed = read_dense(spark, input_path, mixture.means.shape[-1])
+    vectors = keep_valid(parsed, rejects_folder(spark, rejects_path), with_text=True)
+    return write_table(mixture.assign(vectors).drop("vector"), output_path)
+
+
 def _vectors(spark: SparkSession, data_dir: str, table: str, rejects_path: str | None = None) -> DataFrame:
     return keep_valid(parse_vector_table(spark, data_dir, table), rejects_path)
 
@@ -185,6 +245,14 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_cluster_counts(vectors, ELBOW_KS).drop("n_vectors")
 
 
+@query
+def kmeans_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose among 2 to 15 clusters for ``token_matrix`` by silhouette, save that model, and label the lines."""
+    vectors = _vectors(spark, data_dir, "token_matrix", rejects_folder(spark))
+    paths = scratch_path(spark, "kmeans-model"), scratch_path(spark, "clusters")
+    return select_cluster_count(vectors, SELECTION_KS, *paths)
+
+
 @query
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save four centres of ``token_matrix``, then label each line with the reloaded model."""

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tallyfit.models.mixture import fit_mixture
 from tallyfit.operators.moments import moments_of_vectors
 from tallyfit.plans import clustering
 from tallyfit.plans.access_logs_sql import CLIENT_PROFILES_SQL
-from tallyfit.runtime import materialize
+from tallyfit.runtime import materialize, shared_folder
 from tallyfit.sources.inline import from_rows
 from tallyfit.sources.tables import read_table
 from tests.support import dense_matrix, numbered, run_sql, spread, sq_distances, write_tables, written_lines
@@ -158,6 +159,40 @@ def test_a_stopped_fit_continues_from_its_last_iteration(spark, tmp_path, monkey
     resumed = refine_centres(vectors.repartition(3), start, str(tmp_path), max_iterations=5)
     assert n_calls == 6
     np.testing.assert_allclose(resumed.centres, lloyd(points, start.centres, 5))
+    with pytest.raises(ValueError, match="other centres"):
+        refine_centres(vectors, KMeansModel(points[:2]), str(tmp_path))
+    with pytest.raises(ValueError, match="other vectors"):
+        refine_centres(as_frame(spark, points + 1), start, str(tmp_path))
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
+def test_the_best_silhouette_is_saved_and_applied(spark, data_dir, tmp_path):
+    _, points = dense_matrix(data_dir, "token_matrix", 16)
+    paths = str(tmp_path / "model"), str(tmp_path / "clusters")
+    result = clustering.select_cluster_count(as_frame(spark, points), range(2, 16), *paths).toPandas()
+    between_points = np.vstack([sq_distances(part, points) for part in np.array_split(points, 4)])
+    for _, listed in result.groupby("k"):
+        _, places = means_of(points, sq_distances(points, centres_of(listed)).argmin(axis=1))
+        is_home = np.eye(places.max() + 1, dtype=bool)[places]
+        sums, sizes = between_points @ is_home, is_home.sum(axis=0)
+        own, other = sums[is_home] / np.maximum(sizes[places] - 1, 1), np.where(is_home, np.inf, sums / sizes).min(1)
+        scores = np.where(sizes[places] > 1, (other - own) / np.maximum(own, other), 0)
+        np.testing.assert_allclose(listed.silhouette, scores.mean(), atol=1e-9)
+    best = result[result.is_best]
+    assert set(best.k) == {result[result.silhouette == result.silhouette.max()].k.min()}
+    np.testing.assert_array_equal(KMeansModel.load(spark, paths[0]).centres, centres_of(best))
+    written = spark.read.parquet(paths[1]).groupBy("cluster_id").count()
+    assert dict(written.collect()) == dict(zip(best.cluster_id, best.n_vectors))
+
+
+@pytest.mark.parametrize("query", [clustering.kmeans_sweep, clustering.gaussian_mixture])
+def test_a_fit_stores_its_input_once_and_leaves_nothing_cached(spark, odd, query):
+    def copies():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("rdd-*"))
+
+    before = copies()
+    query(spark, odd)
+    assert len(copies() - before) <= 1 and spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_texts_are_clustered_by_their_written_matrix(spark, sample, tmp_path):
@@ -248,6 +283,22 @@ def test_mixture_survives_copies_and_far_points(spark, clouds):
         assert np.isfinite(row["log_density"]) and sum(row["memberships"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("strays", [["1e8 0 0"], ["1e12 1e12 -1e12"], ["1e200 0 0"], ["1e200 0 0", "-1e300 1e9 5"]])
+def test_far_training_points_leave_the_main_component_alone(spark, clouds, strays):
+    vectors = as_frame(spark, np.vstack([np.loadtxt(strays, ndmin=2), clouds]))
+    mixture = fit_mixture(vectors)
+    np.testing.assert_allclose(mixture.deviations[0], clouds.std(axis=0), rtol=1e-7)
+    np.testing.assert_allclose(mixture.correlations[0], np.corrcoef(clouds.T), rtol=1e-7)
+    assigned = mixture.assign(vectors).toPandas()
+    assert np.isfinite(assigned.log_density).all() and assigned.component.sum() == len(strays)
+
+
+def test_distant_clouds_keep_their_own_covariances(spark, clouds):
+    mixture = fit_mixture(as_frame(spark, np.vstack([clouds, clouds[:600] + 1e7])))
+    expected = [np.cov(part.T, bias=True) for part in (clouds, clouds[:600])]
+    np.testing.assert_allclose(mixture.covariances, expected, rtol=1e-6)
+
+
 def test_mixture_of_one_repeated_point(spark):
     mixture = fit_mixture(as_frame(spark, np.full((5, 2), 0.1)))
     assert mixture.weights == pytest.approx([0.5, 0.5]) and mixture.means == pytest.approx(np.full((2, 2), 0.1))
@@ -263,6 +314,7 @@ def test_covariances_ignore_a_large_offset(spark, clouds):
     [
         clustering.kmeans_sweep,
         clustering.kmeans_elbow,
+        clustering.kmeans_select,
         clustering.kmeans_assign,
         clustering.kmeans_resume,
         clustering.gaussian_mixture,
