@@ -10,12 +10,13 @@ from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.sampling import cyclic_group
 from tallyfit.models.search import SearchResult, Trial
 from tallyfit.operators.cleaning import Extremes
-from tallyfit.operators.moments import ColumnMoments, Moments
+from tallyfit.operators.moments import ColumnMoments, Moments, column_moments, moments_by_group
 from tallyfit.sources import files
 
 # Features whose correlation matrix has an eigenvalue below this count as linearly dependent.
@@ -90,39 +91,62 @@ def fit_batch_descent(rows: ColumnMoments, rate: float = 0.1, n_steps: int = 150
     return LinearModel(list(rows.columns[:-1]), float(theta[0]), theta[1:].tolist(), low.tolist(), high.tolist())
 
 
+def _mean_products(rows: Moments) -> np.ndarray:
+    return rows.covariance + np.outer(rows.mean, rows.mean)
+
+
 def gradient_step(model: LinearModel, batch: Moments, rate: float) -> LinearModel:
     """Move an unscaled model without intercept by ``rate`` times the mean gradient of a batch."""
-    products = batch.covariance + np.outer(batch.mean, batch.mean)
+    products = _mean_products(batch)
     weights = model.weights + rate * (products[:-1, -1] - products[:-1, :-1] @ model.weights)
     return replace(model, weights=weights.tolist())
 
 
 def descend_cyclically(
-    batches: Mapping[int, ColumnMoments],
+    rows: DataFrame,
+    columns: Sequence[str],
+    id_column: str,
     n_batches: int,
     rate: float = 0.001,
     max_steps: int = 1000,
     target_sse: float = 0.01,
 ) -> Iterator[tuple[LinearModel, float, float]]:
-    """Step through batches 0 to ``n_batches - 1`` in turn, yielding the model, SSE and MSE after each step.
+    """Step through the batches of ids modulo ``n_batches`` in turn, yielding the model, SSE and MSE after each step.
 
     The model starts at zero and has no intercept or scaling. An absent batch changes nothing but counts as a
     step. The losses are those of all rows, and the descent ends once the SSE is at most ``target_sse``.
+
+    Near a good fit, the moments of the target cancel to nothing but rounding errors. So a second pass takes those
+    of what the best weights leave unexplained, and each loss follows from the way that is still to go.
     """
+    batches = moments_by_group(rows, columns, cyclic_group(id_column, n_batches))
     if not batches:
         return
-    all_rows = ColumnMoments.pooled(list(batches.values()))
-    features = all_rows.columns[:-1]
+    *features, target = columns
+    best = _best_weights(ColumnMoments.pooled(list(batches.values())))
+    unexplained = F.col(target) - LinearModel.unscaled(features, best.tolist()).prediction()
+    residuals = column_moments(rows.withColumn(target, unexplained), columns)
+
     model = LinearModel.unscaled(features, [0.0] * len(features))
     for step in range(max_steps):
         if step % n_batches in batches:
             model = gradient_step(model, batches[step % n_batches], rate)
-        mse = model.mean_squared_error(all_rows)
-        yield model, mse * all_rows.n, mse
-        if mse * all_rows.n <= target_sse:
+        mse = LinearModel.unscaled(features, model.weights - best).mean_squared_error(residuals)
+        yield model, mse * residuals.n, mse
+        if mse * residuals.n <= target_sse:
             return
 
 
+def _best_weights(rows: Moments) -> np.ndarray:
+    """Small weights without intercept that minimize the squared loss; zeros if the moments have overflowed."""
+    products = _mean_products(rows)
+    if not np.isfinite(products).all():
+        return np.zeros(len(products) - 1)
+    sizes = np.sqrt(np.diag(products)[:-1]).clip(np.finfo(float).tiny)
+    scaled = products[:-1] / sizes[:, None]
+    return np.linalg.lstsq(scaled[:, :-1] / sizes, scaled[:, -1], _DEPENDENCE_TOLERANCE)[0] / sizes
+
+
 def fit_exact(rows: ColumnMoments) -> LinearModel | None:
     """The unscaled model with intercept that minimizes the squared loss; None if that is not unique."""
     covariance = rows.covariance[:-1, :-1]

@@ -4,6 +4,7 @@ The intercept is the weight of a null term that every text holds.
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from tallyfit.operators.batches import pack, sum_over_batches
 from tallyfit.operators.entries import with_marker
 from tallyfit.operators.lookup import copies_needed, measure_bytes, salted_join
-from tallyfit.runtime import broadcast_limit, materialize
+from tallyfit.runtime import broadcast_limit, cached, materialize
 
 
 def fit_term_weights(texts: DataFrame, id_column: str, rate: float = 0.1, n_steps: int = 30) -> DataFrame:
     """``term``, ``n_texts`` and ``weight`` from texts with an array ``terms`` and a numeric ``label``.
 
     A term counts once per text. While the vocabulary is within the broadcast limit, the weights travel to the
-    texts and only gradients are shuffled. Beyond it the weights stay a table and are joined in every step.
+    texts and only gradients are shuffled. Beyond it the weights stay a table, the entries are laid out once,
+    and a step moves only weights and sums.
     """
     texts = materialize(texts.select(id_column, "label", with_marker(F.array_distinct("terms")).alias("terms")))
     vocabulary = materialize(
@@ -35,9 +37,9 @@ def _descend_with_vector(texts: DataFrame, vocabulary: pa.Table, rate: float, n_
     weights = np.zeros(vocabulary.num_rows)
     if vocabulary.num_rows:
         n_texts = vocabulary["n_texts"].to_numpy().max()
-        encoded = pack(_encode(texts, vocabulary["term"]))
-        for _ in range(n_steps):
-            weights = weights - rate / n_texts * _error_sums(encoded, weights)
+        with pack(_encode(texts, vocabulary["term"])) as encoded:
+            for _ in range(n_steps):
+                weights = weights - rate / n_texts * _error_sums(encoded, weights)
     return texts.sparkSession.createDataFrame(vocabulary.append_column("weight", pa.array(weights)))
 
 
@@ -69,22 +71,39 @@ def _error_sums(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
 def _descend_with_table(
     texts: DataFrame, id_column: str, vocabulary: DataFrame, rate: float, n_steps: int
 ) -> DataFrame:
-    n_texts = vocabulary.agg(F.max("n_texts")).first()[0]
+    n_texts, n_entries = vocabulary.agg(F.max("n_texts"), F.sum("n_texts")).first()
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_copies = F.ceil(F.col("n_texts") / n_entries * n_partitions)
+    slots = materialize(vocabulary.withColumns({"slot": F.monotonically_increasing_id(), "n_copies": n_copies}))
+    entries = materialize(_salted_entries(texts, id_column, slots))
+
+    def laid_out(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
+        return cached(rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys))
+
+    listed = entries.groupBy("text", "label").agg(F.collect_list("slot").alias("slots"))
+    weights = slots.select("slot", "n_copies", F.lit(0.0).alias("weight"))
+    with laid_out(entries.drop("label"), "slot", "copy") as by_slot, laid_out(listed, "text") as by_text:
+        # Spark relies on the layout of a cached table only once it is filled.
+        by_slot.count()
+        by_text.count()
+        for _ in range(n_steps):
+            weights = materialize(_step(weights, by_slot, by_text, rate / n_texts))
+    return slots.join(weights, "slot").select("term", "n_texts", "weight")
+
+
+def _salted_entries(texts: DataFrame, id_column: str, slots: DataFrame) -> DataFrame:
+    """``(text, label, slot, copy)`` for each term of each text. A term has as many copies as it fills tasks."""
+    terms = texts.select(F.col(id_column).alias("text"), "label", F.explode("terms").alias("term"))
     # Inside a struct, the null term of the intercept joins like any other.
-    key = F.struct("term").alias("key")
-    entries = texts.select(id_column, "label", F.explode("terms").alias("term")).select(id_column, "label", key)
-    weights = vocabulary.select(key, "n_texts", F.lit(0.0).alias("weight"))
-    n_copies = copies_needed(entries, ["key"])
-    for _ in range(n_steps):
-        errors = (
-            salted_join(entries, weights.drop("n_texts"), ["key"], n_copies)
-            .groupBy(id_column, "label")
-            .agg((F.sum("weight") - F.col("label")).alias("error"), F.collect_list("key").alias("keys"))
-        )
-        changes = errors.select(F.explode("keys").alias("key"), (-rate / n_texts * F.col("error")).alias("weight"))
-        weights = materialize(
-            weights.unionByName(changes, allowMissingColumns=True)
-            .groupBy("key")
-            .agg(F.max("n_texts").alias("n_texts"), F.sum("weight").alias("weight"))
-        )
-    return weights.select("key.term", "n_texts", "weight")
+    entries, keyed = (table.withColumn("key", F.struct("term")).drop("term") for table in (terms, slots))
+    numbered = salted_join(entries, keyed, ["key"], copies_needed(entries, ["key"]))
+    return numbered.select("text", "label", "slot", F.pmod(F.xxhash64("text"), F.col("n_copies")).alias("copy"))
+
+
+def _step(weights: DataFrame, by_slot: DataFrame, by_text: DataFrame, step_size: float) -> DataFrame:
+    copies = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    sums = by_slot.join(copies.hint("merge"), ["slot", "copy"]).groupBy("text").agg(F.sum("weight").alias("sum"))
+    change = step_size * (F.col("label") - F.col("sum"))
+    changes = by_text.join(sums.hint("merge"), "text").select(F.explode("slots").alias("slot"), change.alias("weight"))
+    added = weights.unionByName(changes, allowMissingColumns=True).groupBy("slot")
+    return added.agg(F.max("n_copies").alias("n_copies"), F.sum("weight").alias("weight"))

@@ -1,9 +1,11 @@
 """Linear least squares: scaling, fitting, predicting and comparing models."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.catalog import query
+from tallyfit.catalog import command, query
 from tallyfit.functions.numbers import is_finite
 from tallyfit.functions.sampling import cyclic_group
 from tallyfit.functions.text import terms
@@ -15,12 +17,14 @@ from tallyfit.models.least_squares import (
     search_rate,
 )
 from tallyfit.models.term_weights import fit_term_weights
+from tallyfit.models.training import require_rows
 from tallyfit.operators.cleaning import scale_to_unit
 from tallyfit.operators.metrics import squared_errors
 from tallyfit.operators.moments import ColumnMoments, column_moments, moments_by_group
 from tallyfit.plans.texts import labelled, short_texts
+from tallyfit.sources.files import require_absent
 from tallyfit.sources.inline import from_rows
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_table, write_table
 
 LINE_COLUMNS = ("x1", "y")
 PLANE_COLUMNS = ("x1", "x2", "y")
@@ -35,12 +39,53 @@ def fit_line(rows: ColumnMoments | None) -> LinearModel | None:
     return fit_batch_descent(rows) if rows and rows.low[0] < rows.high[0] else None
 
 
+@command
+def train_regression_files(
+    spark: SparkSession,
+    train_path: str,
+    model_path: str,
+    target: str,
+    features: Sequence[str],
+    rate: float | None = None,
+    steps: int | None = None,
+    batch_by: str | None = None,
+    batches: int = N_MINI_BATCHES,
+) -> DataFrame:
+    """Fit a linear model to columns of Parquet files by gradient descent, save it, and report its training loss.
+
+    Rows with a value that is not finite are left out. By default 1,500 full steps at rate 0.1 fit an intercept and
+    min-max scaled features. ``batch_by`` names an integer column whose remainders make mini-batches instead: then up
+    to 1,000 steps at rate 0.001 fit the plain features.
+    """
+    require_absent(spark, model_path)
+    columns = [*features, target]
+    rows = spark.read.parquet(train_path).withColumns({name: F.col(name).cast("double") for name in columns})
+    rows = rows.where(is_finite(*columns))
+    require_rows(rows)
+    if (rate is not None and rate <= 0) or (steps is not None and steps < 1):
+        raise ValueError("the rate and the number of steps must be positive")
+    if batch_by is None:
+        model = fit_batch_descent(column_moments(rows, columns), rate or 0.1, steps or 1500)
+    else:
+        *_, (model, _, _) = descend_cyclically(rows, columns, batch_by, batches, rate or 0.001, steps or 1000)
+    model.save(spark, model_path)
+    return squared_errors(rows, {"linear": model.prediction()}, target).select("n_rows", "sse", "mse")
+
+
+@command
+def score_regression_files(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Write Parquet rows with the prediction of a saved linear model, which is null where a feature is not finite."""
+    require_absent(spark, output_path)
+    prediction = LinearModel.load(spark, model_path).prediction()
+    return write_table(spark.read.parquet(input_path).withColumn("prediction", prediction), output_path)
+
+
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
 
-def _mini_batches(observations: DataFrame) -> dict[int, ColumnMoments]:
-    return moments_by_group(observations, PLANE_COLUMNS, cyclic_group("obs_id", N_MINI_BATCHES))
+def _mini_batch_steps(observations: DataFrame) -> Iterator[tuple[LinearModel, float, float]]:
+    return descend_cyclically(observations, PLANE_COLUMNS, "obs_id", N_MINI_BATCHES)
 
 
 def _prediction(model: LinearModel | None) -> Column:
@@ -76,7 +121,7 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def linreg_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights and loss after each of up to 1,000 gradient steps over four mini-batches in turn."""
-    steps = descend_cyclically(_mini_batches(_observations(spark, data_dir)), N_MINI_BATCHES)
+    steps = _mini_batch_steps(_observations(spark, data_dir))
     rows = [(step, *model.weights, sse, mse) for step, (model, sse, mse) in enumerate(steps)]
     return from_rows(spark, rows, "step int, theta1 double, theta2 double, sse double, mse double")
 
@@ -86,10 +131,9 @@ def squared_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the batch and the mini-batch model with the constant mean by their squared residuals."""
     observations = _observations(spark, data_dir)
     models = {"batch": fit_line(column_moments(observations, LINE_COLUMNS)), "sgd": None, "mean": None}
-    if batches := _mini_batches(observations):
-        *_, (models["sgd"], _, _) = descend_cyclically(batches, N_MINI_BATCHES)
-        mean_y = ColumnMoments.pooled(list(batches.values())).mean[-1]
-        models["mean"] = LinearModel.unscaled([], [], float(mean_y))
+    if rows := column_moments(observations, PLANE_COLUMNS):
+        *_, (models["sgd"], _, _) = _mini_batch_steps(observations)
+        models["mean"] = LinearModel.unscaled([], [], float(rows.mean[-1]))
     predictions = {name: _prediction(model) for name, model in models.items()}
     return squared_errors(observations.where(is_finite(*PLANE_COLUMNS)), predictions, "y")
 

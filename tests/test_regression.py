@@ -6,11 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyfit.functions.sampling import cyclic_group
 from tallyfit.functions.text import terms
+from tallyfit.models import term_weights
 from tallyfit.models.least_squares import LinearModel, descend_cyclically, fit_batch_descent
 from tallyfit.models.term_weights import fit_term_weights
-from tallyfit.operators.moments import column_moments, moments_by_group
+from tallyfit.operators.moments import column_moments
 from tallyfit.plans import regression
 from tallyfit.plans.texts import labelled
 from tallyfit.runtime import BROADCAST_SETTING
@@ -43,13 +43,27 @@ def test_a_saved_model_keeps_its_scaling(spark, tmp_path):
 
 
 def test_row_by_row_descent_reaches_the_exact_plane_and_stops(spark):
-    batches = moments_by_group(from_rows(spark, PLANE, SCHEMA), ["x1", "x2", "y"], cyclic_group("obs_id", 4))
-    models, losses, _ = zip(*descend_cyclically(batches, 4, max_steps=5000))
+    steps = descend_cyclically(from_rows(spark, PLANE, SCHEMA), ["x1", "x2", "y"], "obs_id", 4, max_steps=5000)
+    models, losses, _ = zip(*steps)
     assert models[0].weights == pytest.approx([0.019, 0.076])
     assert models[-1].weights == pytest.approx([3, 4], abs=0.02)
     assert losses[-1] <= 0.01 < min(losses[:-1])
 
 
+@pytest.mark.parametrize("scale", [1e4, 1e5])
+def test_losses_near_a_perfect_fit_equal_those_summed_over_the_rows(spark, tmp_path, scale):
+    inputs = np.random.default_rng(0).uniform(-30, 30, (2000, 2))
+    targets, theta, expected = inputs @ [3 * scale, 4 * scale], np.zeros(2), []
+    while not expected or expected[-1] > 0.01:
+        batch = slice(len(expected) % 4, None, 4)
+        theta += 0.001 * inputs[batch].T @ (targets[batch] - inputs[batch] @ theta) / 500
+        expected.append(((targets - inputs @ theta) ** 2).sum())
+    data_dir = write_tables(tmp_path, observations=list(zip(range(2000), *inputs.T, targets)))
+    assert [row["sse"] for row in regression.linreg_sgd(spark, data_dir).collect()] == pytest.approx(expected, rel=1e-5)
+    final = regression.squared_loss(spark, data_dir).where("model = 'sgd'").first()["sse"]
+    assert final == pytest.approx(expected[-1], rel=1e-5)
+
+
 def test_exact_plane_far_from_the_origin(spark, tmp_path):
     shifted = [(number, x1 + 1e6, x2, y) for number, x1, x2, y in PLANE]
     fit = regression.linreg_optimum(spark, write_tables(tmp_path, observations=shifted)).first()
@@ -115,7 +129,18 @@ def test_one_weight_per_term(spark, data_dir):
     assert_term_weights(regression.linreg_wide_gd(spark, data_dir), data_dir, 30)
 
 
-def test_one_weight_per_term_beyond_the_broadcast_limit(spark, data_dir):
+def test_one_weight_per_term_beyond_the_broadcast_limit(spark, data_dir, monkeypatch):
+    step, shuffles = term_weights._step, []
+
+    def watched_step(*arguments):
+        weights = step(*arguments)
+        plan = weights._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan))
+        return weights
+
+    monkeypatch.setattr(term_weights, "_step", watched_step)
     texts = labelled(read_table(spark, data_dir, "short_texts")).withColumn("terms", terms("body"))
     with settings(spark, {BROADCAST_SETTING: "0"}):
-        assert_term_weights(fit_term_weights(texts, "text_id", n_steps=4), data_dir, 4)
+        assert_term_weights(fit_term_weights(texts, "text_id"), data_dir, 30)
+    # Only the sums per slot and the weights move by slot; the entries would be a third.
+    assert all(keys.count("slot") == 2 for keys in shuffles)
