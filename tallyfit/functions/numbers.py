@@ -41,3 +41,8 @@ def parse_integer(text: ColumnOrName, data_type: DataType | str = "bigint") -> C
 def sum_or_zero(column: ColumnOrName) -> Column:
     """An aggregate sum that is 0 instead of null where there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))
+
+
+def sum_of_totals(column: ColumnOrName) -> Column:
+    """An aggregate of integer totals, in which null stands for one that does not fit its type."""
+    return F.when(F.count(column) == F.count("*"), F.try_sum(column))

@@ -1,34 +1,43 @@
 """Reports on web server logs, and a stored table of request totals that daily loads keep current."""
 
+import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.catalog import command, query
-from tallyfit.functions.columns import array_literal
-from tallyfit.functions.numbers import sum_or_zero
+from tallyfit.functions.columns import array_literal, evaluate_once
+from tallyfit.functions.numbers import sum_of_totals, sum_or_zero
 from tallyfit.operators.relational import top_per_group
 from tallyfit.operators.sketches import estimate_distinct, estimate_quantiles
+from tallyfit.runtime import scratch_path
 from tallyfit.sources.access_log import FIELDS, is_anonymous, is_error, parsable_lines, parse_log_lines, utc_time
-from tallyfit.sources.tables import read_spread_table
+from tallyfit.sources.files import require_absent
+from tallyfit.sources.tables import read_spread_table, write_table
 from tallyfit.sources.text import read_lines
 from tallyfit.sources.totals import TotalsLayout, TotalsTable
 
 REQUEST_KEY = ("ip", "user_name", "request")
 TOP_REQUESTS_PER_SITE = 10
 SIZE_PERCENTILES = (50, 90, 99)
+SESSION_GAP_MINUTES = 30
 
 DAILY_TOTALS = TotalsLayout(
     schema="ip string, user_name string, request string, n_requests bigint, total_bytes bigint, last_day date",
     keys=REQUEST_KEY,
-    merges={"n_requests": F.sum, "total_bytes": F.sum, "last_day": F.max},
+    merges={"n_requests": F.sum, "total_bytes": sum_of_totals, "last_day": F.max},
 )
 
+_log = logging.getLogger(__name__)
+
 
 def traffic() -> list[Column]:
-    """The aggregates ``n_requests`` and ``total_bytes``; a line without a byte count adds 0."""
-    return [F.count("*").alias("n_requests"), sum_or_zero("n_bytes").alias("total_bytes")]
+    """The aggregates ``n_requests`` and ``total_bytes``; a line without a byte count adds 0.
+
+    A total that overflows 64 bits is null, so that one absurd line spoils its own key and does not stop the job.
+    """
+    return [F.count("*").alias("n_requests"), F.try_sum(F.coalesce("n_bytes", F.lit(0))).alias("total_bytes")]
 
 
 def with_request_key(lines: DataFrame) -> DataFrame:
@@ -63,6 +72,41 @@ def client_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
+def sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The visits of each address and user: runs of lines, by time and id, that are at most ``gap_minutes`` apart.
+
+    No visit can end inside a stretch as long as the gap, so lines are first added up per stretch. However busy a
+    visitor is, only one row per stretch of time then has to be put in order.
+    """
+    if gap_minutes < 1:
+        raise ValueError(f"the gap must be at least a minute, got {gap_minutes}")
+    visitor = ("ip", "user_name")
+    parsed = parsable_lines(lines, [*visitor, "time_text", "request", "n_bytes"])
+    timed = parsed.withColumn("time", evaluate_once(utc_time())).dropna(subset=["time"])
+    minute = F.timestamp_diff("MINUTE", F.lit("0001-01-01").cast("timestamp_ntz"), "time")
+    line = F.struct("time", "line_id", "request")
+    stretches = timed.groupBy(*visitor, F.floor(minute / gap_minutes).alias("stretch")).agg(
+        F.min(line).alias("first"), F.max(line).alias("last"), *traffic()
+    )
+
+    in_order = Window.partitionBy(*visitor).orderBy("stretch")
+    pause = F.timestamp_diff("SECOND", F.lag("last.time").over(in_order), "first.time")
+    numbered = stretches.withColumn("is_after_gap", pause > 60 * gap_minutes)
+    numbered = numbered.withColumn("session", F.count_if("is_after_gap").over(in_order))
+    visits = numbered.groupBy(*visitor, "session").agg(
+        F.min("first.time").alias("session_start"),
+        F.max("last.time").alias("session_end"),
+        F.min_by("first.request", "stretch").alias("first_request"),
+        F.max_by("last.request", "stretch").alias("last_request"),
+        *_merged_traffic(),
+    )
+    return visits.drop("session")
+
+
+def _merged_traffic() -> list[Column]:
+    return [F.sum("n_requests").alias("n_requests"), sum_of_totals("total_bytes").alias("total_bytes")]
+
+
 def merge_log_days(lines: DataFrame, table_path: str) -> None:
     """Add a load of whole ``log_day`` values to the stored request totals.
 
@@ -73,6 +117,8 @@ def merge_log_days(lines: DataFrame, table_path: str) -> None:
     merged_days = table.progress.get("days", [])
     days = {row["log_day"].isoformat(): row["log_day"] for row in lines.select("log_day").distinct().collect()}
     new_days = days.keys() - set(merged_days)
+    if skipped := sorted(days.keys() - new_days):
+        _log.warning("passed over the days that %s already holds: %s", table_path, ", ".join(skipped))
     if new_days:
         keyed = with_request_key(lines.where(F.col("log_day").isin([days[day] for day in new_days])))
         totals = keyed.groupBy(*REQUEST_KEY).agg(*traffic(), F.max("log_day").alias("last_day"))
@@ -98,6 +144,15 @@ def merge_log_files(spark: SparkSession, input_path: str, day: str, table_path:
     return read_merged_days(spark, table_path)
 
 
+@command
+def find_log_sessions(
+    spark: SparkSession, input_path: str, output_path: str, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Turn raw log files into a Parquet table of visits, which end after a pause longer than the gap."""
+    require_absent(spark, output_path)
+    return write_table(sessions(read_lines(spark, input_path), gap_minutes), output_path)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``access_log``."""
     return read_spread_table(spark, data_dir, "access_log")
@@ -127,7 +182,14 @@ def access_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the totals of known users up from request (depth 3) to user, address and the whole log (depth 0)."""
     known = parsable_lines(log_lines(spark, data_dir), [*REQUEST_KEY, "n_bytes"]).where(~is_anonymous())
     depth = sum(1 - F.grouping(name) for name in REQUEST_KEY).alias("depth")
-    return known.rollup(*REQUEST_KEY).agg(depth, *traffic()).select("depth", *REQUEST_KEY, "n_requests", "total_bytes")
+    rolled = known.groupBy(*REQUEST_KEY).agg(*traffic()).rollup(*REQUEST_KEY).agg(depth, *_merged_traffic())
+    return rolled.select("depth", *REQUEST_KEY, "n_requests", "total_bytes")
+
+
+@query
+def access_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the visits of each address and user, with their period, volume, and first and last request."""
+    return write_table(sessions(log_lines(spark, data_dir)), scratch_path(spark, "sessions"))
 
 
 @query

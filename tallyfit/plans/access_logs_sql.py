@@ -71,3 +71,20 @@ SELECT site, log_day, count(*) AS n_lines,
        count(*) - count(DISTINCT line) AS n_repeats
 FROM parsed GROUP BY site, log_day
 """
+
+SESSIONS_SQL = f"""
+WITH {PARSED_LINES},
+marked AS (
+    SELECT *, event_time - lag(event_time) OVER visitor > INTERVAL 30 MINUTE AS is_after_gap
+    FROM parsed WHERE event_time IS NOT NULL
+    WINDOW visitor AS (PARTITION BY ip, user_name ORDER BY event_time, line_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (is_after_gap) OVER (PARTITION BY ip, user_name ORDER BY event_time, line_id) AS visit
+    FROM marked
+)
+SELECT ip, user_name, min(event_time) AS session_start, max(event_time) AS session_end,
+       first(request ORDER BY event_time, line_id) AS first_request,
+       last(request ORDER BY event_time, line_id) AS last_request, {_TRAFFIC}
+FROM numbered GROUP BY ip, user_name, visit
+"""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfit.catalog import command, query
 from tallyfit.functions.columns import evaluate_once
+from tallyfit.functions.numbers import sum_of_totals
 from tallyfit.plans.access_logs import REQUEST_KEY, request_totals, traffic
 from tallyfit.sources.access_log import is_error, parse_log_lines, utc_time
 from tallyfit.sources.tables import read_table
@@ -17,12 +18,12 @@ from tallyfit.streaming.sinks import append_rows, read_appended, totals_table, u
 REQUEST_TOTALS = TotalsLayout(
     schema="ip string, user_name string, request string, n_requests bigint, total_bytes bigint",
     keys=REQUEST_KEY,
-    merges={"n_requests": F.sum, "total_bytes": F.sum},
+    merges={"n_requests": F.sum, "total_bytes": sum_of_totals},
 )
 HOURLY_TOTALS = TotalsLayout(
     schema="site string, hour_start timestamp_ntz, n_requests bigint, n_errors bigint, total_bytes bigint",
     keys=["site", "hour_start"],
-    merges={"n_requests": F.sum, "n_errors": F.sum, "total_bytes": F.sum},
+    merges={"n_requests": F.sum, "n_errors": F.sum, "total_bytes": sum_of_totals},
 )
 
 _ACCEPTED = "accepted"
@@ -72,7 +73,8 @@ def ingest_events(lines: DataFrame, folder: str) -> DataStreamWriter:
         F.when(~accepted, F.col("line")).alias("line"),
         F.when(accepted, _ACCEPTED).when(F.col("parsable"), "bad_time").otherwise("unparsable").alias("outcome"),
     )
-    return append_rows(rows, folder, partition_by=["outcome", "event_day"])
+    layout = ["outcome", "event_day"]
+    return append_rows(rows.hint("rebalance", *layout), folder, partition_by=layout)
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,7 @@ def count_nodes(plan, name):
         ("word_count", 1),
         ("aggregate_by_key", 1),
         ("access_log_stats", 1),
-        ("access_log_rollup", 1),
-        ("naive_bayes_score", 1),
+        ("access_log_rollup", 2),
         ("access_log_client_profile", 2),
         ("approx_frequent_words", 2),
     ],
@@ -51,6 +50,18 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(plan_of, name, n_shuffles):
     assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "n_models"), [("naive_bayes_score", 1), ("text_naive_bayes", 1), ("model_roundtrip", 2)]
+)
+def test_naive_bayes_scores_whole_batches_where_they_lie(plan_of, name, n_models):
+    plan = plan_of(name)
+    assert count_nodes(plan, "ArrowEvalPython") == n_models and not re.search("Exchange|Join|BatchEvalPython", plan)
+
+
+def test_only_totals_are_rolled_up(plan_of):
+    assert re.search(r"(?s)\) Exchange.*\) Expand", plan_of("access_log_rollup"))
+
+
 @pytest.mark.parametrize("name", ["parse_access_log", "access_log_rollup", "access_log_client_profile"])
 def test_a_log_line_is_matched_once(plan_of, name):
     assert plan_of(name).count("regexp_replace") == 1
