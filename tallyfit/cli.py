@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +25,23 @@ def _summary(function: Command) -> str:
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+    kind = {"type": value_type, "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None}
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, type=value_type)
+        parser.add_argument(parameter.name, **kind)
         return
     if value_type is bool:
         kind = {"action": argparse.BooleanOptionalAction}
-    else:
-        kind = {"type": value_type, "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None}
     flag = "--" + parameter.name.replace("_", "-")
     parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per file job, one to run a query and one to list the queries."""
-    parser = argparse.ArgumentParser(prog="tallyfit", description="Run a tallyfit job on Spark.")
+def build_parser(program: str, commands: Mapping[str, Command]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, and one to list the queries if they can be run."""
+    parser = argparse.ArgumentParser(prog=program, description=f"Run a {program} job on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    subcommands.add_parser("list-queries", help="List the queries and what they do.").set_defaults(job=None)
-    for name, job in {"run_query": run_query, **all_commands()}.items():
+    if run_query in commands.values():
+        subcommands.add_parser("list-queries", help="List the queries and what they do.").set_defaults(job=None)
+    for name, job in commands.items():
         summary = _summary(job)
         subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -54,8 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names."""
-    parser = build_parser()
+    """Run the file job or the query that ``argv`` names."""
+    dispatch(build_parser("tallyfit", {"run_query": run_query, **all_commands()}), argv)
+
+
+def dispatch(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the command of a :func:`build_parser` that ``argv`` names."""
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
     if job is None:

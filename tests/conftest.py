@@ -1,5 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
+import os
+
 import pytest
 
 from tallyfit.session import build_session
@@ -7,6 +9,11 @@ from tests.odd_tables import ODD_TABLES
 from tests.support import sample_dir, write_tables
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tallyfit-tests", local_cores=8, memory="4g")
