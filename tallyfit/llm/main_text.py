@@ -17,11 +17,11 @@ from tallyfit.llm.arrays import map_texts, offsets_of
 from tallyfit.llm.page_lines import HEADINGS, Block, Line, read_page
 
 # Blocks that are parts of running text, not containers of it.
-_PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-# Blocks that stay part of an article even if they are mostly a link.
-_MAY_BE_LINKS = HEADINGS | frozenset("blockquote p pre td th".split())
+_PROSE = HEADINGS | frozenset("blockquote dd dl figure li ol p pre table tbody tfoot thead tr ul".split())
+# Blocks that stay part of an article amid dense lines even if they are mostly a link.
+_MAY_BE_LINKS = frozenset("blockquote p pre td th".split())
 _HEADLINE_REACH = 4
-_ARTICLE_BONUS = 4
+_ARTICLE_BONUS = 8
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -55,7 +55,7 @@ def extract_page(html: str, sigma: float = 1.0) -> str:
     smoothed = gaussian_smooth(ratios, sigma)
     is_dense = np.maximum(smoothed, ratios) >= min(two_means_threshold(smoothed), ratios.max())
     is_text = ~is_labelled & [_reads_as_text(line, dense) for line, dense in zip(lines, is_dense, strict=True)]
-    region = _content_region(lines, blocks, n_plain * (is_dense & is_text), is_text)
+    region = _Regions(lines, blocks, is_text).around(n_plain * (is_dense & is_text))
     return "\n".join(lines[number].text for number in region if is_text[number])
 
 
@@ -82,7 +82,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
 def _labelled_lines(blocks: list[Block], n_plain: np.ndarray) -> np.ndarray:
     """Which lines the page labels as surroundings. A name is not believed on a block that wraps the content."""
     is_core = np.zeros(len(n_plain), bool)
-    is_core[[block.first for block in blocks if block.tag in ("h1", "main") and block.first < block.end]] = True
+    cores = (block for block in blocks if block.tag in ("h1", "main", "article") and not block.seems_surrounding)
+    is_core[[block.first for block in cores if block.first < block.end]] = True
     plain_before, cores_before = offsets_of(n_plain), offsets_of(is_core)
     changes = np.zeros(len(n_plain) + 1, int)
     for block in blocks:
@@ -100,48 +101,50 @@ def _reads_as_text(line: Line, is_dense: bool) -> bool:
     return is_dense and line.block.tag in _MAY_BE_LINKS
 
 
-def _content_region(lines: list[Line], blocks: list[Block], n_dense: np.ndarray, is_text: np.ndarray) -> range:
-    """The line numbers of the article around the container that holds the most dense text itself."""
-    containers = {}
-    for block in blocks:
-        is_paragraph = block.end - block.first == 1 and lines[block.first].block is block and block.article is not block
-        containers[block] = containers[block.parent] if block.parent and (is_paragraph or block.tag in _PROSE) else block
-    scores = Counter()
-    for number in np.flatnonzero(n_dense):
-        scores[containers[lines[number].block]] += n_dense[number]
-    if not scores:
-        return range(0)
-
-    def headline_near(first: int) -> int | None:
-        nearby = range(max(0, first - _HEADLINE_REACH), min(len(lines), first + 2))
-        return next((number for number in reversed(nearby) if is_text[number] and lines[number].block.tag == "h1"), None)
-
-    def weighted_score(block: Block) -> int:
-        return scores[block] * _ARTICLE_BONUS ** ((block.article is not None) + (headline_near(block.first) is not None))
-
-    core = max(scores, key=weighted_score)
-    if core.article is not None:
-        first, end = core.article.first, core.article.end
-    else:
-        first, end = _running_text(core, lines, blocks, n_dense, is_text, containers)
-    headline = headline_near(first)
-    return range(first if headline is None else min(first, headline), end)
-
-
-def _running_text(
-    core: Block,
-    lines: list[Line],
-    blocks: list[Block],
-    n_dense: np.ndarray,
-    is_text: np.ndarray,
-    containers: dict[Block, Block],
-) -> tuple[int, int]:
-    """The span of the paragraphs of ``core`` and of its siblings of the same make, on a page that marks no article."""
-    has_make = bool(core.names) or core.tag == "section"
-    kin = {core} | {
-        block for block in blocks if has_make and (block.parent, block.tag, block.names) == (core.parent, core.tag, core.names)
-    }
-    own = [number for number in np.flatnonzero(is_text) if containers[lines[number].block] in kin]
-    usual_tag = lines[max(own, key=n_dense.__getitem__)].block.tag
-    paragraphs = [number for number in own if lines[number].block.tag in _PROSE or lines[number].block.tag == usual_tag]
-    return paragraphs[0], paragraphs[-1] + 1
+class _Regions:
+    """A page's containers. Each line lies in one, within a part such as a paragraph, a list or a wrapped line."""
+
+    def __init__(self, lines: list[Line], blocks: list[Block], is_text: np.ndarray):
+        self._lines, self._blocks, self._is_text = lines, blocks, is_text
+        places = {}
+        for block in blocks:
+            if block.parent and block.article is not block and (block.tag in _PROSE or block.end == block.first + 1):
+                container, outer_part = places[block.parent]
+                places[block] = container, outer_part or block.tag
+            else:
+                places[block] = block, None
+        self._containers, self._parts = zip(*(places[line.block] for line in lines), strict=True)
+
+    def around(self, n_dense: np.ndarray) -> range:
+        """The line numbers of the article whose container holds the most of these dense characters itself."""
+        scores = Counter()
+        for number in np.flatnonzero(n_dense):
+            scores[self._containers[number]] += n_dense[number]
+        if not scores:
+            return range(0)
+        core = max(scores, key=lambda block: scores[block] * _ARTICLE_BONUS ** self._count_signs_of_article(block))
+        first, end = (core.article.first, core.article.end) if core.article else self._running_text(core, n_dense)
+        return range(min([first, *self._headlines_near(first)[-1:]]), end)
+
+    def _count_signs_of_article(self, block: Block) -> int:
+        """An article element is one, and so is a headline that does not belong to a container before this one."""
+        is_headed = any(self._containers[number].end > block.first for number in self._headlines_near(block.first))
+        return bool(block.article) + is_headed
+
+    def _headlines_near(self, first: int) -> list[int]:
+        nearby = range(max(0, first - _HEADLINE_REACH), min(len(self._lines), first + 2))
+        return [number for number in nearby if self._is_text[number] and self._lines[number].block.tag == "h1"]
+
+    def _opens_with_own_headline(self, block: Block) -> bool:
+        return self._lines[block.first].block.tag == "h1" and self._containers[block.first] is block
+
+    def _running_text(self, core: Block, n_dense: np.ndarray) -> tuple[int, int]:
+        """The span of the paragraphs of ``core`` and its siblings of the same make, where no article is marked."""
+        kin = {core}
+        if core.parent and (core.names or core.tag == "section" or self._opens_with_own_headline(core.parent)):
+            siblings = (block for block in self._blocks if block.parent is core.parent)
+            kin = {block for block in siblings if (block.tag, block.names) == (core.tag, core.names)}
+        own = [number for number in np.flatnonzero(self._is_text) if self._containers[number] in kin]
+        usual_parts = _PROSE | {self._parts[max(own, key=n_dense.__getitem__)]}
+        paragraphs = [number for number in own if self._parts[number] in usual_parts]
+        return paragraphs[0], paragraphs[-1] + 1

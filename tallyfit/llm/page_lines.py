@@ -64,6 +64,7 @@ class Block:
     article: "Block | None" = None
     is_surrounding: bool = False
     seems_surrounding: bool = False
+    seems_content: bool = False
 
 
 @dataclass
@@ -184,7 +185,8 @@ def _hides_inline(attributes: dict[str, str]) -> bool:
 def _describe_block(tag: str, attributes: dict[str, str], parent: Block, first: int) -> Block:
     block = Block(tag, parent, first, names=attributes.get("class", ""), article=parent.article)
     words = _name_words(attributes) if attributes and tag not in {*HEADINGS, "html", "body", "main"} else set()
-    is_outside_article = parent.article is None and parent.tag != "main" and _ARTICLE_WORDS.isdisjoint(words)
+    block.seems_content = tag == "main" or not _ARTICLE_WORDS.isdisjoint(words)
+    is_outside_article = not (parent.article or parent.seems_content or block.seems_content)
     block.is_surrounding = (
         tag in _SURROUNDING_TAGS
         or (tag == "header" and is_outside_article)

@@ -21,6 +21,8 @@ PARTS = {
     "closing": "".join(PARAGRAPHS[2:]),
     "unclosed": "".join(f"<P>{block}" for block in BLOCKS[1:]),
     "divs": "".join(f"<div>{block}</div>" for block in BLOCKS[1:]),
+    "wrapped": "".join(f"<div>{paragraph}</div>" for paragraph in PARAGRAPHS),
+    "cells": f"<table><tr><td>{BLOCKS[3]}<td>{BLOCKS[4]}<tr><td>{BLOCKS[5]}</table>",
     "breaks": "<br><br>".join(BLOCKS[1:]),
     "menu": "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(8, 4).split()) + "</ul>",
     "aside": prose(25, 5),
@@ -36,6 +38,9 @@ LAYOUTS = {
     "flat": "<div>{menu}</div><div>{aside}</div>{headline}{paragraphs}<div>{menu}</div><div>{aside}</div>",
     "table": "<table><tr><td>{menu}<td>{headline}{breaks}<td>{menu}{aside}<tr><td>{aside}</table>",
     "divs": "<div>{menu}</div><div>{headline}{divs}</div><div>{menu}</div>",
+    "wrapped": "<div>{menu}</div><div>{headline}{wrapped}</div><div><p>{aside}</p></div>",
+    "halves": "<div>{menu}</div><div>{headline}<div>{opening}</div><div>{closing}</div></div><div>{comments}</div>",
+    "closing table": '<div>{menu}</div><div class="story"><header>{headline}</header>{opening}{cells}</div>{aside}',
     "sections": "<div>{menu}</div>{headline}<section>{opening}</section><div>{menu}</div><section>{closing}</section>",
     "wrapping form": "<form><div>{menu}</div><div>{headline}{paragraphs}</div><form>{aside}<input></form></form>",
     "unclosed": "<head><title>{aside}</title><body><nav>{menu}</nav></span><div>{headline}{unclosed}",
@@ -54,6 +59,11 @@ def test_inline_markup_references_and_white_space():
     assert extract_page(f"<article>{page}</article>") == "café & bold link <p> 🎉\none\ntwo"
 
 
+def test_a_short_article_beats_the_longer_text_after_it():
+    page = "<div><h1>A headline</h1><p>{aside}</p></div><div><p>{aside}<p>{aside}<p>{aside}</div>".format(**PARTS)
+    assert extract_page(page) == f"A headline\n{PARTS['aside']}"
+
+
 def test_a_page_without_an_article_is_empty():
     assert extract_page("<div>{menu}</div><form>{aside}</form><footer>{aside}</footer>".format(**PARTS)) == ""
 
@@ -81,8 +91,9 @@ def test_broken_markup_gives_clean_lines(pieces):
 def test_odd_rows(spark):
     long_text = prose(200_000, 1)
     expected = [(None, ""), ("", ""), ("plain", "plain"), ("plain", "plain"), ("<div>" * 20_000 + long_text, long_text)]
-    expected.append((f"<p>a &#{'9' * 5000}; b</p>", "a � b"))
-    pages = with_clashing_columns(spark.createDataFrame([(page, "old") for page, _ in expected], "html string, text string"))
+    expected.append((f"<p>a &#{'9' * 5000}; b</p>", "a \ufffd b"))
+    rows = [(page, "old") for page, _ in expected]
+    pages = with_clashing_columns(spark.createDataFrame(rows, "html string, text string"))
     result = extract_main_text(pages)
     assert result.columns == pages.columns and "Exchange" not in physical_plan(result)
     assert [(row.html, row.text) for row in result.collect()] == expected
