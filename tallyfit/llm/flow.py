@@ -115,4 +115,4 @@ def plan_transfers(
         network.add((*hubs[shard], "in"), ("new", shard), total)
         network.add(("new", shard), "sink", capacity)
     transfers = [Transfer(path[0][1], path[-2][1], amount) for path, amount in network.solve("source", "sink")]
-    return sorted(transfers, key=lambda transfer: (transfer.source, transfer.source != transfer.target, transfer.target))
+    return sorted(transfers, key=lambda move: (move.source, move.source != move.target, move.target))

@@ -4,6 +4,7 @@ Each test gives a p-value that is about uniform for random tokens, and small for
 """
 
 import string
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -71,7 +72,7 @@ def _class_uniformity(token: Column, symbols: Column) -> Column:
 def _runs(ranks: Column, symbols: Column) -> Column:
     """A random token changes between the halves of its alphabet at every second step."""
     middle, n_steps = (F.length(symbols) + 1) / 2, F.size(ranks) - 1
-    n_changes = _total(_neighbours(ranks, lambda rank, following: ((rank < middle) != (following < middle)).cast("int")))
+    n_changes = _total(_neighbours(ranks, lambda rank, later: ((rank < middle) != (later < middle)).cast("int")))
     return 2 * _normal_tail(F.abs(2 * n_changes - n_steps) / F.sqrt(n_steps))
 
 
@@ -86,7 +87,7 @@ def _serial_correlation(ranks: Column) -> Column:
     return let(let(_total(ranks) / n_symbols, lambda mean: F.transform(ranks, lambda rank: rank - mean)), of_centred)
 
 
-def _neighbours(values: Column, combine) -> Column:
+def _neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     n_pairs = F.size(values) - 1
     return F.zip_with(F.slice(values, 1, n_pairs), F.slice(values, 2, n_pairs), combine)
 

@@ -6,7 +6,6 @@ whole and are only listed under their new shard. The files that a block boundary
 is changed or removed, and the old layout stays valid.
 """
 
-import json
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -61,7 +60,7 @@ class ShardLayout:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Record the layout in one file that readers see whole or not at all."""
-        files.write_json(spark, f"{folder}/layout.json", {"schema": json.loads(self.schema.json()), "files": self.files})
+        files.write_json(spark, f"{folder}/layout.json", {"schema": self.schema.jsonValue(), "files": self.files})
 
     def read(self, spark: SparkSession, only: Sequence[int] | None = None) -> DataFrame:
         """Each whole row as the struct ``row``, with its ``shard``, its ``slot`` there from 0, and its ``file``.

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "it's  they'll   we've\n\n\nDone.  ",
     "naïve café, İstanbul ẞ ǅ",
     "日本語のテキスト、それから 한국어",
-    "👩‍👩‍👧 🎉🎉 é﻿",
-    "no break　 wide  next\u0085 line\x1c\x00 end",
+    "👩\u200d👩\u200d👧 🎉🎉 e\u0301\ufeff",
+    "no\u00a0break\u3000 wide\u2028 next\u0085 line\x1c\x00 end",
     "12345 67.89, <|endoftext|>",
     "x" * 5000,
 ]

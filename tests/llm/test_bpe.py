@@ -63,10 +63,11 @@ def test_odd_texts_round_trip_with_offsets(spark, vocabulary, tokenizer):
 
 def test_split_characters_and_unknown_ids_are_decoded(spark, vocabulary, tokenizer):
     ids = tokenizer.encode("a🎉").ids
-    lists = spark.createDataFrame([(ids[:-1],), (ids[-1:],), ([64, None, -1, 10**6, 50256],), (None,)], "ids array<int>")
-    head, tail, odd, null = lists.select(bpe.decode_bytes("ids", vocabulary), bpe.decode_text("ids", vocabulary)).collect()
+    lists = spark.createDataFrame(zip([ids[:-1], ids[-1:], [64, None, -1, 10**6, 50256], None]), "ids array<int>")
+    decoded = lists.select(bpe.decode_bytes("ids", vocabulary), bpe.decode_text("ids", vocabulary))
+    head, tail, odd, null = decoded.collect()
     assert head[0] + tail[0] == "a🎉".encode()
-    assert [head[1], tail[1], odd[1], null[1]] == ["a�", "�", "a���<|endoftext|>", ""]
+    assert [head[1], tail[1], odd[1], null[1]] == ["a\ufffd", "\ufffd", "a\ufffd\ufffd\ufffd<|endoftext|>", ""]
 
 
 def test_no_rows_give_no_rows(spark, vocabulary):

@@ -59,7 +59,8 @@ def test_the_search_equals_brute_force(spark, monkeypatch, radius, planned_for):
     draw = random.Random(radius)
     centres = [draw.getrandbits(64) for _ in range(20)] + [0] * 20
     words = [with_flipped_bits(draw.choice(centres), draw.randrange(5), draw) for _ in range(400)]
-    rows = spark.createDataFrame([(word, "kept", -1) for word in [*words, None]], "fingerprint long, node string, n_near int")
+    schema = "fingerprint bigint, node string, n_near int"
+    rows = spark.createDataFrame([(word, "kept", -1) for word in [*words, None]], schema)
 
     pairs = [(*pair, bits_apart(*pair)) for pair in combinations(sorted(set(words)), 2) if bits_apart(*pair) <= radius]
     assert sorted(map(tuple, near_pairs(rows, radius, tile_size=16).collect())) == pairs

@@ -56,7 +56,7 @@ def test_mixtures_get_their_languages_and_shares(spark, model):
 
 
 def test_odd_texts_are_judged_each_by_itself(spark, model):
-    texts = [None, "", " 12 ?! 🎉 ́", "日本語のテキスト" * 9, "ka", "ka", f"{speak('aa', 90)} {speak('bb', 70)}"]
+    texts = [None, "", " 12 ?! 🎉 \u0301", "日本語のテキスト" * 9, "ka", "ka", f"{speak('aa', 90)} {speak('bb', 70)}"]
     found = identify(spark, model, texts)
     assert list(map(tuple, found[:3])) == [("und", 0.0, {})] * 3
     assert found[3].lang in model.languages and found[3].score == 0 and found[4].lang == "aa"
@@ -64,7 +64,8 @@ def test_odd_texts_are_judged_each_by_itself(spark, model):
 
 
 def test_the_filter_keeps_wanted_languages_and_their_mixtures(spark, model):
-    texts = [speak("aa", 300), speak("bb", 300), " ".join(speak(name, 200) for name in SYLLABLES), None, "1", "日本語" * 50]
+    mixed = " ".join(speak(name, 200) for name in SYLLABLES)
+    texts = [speak("aa", 300), speak("bb", 300), mixed, None, "1", "日本語" * 50]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     kept = keep_languages(docs, model)
     assert kept.columns == docs.columns and physical_plan(kept).count("over_chunks(") == 1
@@ -75,7 +76,8 @@ def test_the_filter_keeps_wanted_languages_and_their_mixtures(spark, model):
 def test_nothing_to_learn_from(spark):
     unlearned = LanguageModel.fit(spark.createDataFrame([], SCHEMA))
     assert identify(spark, unlearned, ["word"])[0].lang == "und"
-    assert [row.text for row in keep_languages(documents(spark, enumerate(["word", "1"])), unlearned).collect()] == ["word"]
+    kept = keep_languages(documents(spark, enumerate(["word", "1"])), unlearned)
+    assert [row.text for row in kept.collect()] == ["word"]
 
 
 def test_held_out_sample_documents_are_recognised(spark, sample):
