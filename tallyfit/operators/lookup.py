@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.functions.numbers import sum_or_zero
@@ -17,17 +17,20 @@ _KEY_BUCKETS = 16_384
 _SALT = "_salt"
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return _WORD_BYTES * (1 + F.coalesce(F.array_size(field.name), F.lit(0)))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        element_bytes = _value_bytes(F.get(value, 0), kind.elementType).cast("bigint")
+        return _WORD_BYTES + element_bytes * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return _WORD_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     return F.lit(_WORD_BYTES)
 
 
 def total_bytes(table: DataFrame) -> Column:
-    """An aggregate for the size in memory of a table of numbers, strings and arrays of numbers."""
-    return sum_or_zero(sum(_field_bytes(field) for field in table.schema))
+    """An aggregate for the size in memory of a table of numbers, strings, structs and arrays of equal elements."""
+    return sum_or_zero(sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema))
 
 
 def measure_bytes(table: DataFrame) -> int:
