@@ -1,5 +1,6 @@
 """Connected components: of a whole table of links with joins, and of one task's links with numpy."""
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -8,21 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.scratch import Scratch
 
+_EDGES_PER_TASK = 250_000
+
 
 def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, label)`` for every node that the two bigint columns of ``links`` join to another.
 
     The label is one of the component's nodes. Each round merges the nodes that have the same first neighbour
     in a fresh pseudo-random order (randomised contraction, Bögeholz, Brand and Todor 2020). The graph never
-    grows, and loses a quarter of its nodes or more in an average round, whatever its shape.
+    grows, and loses a quarter of its nodes or more in an average round, whatever its shape. The number of tasks
+    shrinks with it.
     """
     edges = scratch.store(_distinct_edges(links))
     rounds = []
-    while not edges.isEmpty():
-        labels = scratch.store(_first_neighbours(edges, seed=len(rounds)))
+    while n_tasks := math.ceil(edges.count() / _EDGES_PER_TASK):
+        edges = edges.coalesce(n_tasks)
+        labels = scratch.store(_first_neighbours(edges, seed=len(rounds)).coalesce(n_tasks)).coalesce(n_tasks)
         rounds.append(labels)
         merged = edges.join(labels.toDF("low", "low_label"), "low").join(labels.toDF("high", "high_label"), "high")
-        edges = scratch.store(_distinct_edges(merged.select("low_label", "high_label")))
+        edges = scratch.store(_distinct_edges(merged.select("low_label", "high_label")).coalesce(n_tasks))
     if not rounds:
         return edges.toDF("node", "label")
     return scratch.store(reduce(lambda later, earlier: relabel(earlier, later), reversed(rounds)))

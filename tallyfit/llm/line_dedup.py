@@ -10,21 +10,24 @@ group are compared with the rest of the bucket. Texts are fetched for candidates
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import let
 from tallyfit.llm.buckets import TILE_SIZE, block_masks, bucket_tiles, masked_buckets
-from tallyfit.llm.components import component_minimum, label_components, with_labels
-from tallyfit.llm.documents import ROW_KEY, computed, join_classes, keyed_rows
+from tallyfit.llm.components import label_components, relabel
+from tallyfit.llm.documents import ROW_KEY, computed, keyed_rows
 from tallyfit.llm.scratch import Scratch, store
 from tallyfit.llm.simhash import hamming_distance
 from tallyfit.operators.lookup import lookup_join
 
 _PLACE = (*ROW_KEY, "line_no")
 _CONTENT = ("digest", "fingerprint")
-_WORDS_PER_PIECE = 16
+_SKETCH = ("node", "fingerprint", "length")
+_WORDS_AHEAD = 6
+_CHARACTERS_COUNTED = 24
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class LineMatching:
     edit distance over the longer length is at least ``min_similarity``.
 
     The defaults make 10 keys of 25 bits or more, and find a single changed word in about 6 of 10 lines of 35 words
-    and 9 of 10 lines of 110. From some billions of distinct lines, 3 of 6 blocks (20 keys of 32 bits) cost less.
+    and 9 of 10 lines of 110. Chance meetings grow with the square of the number of distinct lines, so from
+    about a hundred million, 3 of 6 blocks (20 keys of 32 bits) cost less, and later 4 of 7 or 5 of 8.
     """
 
     min_similarity: float = 0.8
@@ -48,44 +52,74 @@ class LineMatching:
 
 def line_words(line: Column) -> Column:
     """The lower-case runs of letters and digits in a line."""
-    return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[^a-z \p{L}\p{M}\p{N}]+", " "), " "), "")
 
 
 def within_edits(first: Column, second: Column, max_edits: Column) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits``.
 
-    The distances between corresponding pieces add up to an upper bound in linear time. That settles most true
-    matches, and only the others need the quadratic comparison of the whole strings.
+    One walk through both finds words that they share in order, and the rest of their lengths is an upper bound.
+    The surplus of some characters in one of them is a lower bound. These settle most pairs in linear time, and only
+    the others need the quadratic comparison.
     """
 
-    def piece_distance(own: Column, other: Column) -> Column:
-        return F.when(own == other, 0).otherwise(F.coalesce(F.levenshtein(own, other), F.length(F.nvl(own, other))))
+    def shared_length(other_words: Column) -> Column:
+        def advance(walk: Column, word: Column) -> Column:
+            # The upper half of a walk counts the other words passed, and the lower half the characters shared.
+            n_passed = F.shiftright(walk, 32).cast("int")
+            ahead = F.array_position(F.slice(other_words, n_passed + 1, _WORDS_AHEAD), word)
+            step = F.when(F.get(other_words, n_passed) == word, 1).otherwise(F.when(ahead > 0, ahead))
+            return F.coalesce(walk + F.shiftleft(step, 32) + F.length(word) + 1, walk)
 
-    pattern = F.lit(f"(?:[^ ]+ *| +){{1,{_WORDS_PER_PIECE}}}")
-    distances = F.zip_with(*(F.regexp_extract_all(text, pattern, 0) for text in (first, second)), piece_distance)
-    bound = F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
-    return F.when(bound <= max_edits, True).otherwise(F.call_function("levenshtein", first, second, max_edits) >= 0)
+        return F.aggregate(F.split(first, " "), F.lit(0).cast("bigint"), advance) % 2**32
 
+    def add_surplus(total: Column, character: Column) -> Column:
+        own, other = (F.octet_length(text) - F.octet_length(F.replace(text, character)) for text in (first, second))
+        return total + F.greatest(F.try_divide(own - other, F.octet_length(character)), F.lit(0.0))
 
-def fingerprint_lines(keyed: DataFrame) -> DataFrame:
-    """One row per line that has a word: its place, ``digest``, ``fingerprint``, ``length`` and ``n_words``."""
+    upper = F.length(first) + F.length(second) + 2 - 2 * let(F.split(second, " "), shared_length)
+    lower = F.aggregate(F.array_distinct(F.split(first.substr(1, _CHARACTERS_COUNTED), "")), F.lit(0.0), add_surplus)
+    exact = F.call_function("levenshtein", first, second, max_edits) >= 0
+    return F.when(upper <= max_edits, True).when(lower > max_edits, False).otherwise(exact)
+
+
+def fingerprint_lines(keyed: DataFrame, counter_bits: int) -> DataFrame:
+    """One row per line that has a word: its place, ``digest``, ``length``, ``n_words`` and ``fingerprint``.
+
+    Each sum holds the counters of several bits side by side. The fingerprint is null for a line with more words than
+    they can count. Repeated rows vote together within a partition, and need counters of 32 bits.
+    """
+    ones, top = sum(1 << bit for bit in range(0, 64, counter_bits)), counter_bits - 2
+    is_countable = F.col("n_words") < 2 ** (top + 1) - 1
     lines = keyed.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.select(*_PLACE, computed(words=line_words(F.col("line"))))
     summary = computed(
         digest=F.xxhash64("words"), length=F.length(F.concat_ws(" ", "words")), distinct=F.array_distinct("words")
     )
     words = worded.select(*_PLACE, summary).select("*", F.explode("distinct").alias("word"))
-    hashed = words.select("*", F.size("distinct").alias("n_words"), computed(hash=F.xxhash64("word")))
-
-    # Each sum counts two bits, 32 places apart. Counting per input partition keeps repeated rows from overflowing it.
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**32 + 1)).alias(f"votes_{bit}") for bit in range(32)]
-    votes = hashed.withColumn("origin", F.spark_partition_id()).groupBy(*_PLACE, "digest", "length", "n_words", "origin")
-    majorities = (
-        f"shiftleft(CAST(2 * ((votes_{bit % 32} >> {bit // 32 * 32}) & {2**32 - 1}) > n_votes AS BIGINT), {bit})"
-        for bit in range(64)
+    sized = words.withColumns({"n_words": F.size("distinct"), "origin": F.spark_partition_id()})
+    hashed = sized.select("*", computed(hash=F.when(is_countable, F.xxhash64("word")).otherwise(0)))
+
+    sums = {f"votes_{bit}": F.shiftrightunsigned("hash", bit).bitwiseAND(ones) for bit in range(counter_bits)}
+    votes = hashed.groupBy(*_PLACE, "digest", "length", "n_words", "origin").agg(
+        F.count("*").alias("n_votes"), *(F.sum(bits).alias(name) for name, bits in sums.items())
     )
-    counted = votes.agg(F.count("*").alias("n_votes"), *sums)
-    return counted.select(*_PLACE, "digest", "length", "n_words", F.expr(" | ".join(majorities)).alias("fingerprint"))
+    # With this head start, a counter reaches its top bit exactly if it has over half of the votes.
+    head_start = (2**top - 1 - F.shiftright("n_votes", 1)) * ones
+    won = (F.shiftright(F.col(name) + head_start, top).bitwiseAND(ones) for name in sums)
+    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(F.shiftleft, won, range(counter_bits)))
+    return votes.select(*_PLACE, "digest", "length", "n_words", F.when(is_countable, fingerprint).alias("fingerprint"))
+
+
+def _store_occurrences(keyed: DataFrame, has_unique_ids: bool, scratch: Scratch) -> DataFrame:
+    """Count with the cheaper narrow counters where they are enough. The fingerprints are the same either way."""
+    occurrences = scratch.store(fingerprint_lines(keyed, counter_bits=16 if has_unique_ids else 32))
+    overflowed = occurrences.where(F.col("fingerprint").isNull())
+    if overflowed.isEmpty():
+        return occurrences
+    again = scratch.store(overflowed.groupBy(*ROW_KEY).count())
+    wide = fingerprint_lines(lookup_join(keyed, again, ROW_KEY).dropna(subset="count"), counter_bits=32)
+    return occurrences.join(again, list(ROW_KEY), "anti").unionByName(scratch.store(wide))
 
 
 def find_repeated_lines(
@@ -97,17 +131,19 @@ def find_repeated_lines(
 ) -> DataFrame:
     """The ``ROW_KEY`` of each document that loses lines, and their numbers from 0 as the array ``repeated``."""
     keyed = keyed_rows(docs, id_col, text_col)
+    has_unique_ids = docs.groupBy(id_col).agg(F.count("*").alias("n_rows")).where("n_rows > 1").isEmpty()
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(fingerprint_lines(keyed)).withColumn("place", F.struct(*_PLACE))
+        occurrences = _store_occurrences(keyed, has_unique_ids, scratch).withColumn("place", F.struct(*_PLACE))
         distinct = occurrences.groupBy(*_CONTENT, "length", "n_words")
         distinct = distinct.agg(F.min("place").alias("first"), F.count("*").alias("n_places"))
         lines = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         labels = _Linker(keyed, lines, matching, scratch, tile_size).label_lines()
-        grouped = lines.join(component_minimum(lines, labels, "first", scratch), "node", "left")
-        keepers = grouped.where("n_places > 1 OR minimum != first")
-        keepers = scratch.store(keepers.select(*_CONTENT, F.coalesce("minimum", "first").alias("keeper")))
-        surplus = join_classes(occurrences, keepers, *_CONTENT).where("place != keeper")
+        linked = scratch.store(lookup_join(lines, labels, ["node"]).where("n_places > 1 OR label IS NOT NULL"))
+        grouped = linked.withColumn("label", F.coalesce("label", "node"))
+        firsts = scratch.store(grouped.groupBy("label").agg(F.min("first").alias("keeper")))
+        keepers = scratch.store(grouped.join(firsts, "label").select(*_CONTENT, "keeper"))
+        surplus = lookup_join(occurrences, keepers, _CONTENT).where("place != keeper")
         return store(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("repeated")))
 
 
@@ -155,32 +191,39 @@ class _Linker:
     def label_lines(self) -> DataFrame:
         followers = self.scratch.store(self._followers())
         labels = label_components(self._verified(self._pairs_with_pivots(followers)), self.scratch)
-        further_links = self._verified(self._pairs_with_strays(followers, labels))
-        return label_components(labels.union(further_links), self.scratch)
+        links = self.scratch.store(self._verified(self._pairs_with_strays(followers, labels)))
+        if links.isEmpty():
+            return labels
+        half_labelled = relabel(links.toDF("label", "other"), labels).select("other", "label")
+        merged = label_components(relabel(half_labelled.toDF("label", "other"), labels), self.scratch)
+        return self.scratch.store(relabel(labels, merged).union(merged).distinct())
 
     def _followers(self) -> DataFrame:
-        """``(bucket, node, pivot)`` for all lines of a bucket but its pivot, which is picked pseudo-randomly."""
+        """The sketches of a bucket's lines beside that of its ``pivot``, which is picked pseudo-randomly."""
         masks = block_masks(self.matching.n_blocks, self.matching.key_blocks)
         buckets = F.explode(masked_buckets(F.col("fingerprint"), masks)).alias("bucket")
-        entries = self.lines.where(F.col("n_words") >= self.matching.min_words).select("node", buckets)
-        counts = entries.groupBy("bucket").count()
-        shared = self.scratch.store(counts.where("count > 1"))
-        members = self.scratch.store(lookup_join(entries, shared, ["bucket"]).where("count > 1").drop("count"))
-        pivots = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("pivot"))
-        return members.join(self.scratch.store(pivots), "bucket").where("node != pivot")
+        entries = self.lines.where(F.col("n_words") >= self.matching.min_words).select(*_SKETCH, buckets)
+        counts = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("fingerprint").alias("differing"))
+        # Most buckets of two are met by chance, which their differing bits show at once.
+        is_near_pair = (F.col("size") == 2) & (F.bit_count("differing") <= self.matching.max_distance)
+        shared = self.scratch.store(counts.where(is_near_pair | (F.col("size") > 2)).drop("differing"))
+        members = self.scratch.store(lookup_join(entries, shared, ["bucket"]).dropna(subset="size").drop("size"))
+        pivot = F.struct(*(F.min_by(name, F.xxhash64("node")).alias(name) for name in _SKETCH)).alias("pivot")
+        pivots = self.scratch.store(members.groupBy("bucket").agg(pivot))
+        return members.join(pivots, "bucket").where("node != pivot.node")
 
     def _pairs_with_pivots(self, followers: DataFrame) -> DataFrame:
-        sketches = self.lines.select("node", F.struct("fingerprint", "length").alias("own"))
-        pairs = followers.select("node", "pivot").distinct().join(sketches, "node")
-        pairs = pairs.join(sketches.toDF("pivot", "other"), "pivot")
-        return pairs.where(self._may_match(F.col("own"), F.col("other"))).select("node", "pivot")
+        close = followers.where(self._may_match(F.struct(*_SKETCH), F.col("pivot")))
+        return close.select("node", F.col("pivot.node").alias("partner"))
 
     def _pairs_with_strays(self, followers: DataFrame, labels: DataFrame) -> DataFrame:
         """The pairs that could still join two groups. One line of each lies outside the group of its pivot."""
-        placed = with_labels(followers, labels).join(labels.toDF("pivot", "pivot_label"), "pivot", "left")
-        is_stray = ~F.col("label").eqNullSafe(F.col("pivot_label"))
-        entries = self.scratch.store(placed.select("bucket", "node", is_stray.alias("is_home")))
-        details = with_labels(self.lines.select("node", "fingerprint", "length"), labels)
+        labelled = lookup_join(followers.withColumn("pivot", F.col("pivot.node")), labels, ["node"])
+        placed = lookup_join(labelled, labels.toDF("pivot", "pivot_label"), ["pivot"])
+        label = F.coalesce("label", "node").alias("label")
+        is_stray = ~label.eqNullSafe(F.col("pivot_label"))
+        marked = self.scratch.store(placed.select("bucket", *_SKETCH, label, is_stray.alias("is_home")))
+        entries, details = marked.select("bucket", "node", "is_home"), marked.select(*_SKETCH, "label").distinct()
         tiles = bucket_tiles(entries, self.scratch, details, self.tile_size)
         line = F.col("line")
         partners = F.filter("homes", lambda stray: self._may_match(line, stray) & (stray["label"] != line["label"]))
@@ -208,7 +251,8 @@ class _Linker:
 
     def _texts(self, nodes: DataFrame) -> DataFrame:
         """``(node, line)``: the normalised text of the given nodes, read from their first occurrences."""
-        places = self.lines.join(nodes.distinct(), "node", "semi").select("node", "first.*")
+        counted = self.scratch.store(nodes.groupBy("node").count())
+        places = lookup_join(self.lines, counted, ["node"]).dropna(subset="count").select("node", "first.*")
         wanted = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
         docs = lookup_join(self.keyed.drop("row"), self.scratch.store(wanted), ROW_KEY).dropna(subset="wanted")
         found = docs.select("wanted", computed(lines=F.split("text", "\n"))).select("lines", F.inline("wanted"))

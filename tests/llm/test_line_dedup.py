@@ -1,6 +1,7 @@
 """Fuzzy line dedup against all pairs of lines."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import duckdb
@@ -74,7 +75,12 @@ def test_groups_equal_those_of_all_pairs(spark):
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_odd_rows_need_no_python(spark, monkeypatch, broadcast_bytes):
     plans, write = [], scratch._write_and_reread
-    monkeypatch.setattr(scratch, "_write_and_reread", lambda rows, path: plans.append(physical_plan(rows)) or write(rows, path))
+
+    def watched_write(rows, path):
+        plans.append(physical_plan(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write_and_reread", watched_write)
     long_line, many_lines = prose(30_000, 1), [f"line {number}" for number in range(20_000)]
     cases = [
         (None, "Shared line\nno id", "no id", 1),
@@ -95,7 +101,14 @@ def test_odd_rows_need_no_python(spark, monkeypatch, broadcast_bytes):
     assert result.columns == [*docs.columns, "n_removed"]
     found = [(row.doc_id, row.text, row.n_removed, row.repeated) for row in result.collect()]
     assert sorted(found, key=str) == sorted(((key, text, count, "repeated") for key, _, text, count in cases), key=str)
-    assert not any(word in plan for plan in [*plans, physical_plan(result)] for word in ("Python", "Arrow", "Cartesian"))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)]))
+
+
+def test_votes_beyond_the_narrow_counters_give_the_same_fingerprints(spark):
+    endless, short = " ".join(f"w{number}" for number in range(40_000)), prose(60, 1)
+    rows = [(1, endless), (2, with_changed_word(endless, 1)), *[(3, short)] * 1000, (4, short)]
+    result = drop_repeated_lines(documents(spark, rows).coalesce(1), count_col="n_removed")
+    assert dict(result.groupBy("doc_id").sum("n_removed").collect()) == {1: 0, 2: 1, 3: 0, 4: 1}
 
 
 def test_no_line_of_the_sample_stays_twice(spark, sample):
