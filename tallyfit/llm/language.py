@@ -14,20 +14,22 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
 from tallyfit.llm.arrays import CHUNK_BYTES, map_texts, offsets_of, run_indexes, text_chunks
 from tallyfit.operators.batches import sum_over_batches
-from tallyfit.runtime import broadcast_limit
+from tallyfit.sources import files
 
 UNDETERMINED = "und"
 _MAX_ORDER = 4
 _SPAN_LENGTH = 16
 _EM_STEPS = 10
 _UNSEEN_SHARE = 0.1
-_CELL_BYTES = 4
+# Every task gets the model, which has at most 2 ** 24 numbers of four bytes.
+_MODEL_BITS = 24
+_MIN_HASH_BITS = 8
 _SPREAD = np.uint32(0x9E3779B1)
 _RESULT = "struct<lang string, score double, shares map<string, double>>"
 
@@ -101,15 +103,16 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, text_col: str = "text", label_col: str = "lang", hash_bits: int = 16) -> Self:
         """Count the n-grams of all rows that have a label and a letter, in ``2 ** hash_bits`` buckets per language.
 
-        The model must fit the broadcast limit, which by default allows 256 languages. It has none if there is no
-        such row. Repeated rows count each time.
+        Beyond 256 languages each gets fewer buckets, so that the model stays within 64 MiB. It has no language if
+        there is no such row. Repeated rows count each time.
         """
         label, text = F.col(label_col).cast("string"), F.make_valid_utf8(text_col)
         labelled = docs.select(label.alias("label"), text.alias("text")).where(F.col("label") != UNDETERMINED)
-        most = broadcast_limit(docs.sparkSession) // (_CELL_BYTES << hash_bits)
+        most = 1 << (_MODEL_BITS - _MIN_HASH_BITS)
         labels = sorted(row.label for row in labelled.select("label").distinct().take(most + 1))
         if len(labels) > most:
-            raise ValueError(f"over {most} languages exceed the broadcast limit; raise it or lower hash_bits")
+            raise ValueError(f"{label_col} has over {most} values; are they languages?")
+        hash_bits = min(hash_bits, _MODEL_BITS - (len(labels) - 1).bit_length())
         shape = (len(labels), 1 << hash_bits)
 
         def count_ngrams(batch: pa.RecordBatch) -> np.ndarray:
@@ -126,6 +129,19 @@ class LanguageModel:
         log_ratios = np.log(_UNSEEN_SHARE + (1 - _UNSEEN_SHARE) * ratios).astype(np.float32)
         return cls(tuple(labels[number] for number in learned), log_ratios)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        for number, log_ratios in enumerate(self.log_ratios):
+            files.write_json(spark, f"{path}/{number}.json", log_ratios.tolist())
+        files.write_json(spark, f"{path}/languages.json", self.languages)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored."""
+        languages = tuple(files.read_json(spark, f"{path}/languages.json"))
+        rows = [np.float32(files.read_json(spark, f"{path}/{number}.json")) for number in range(len(languages))]
+        return cls(languages, np.array(rows))
+
     def identify(self, text: ColumnOrName, penalty: float = 4.0) -> Column:
         """A struct for each whole text: the ``shares`` of its languages, the main ``lang``, and its share as ``score``.
 

@@ -26,6 +26,7 @@ from tallyfit.llm.scratch import Scratch
 from tallyfit.operators.lookup import lookup_join
 from tallyfit.operators.ordering import running_totals
 from tallyfit.sources import files
+from tallyfit.sources.inline import from_rows
 
 _PLACE = ("shard", "slot")
 _LARGEST_GROUP_SHARE = 0.01
@@ -74,7 +75,7 @@ class ShardLayout:
         places = places if only is None else [places[number] for number in only]
         table = spark.read.schema(self.schema).parquet(*(_literal_path(uri) for uri, *_ in places))
         rows = table.select(F.struct("*").alias("row"), *_origin(table))
-        listed = spark.createDataFrame(places, "uri string, file int, shard int, first_slot bigint")
+        listed = from_rows(spark, places, "uri string, file int, shard int, first_slot bigint")
         placed = lookup_join(rows, listed, ["uri"], table_bytes=sum(len(uri) + 32 for uri, *_ in places))
         return placed.select("row", "shard", (F.col("first_slot") + F.col("row_index")).alias("slot"), "file")
 

@@ -73,6 +73,12 @@ def test_the_filter_keeps_wanted_languages_and_their_mixtures(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["bb"]).collect()] == [1]
 
 
+def test_a_saved_model_gives_the_same_results(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = [f"{speak('aa', 90)} {speak('cc', 70)}"]
+    assert identify(spark, LanguageModel.load(spark, str(tmp_path)), texts) == identify(spark, model, texts)
+
+
 def test_nothing_to_learn_from(spark):
     unlearned = LanguageModel.fit(spark.createDataFrame([], SCHEMA))
     assert identify(spark, unlearned, ["word"])[0].lang == "und"
