@@ -49,8 +49,13 @@ class ShardLayout:
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> Self:
-        """A plain Parquet table, each file that has rows being a shard, in the order of their names."""
+        """A Parquet table, each file that has rows being a shard, in the order of their names.
+
+        A partitioned table is refused, because its rows would lose the values that only their folders hold.
+        """
         table = spark.read.option("recursiveFileLookup", True).parquet(path)
+        if any(uri.rpartition("/")[0].count("=") > path.count("=") for uri in table.inputFiles()):
+            raise ValueError(f"{path} is partitioned; reshard each partition by itself")
         return cls(table.schema, tuple(ShardFile(number, *file) for number, file in enumerate(_count_by_file(table))))
 
     @classmethod

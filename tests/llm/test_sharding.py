@@ -98,6 +98,12 @@ def test_no_rows_give_no_files(spark, tmp_path):
     assert new.files == () and new.read(spark).collect() == []
 
 
+def test_a_partitioned_table_is_refused(spark, tmp_path):
+    documents(spark, [(1, "text")]).write.partitionBy("doc_id").parquet(f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="partitioned"):
+        ShardLayout.of_table(spark, f"{tmp_path}/table")
+
+
 def test_the_sample_gets_forty_even_shards(spark, sample):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_rows(sample, "documents")}
     rows = shard_assignments(spark, sample).collect()
