@@ -133,10 +133,10 @@ class _Regions:
 
     def _headlines_near(self, first: int) -> list[int]:
         nearby = range(max(0, first - _HEADLINE_REACH), min(len(self._lines), first + 2))
-        return [number for number in nearby if self._is_text[number] and self._lines[number].block.tag == "h1"]
+        return [number for number in nearby if self._is_text[number] and self._lines[number].is_headline]
 
     def _opens_with_own_headline(self, block: Block) -> bool:
-        return self._lines[block.first].block.tag == "h1" and self._containers[block.first] is block
+        return self._lines[block.first].is_headline and self._containers[block.first] is block
 
     def _running_text(self, core: Block, n_dense: np.ndarray) -> tuple[int, int]:
         """The span of the paragraphs of ``core`` and its siblings of the same make, where no article is marked."""

@@ -69,12 +69,16 @@ class Block:
 
 @dataclass
 class Line:
-    """A line's text, how many of its characters are in links, the number of tags that came with it, and its block."""
+    """A line's text, how many of its characters are in links, the number of tags that came with it, and its block.
+
+    A headline is a first-level heading, or any heading that the page's title repeats.
+    """
 
     text: str
     n_linked: int
     n_tags: int
     block: Block
+    is_headline: bool
 
 
 def read_page(html: str) -> tuple[list[Line], list[Block]]:
@@ -101,6 +105,7 @@ class _Reader(HTMLParser):
         self.blocks = [Block("", None, 0)]
         self._open = [_OpenElement("", self.blocks[0], is_block=True)]
         self._n_open = Counter()
+        self._title = ""
         self._pieces, self._n_linked, self._n_tags = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -124,7 +129,9 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_unseen:
+        if element.tag == "title" and not self._title:
+            self._title = " ".join(data.split())
+        elif not element.is_unseen:
             self._pieces.append(data)
             if element.is_link:
                 self._n_linked += len(" ".join(data.split()))
@@ -163,7 +170,9 @@ class _Reader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._n_linked, self._n_tags, self._open[-1].block))
+                block = self._open[-1].block
+                is_headline = block.tag == "h1" or (block.tag in HEADINGS and text in self._title)
+                self.lines.append(Line(text, self._n_linked, self._n_tags, block, is_headline))
                 self._n_tags = 0
             self._pieces, self._n_linked = [], 0
 

@@ -41,6 +41,8 @@ LAYOUTS = {
     "wrapped": "<div>{menu}</div><div>{headline}{wrapped}</div><div><p>{aside}</p></div>",
     "halves": "<div>{menu}</div><div>{headline}<div>{opening}</div><div>{closing}</div></div><div>{comments}</div>",
     "closing table": '<div>{menu}</div><div class="story"><header>{headline}</header>{opening}{cells}</div>{aside}',
+    "titled": "<title>A headline | Site</title><div><h1>Site</h1><p>{aside}</p><p>{aside}</p>{menu}</div>"
+    "<div><h2>A headline</h2>{paragraphs}</div>",
     "sections": "<div>{menu}</div>{headline}<section>{opening}</section><div>{menu}</div><section>{closing}</section>",
     "wrapping form": "<form><div>{menu}</div><div>{headline}{paragraphs}</div><form>{aside}<input></form></form>",
     "unclosed": "<head><title>{aside}</title><body><nav>{menu}</nav></span><div>{headline}{unclosed}",
