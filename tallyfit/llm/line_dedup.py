@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in functions only.
 
 A line is normalised to its lower-case words, and lines that are then equal are one node. Its distinct words vote on
-a 64-bit SimHash, which is cut into blocks. Lines that agree on enough blocks meet in a bucket, and are linked if
-their edit similarity bears it out. Of each connected group, the first occurrence in the corpus stays.
+a 64-bit SimHash, weighted by their length so that the short words which all lines share count for little. Lines that
+agree on enough blocks of it meet in a bucket, and are linked if their edit similarity bears it out. Of each connected
+group, the first occurrence in the corpus stays.
 
 The groups are those of all such pairs, but a group's pairs are never listed. Each line is first compared with one
 pivot per bucket, which joins up nearly all of a large group. Then only the lines that ended outside their pivot's
@@ -11,6 +12,7 @@ group are compared with the rest of the bucket. Texts are fetched for candidates
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tallyfit.functions.columns import let
 from tallyfit.llm.buckets import TILE_SIZE, block_masks, bucket_tiles, masked_buckets
 from tallyfit.llm.components import label_components, relabel
 from tallyfit.llm.documents import ROW_KEY, computed, keyed_rows
+from tallyfit.llm.edit_distance import within_edits
 from tallyfit.llm.scratch import Scratch, store
 from tallyfit.llm.simhash import hamming_distance
 from tallyfit.operators.lookup import lookup_join
@@ -26,8 +29,9 @@ from tallyfit.operators.lookup import lookup_join
 _PLACE = (*ROW_KEY, "line_no")
 _CONTENT = ("digest", "fingerprint")
 _SKETCH = ("node", "fingerprint", "length")
-_WORDS_AHEAD = 6
-_CHARACTERS_COUNTED = 24
+_MAX_WEIGHT = 12
+_WORDS_PER_ROW = 6
+_EVERY_EIGHTH_BIT = 0x0101010101010101
 
 
 @dataclass(frozen=True)
@@ -55,34 +59,6 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[^a-z \p{L}\p{M}\p{N}]+", " "), " "), "")
 
 
-def within_edits(first: Column, second: Column, max_edits: Column) -> Column:
-    """Whether the edit distance of two strings is at most ``max_edits``.
-
-    One walk through both finds words that they share in order, and the rest of their lengths is an upper bound.
-    The surplus of some characters in one of them is a lower bound. These settle most pairs in linear time, and only
-    the others need the quadratic comparison.
-    """
-
-    def shared_length(other_words: Column) -> Column:
-        def advance(walk: Column, word: Column) -> Column:
-            # The upper half of a walk counts the other words passed, and the lower half the characters shared.
-            n_passed = F.shiftright(walk, 32).cast("int")
-            ahead = F.array_position(F.slice(other_words, n_passed + 1, _WORDS_AHEAD), word)
-            step = F.when(F.get(other_words, n_passed) == word, 1).otherwise(F.when(ahead > 0, ahead))
-            return F.coalesce(walk + F.shiftleft(step, 32) + F.length(word) + 1, walk)
-
-        return F.aggregate(F.split(first, " "), F.lit(0).cast("bigint"), advance) % 2**32
-
-    def add_surplus(total: Column, character: Column) -> Column:
-        own, other = (F.octet_length(text) - F.octet_length(F.replace(text, character)) for text in (first, second))
-        return total + F.greatest(F.try_divide(own - other, F.octet_length(character)), F.lit(0.0))
-
-    upper = F.length(first) + F.length(second) + 2 - 2 * let(F.split(second, " "), shared_length)
-    lower = F.aggregate(F.array_distinct(F.split(first.substr(1, _CHARACTERS_COUNTED), "")), F.lit(0.0), add_surplus)
-    exact = F.call_function("levenshtein", first, second, max_edits) >= 0
-    return F.when(upper <= max_edits, True).when(lower > max_edits, False).otherwise(exact)
-
-
 def fingerprint_lines(keyed: DataFrame, counter_bits: int) -> DataFrame:
     """One row per line that has a word: its place, ``digest``, ``length``, ``n_words`` and ``fingerprint``.
 
@@ -90,19 +66,21 @@ def fingerprint_lines(keyed: DataFrame, counter_bits: int) -> DataFrame:
     they can count. Repeated rows vote together within a partition, and need counters of 32 bits.
     """
     ones, top = sum(1 << bit for bit in range(0, 64, counter_bits)), counter_bits - 2
-    is_countable = F.col("n_words") < 2 ** (top + 1) - 1
+    is_countable = F.col("n_words") < 2 ** (top + 1) // _MAX_WEIGHT
     lines = keyed.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.select(*_PLACE, computed(words=line_words(F.col("line"))))
     summary = computed(
         digest=F.xxhash64("words"), length=F.length(F.concat_ws(" ", "words")), distinct=F.array_distinct("words")
     )
-    words = worded.select(*_PLACE, summary).select("*", F.explode("distinct").alias("word"))
-    sized = words.withColumns({"n_words": F.size("distinct"), "origin": F.spark_partition_id()})
-    hashed = sized.select("*", computed(hash=F.when(is_countable, F.xxhash64("word")).otherwise(0)))
-
-    sums = {f"votes_{bit}": F.shiftrightunsigned("hash", bit).bitwiseAND(ones) for bit in range(counter_bits)}
-    votes = hashed.groupBy(*_PLACE, "digest", "length", "n_words", "origin").agg(
-        F.count("*").alias("n_votes"), *(F.sum(bits).alias(name) for name, bits in sums.items())
+    sized = worded.select(*_PLACE, summary).withColumn("n_words", F.size("distinct")).where("n_words > 0")
+    tallies = _tally_few_words(sized, is_countable).withColumn("origin", F.spark_partition_id())
+
+    sums = {
+        f"votes_{bit}": F.shiftrightunsigned(f"tally_{bit % 8}", bit // 8 * 8).bitwiseAND(255 * ones)
+        for bit in range(counter_bits)
+    }
+    votes = tallies.groupBy(*_PLACE, "digest", "length", "n_words", "origin").agg(
+        F.sum("n_tallied").alias("n_votes"), *(F.sum(bits).alias(name) for name, bits in sums.items())
     )
     # With this head start, a counter reaches its top bit exactly if it has over half of the votes.
     head_start = (2**top - 1 - F.shiftright("n_votes", 1)) * ones
@@ -111,6 +89,26 @@ def fingerprint_lines(keyed: DataFrame, counter_bits: int) -> DataFrame:
     return votes.select(*_PLACE, "digest", "length", "n_words", F.when(is_countable, fingerprint).alias("fingerprint"))
 
 
+def _tally_few_words(lines: DataFrame, is_countable: Column) -> DataFrame:
+    """A row for every few words, whose ``n_tallied`` votes ``tally_0`` to ``tally_7`` hold in counters of one byte.
+
+    Adding up in the row first spares the aggregation most of its lookups.
+    """
+    last_word = F.when(is_countable, F.col("n_words") - 1).otherwise(0)
+    groups = lines.withColumn("start", F.explode(F.sequence(F.lit(0), last_word, F.lit(_WORDS_PER_ROW))))
+    words = [F.get("distinct", F.col("start") + number) for number in range(_WORDS_PER_ROW)]
+    hashes = {f"hash_{number}": F.xxhash64(word) for number, word in enumerate(words)}
+    lengths = (F.coalesce(F.octet_length(word), F.lit(0)) for word in words)
+    weights = {f"weight_{number}": F.least(own, F.lit(_MAX_WEIGHT)).cast("long") for number, own in enumerate(lengths)}
+
+    def tally(bit: int) -> Column:
+        bits = (F.shiftrightunsigned(name, bit).bitwiseAND(_EVERY_EIGHTH_BIT) for name in hashes)
+        return reduce(add, map(mul, bits, map(F.col, weights)))
+
+    tallies = {"n_tallied": reduce(add, map(F.col, weights))} | {f"tally_{bit}": tally(bit) for bit in range(8)}
+    return groups.withColumns(hashes | weights).withColumns(tallies)
+
+
 def _store_occurrences(keyed: DataFrame, has_unique_ids: bool, scratch: Scratch) -> DataFrame:
     """Count with the cheaper narrow counters where they are enough. The fingerprints are the same either way."""
     occurrences = scratch.store(fingerprint_lines(keyed, counter_bits=16 if has_unique_ids else 32))

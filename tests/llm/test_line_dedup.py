@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyfit.llm import scratch
-from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines, within_edits
+from tallyfit.llm.edit_distance import within_edits
+from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from tallyfit.llm.queries import texts_without_repeated_lines
 from tests.llm.corpus import (
     bits_apart,
@@ -28,8 +29,9 @@ from tests.support import settings
 
 
 def plain_fingerprint(line: str) -> int:
-    hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(line.split())], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+    votes = [(xxh64_intdigest(word, 42), min(len(word), 12)) for word in set(line.encode().split())]
+    hashes, weights = np.array(votes, np.uint64).T
+    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1) @ weights > weights.sum())
 
 
 def plain_links(lines: list[str]) -> list[tuple[str, str]]:
@@ -47,7 +49,9 @@ def plain_links(lines: list[str]) -> list[tuple[str, str]]:
 def test_the_bounded_comparison_is_exact(spark):
     base = prose(80, 1)
     others = [base, with_changed_word(base, 1), f"some new words {base}", base[40:], base[::-1], " ", "", prose(80, 2)]
-    pairs = spark.createDataFrame([(base, other) for other in others], "own string, other string")
+    draw = random.Random(1)
+    jumbles = ["".join(draw.choices(["a ", "é ", "ab", " "], k=draw.randrange(30))) for _ in range(2000)]
+    pairs = spark.createDataFrame([*((base, other) for other in others), *pairwise(jumbles)], ["own", "other"])
     own, other, distance = F.col("own"), F.col("other"), F.levenshtein("own", "other")
     too_few = F.when(distance > 0, within_edits(own, other, distance - 1)).otherwise(False)
     assert set(map(tuple, pairs.select(within_edits(own, other, distance), too_few).collect())) == {(True, False)}
