@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.runtime import count_cores, count_partitions, materialize
 
 _MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_TO_BOOTSTRAP = 12
 _MAX_CONCURRENT_FITS = 8
 # A fit spends much of its time between stages, so it takes several waiting tasks to keep a core busy.
 _TASKS_PER_CORE = 4
@@ -43,13 +44,17 @@ def fit_trees(estimator: Estimator, rows: DataFrame) -> Model:
     """Fit one of MLlib's tree estimators so that it can tell all categories of ``features`` apart.
 
     MLlib wants a bin and a row for each category of a feature. So the bins are raised where they are too few, and
-    too few rows are filled up with blank ones of weight 0, which have no say in any split or leaf.
+    too few rows are filled up with blank ones of weight 0, which have no say in any split or leaf. A handful of rows
+    is not bootstrapped, since a tree could be left without any.
     """
     nominal = rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
     n_categories = max([2, *(attribute["num_vals"] for attribute in nominal)])
     settings = {estimator.maxBins: max(estimator.getMaxBins(), n_categories)}
     rows = rows.select("features", "label")
-    if n_missing := n_categories - require_rows(rows, n_categories):
+    n_rows = require_rows(rows, max(n_categories, _MIN_ROWS_TO_BOOTSTRAP))
+    if n_rows < _MIN_ROWS_TO_BOOTSTRAP and estimator.hasParam("bootstrap"):
+        settings[estimator.bootstrap] = False
+    if (n_missing := n_categories - n_rows) > 0:
         zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(rows.first()["features"])))
         blanks = rows.sparkSession.range(n_missing, numPartitions=1).select(zeros, F.lit(0.0), F.lit(0.0))
         rows = rows.withColumn("weight", F.lit(1.0)).union(blanks)
