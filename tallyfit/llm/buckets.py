@@ -39,29 +39,30 @@ def bucket_tiles(
 ) -> DataFrame:
     """Rows ``(bucket, members, homes)`` in which each member of a bucket faces each of its homes exactly once.
 
-    ``entries`` has distinct ``(bucket, node)`` rows with a flag ``is_home``. Both arrays hold structs of ``node``
-    and that node's columns in ``details``, which are only fetched for buckets that have something to compare.
-    A full bucket is dealt over a grid of tiles with about ``tile_size`` nodes a side, which go to different tasks.
+    ``entries`` has distinct ``(bucket, node)`` rows, each both a member and a home unless a flag ``is_member`` or
+    ``is_home`` says otherwise. Both arrays hold structs of ``node`` and that node's columns in ``details``, which
+    are only fetched for buckets that have something to compare. A full bucket is dealt over a grid of tiles with
+    about ``tile_size`` nodes a side, which go to different tasks.
     """
-    counts = entries.groupBy("bucket").agg(F.count("*").alias("n_members"), F.count_if("is_home").alias("n_homes"))
-    grids = counts.where("n_members > 1 AND n_homes > 0").select(
-        "bucket",
-        F.ceil(F.col("n_members") / tile_size).alias("height"),
-        F.ceil(F.col("n_homes") / tile_size).alias("width"),
+    is_member, is_home = (F.col(flag) if flag in entries.columns else F.lit(True) for flag in ("is_member", "is_home"))
+    grids = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.count_if(is_member) / tile_size).alias("height"),
+        F.ceil(F.count_if(is_home) / tile_size).alias("width"),
     )
-    shared = entries.join(scratch.store(grids), "bucket")
+    shared = entries.join(scratch.store(grids.where("size > 1 AND height * width > 0").drop("size")), "bucket")
     if details is None:
         shared = shared.withColumn("item", F.struct("node"))
     else:
         shared = shared.join(details.select("node", F.struct("*").alias("item")), "node")
 
-    height, width, tile, is_home = F.col("height"), F.col("width"), F.col("tile"), F.col("is_home")
+    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
     row_start, column = F.pmod(F.xxhash64("node"), height) * width, F.pmod(F.xxhash64("node"), width)
-    own_row = F.sequence(row_start, row_start + width - 1)
-    tiles = F.when(is_home, F.array_union(own_row, F.sequence(column, height * width - 1, width))).otherwise(own_row)
-    gathered = shared.withColumn("tile", F.explode(tiles)).groupBy("bucket", "tile")
+    own_row = F.when(is_member, F.sequence(row_start, row_start + width - 1)).otherwise(F.array())
+    own_column = F.when(is_home, F.sequence(column, height * width - 1, width)).otherwise(F.array())
+    gathered = shared.withColumn("tile", F.explode(F.array_union(own_row, own_column))).groupBy("bucket", "tile")
     return gathered.agg(
-        F.collect_list(F.when(tile - tile % width == row_start, F.col("item"))).alias("members"),
+        F.collect_list(F.when(is_member & (tile - tile % width == row_start), F.col("item"))).alias("members"),
         F.collect_list(F.when(is_home & (tile % width == column), F.col("item"))).alias("homes"),
     ).drop("tile")
 

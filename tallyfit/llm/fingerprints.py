@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,6 +25,7 @@ from tallyfit.llm.documents import join_classes
 from tallyfit.llm.scratch import Scratch, store
 from tallyfit.llm.simhash import HASH_SEED, hamming_distance, vote
 from tallyfit.operators.batches import sum_over_batches
+from tallyfit.sources import files
 
 _TERM = re.compile(r"\w+|\S")
 _CHANCE_MEETINGS = 16
@@ -56,6 +57,15 @@ class Fingerprinter:
         counts = sum_over_batches(docs.select(F.make_valid_utf8(text_col)), count_documents, (n_buckets + 1,))
         return cls(np.log((counts[-1] + 2) / (counts[:-1] + 1)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights in a new folder, to fingerprint later documents comparably."""
+        files.write_json(spark, f"{path}/idf.json", self.idf.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` stored."""
+        return cls(np.array(files.read_json(spark, f"{path}/idf.json")))
+
     def of_text(self, text: str) -> int:
         """One text's fingerprint. Weights are whole numbers, so the order of the votes cannot tip a bit."""
         hashes, counts = _count_terms(text)
@@ -116,7 +126,7 @@ def _search(classes: DataFrame, radius: int, tile_size: int, scratch: Scratch) -
     """``(node, near)``: portions of a fingerprint's neighbours, each listed in the first table that it shares."""
     masks = table_masks(radius, classes.count())
     buckets = F.explode(masked_buckets(F.col("node"), masks)).alias("bucket")
-    tiles = bucket_tiles(classes.select("node", buckets, F.lit(True).alias("is_home")), scratch, classes, tile_size)
+    tiles = bucket_tiles(classes.select("node", buckets), scratch, classes, tile_size)
     earlier_masks = F.slice(array_literal(masks, "bigint"), 1, (F.col("bucket") % len(masks)).cast("int"))
 
     def is_new_neighbour(home: Column) -> Column:

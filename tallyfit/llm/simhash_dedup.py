@@ -84,7 +84,7 @@ def label_fingerprints(nodes: DataFrame, max_distance: int, scratch: Scratch, ti
             yield pa.record_batch({"node": fingerprints, "root": roots}).filter(roots != fingerprints)
 
     buckets = F.explode(fuzzy_keys(F.col("node"), max_distance)).alias("bucket")
-    tiles = bucket_tiles(nodes.select("node", buckets, F.lit(True).alias("is_home")), scratch, tile_size=tile_size)
+    tiles = bucket_tiles(nodes.select("node", buckets), scratch, tile_size=tile_size)
     labels = label_components(tiles.mapInArrow(verify, "node bigint, root bigint"), scratch)
     return scratch.store(with_labels(nodes, labels))
 
@@ -100,7 +100,8 @@ def group_near_duplicates(
     """
     fingerprint = shingle_fingerprint(text_col, shingle_words).alias("node")
     rows = store(docs.select(F.col(id_col).alias("doc_id"), fingerprint))
-    firsts = _first_of_groups(rows, F.col("doc_id"), max_distance)
+    with Scratch(docs.sparkSession) as scratch:
+        firsts = store(_first_of_groups(rows, F.col("doc_id"), max_distance, scratch))
     return join_classes(rows, firsts, "node").select(
         "doc_id", F.col("node").alias("fingerprint"), F.coalesce("first", "doc_id").alias("component_id")
     )
@@ -117,7 +118,8 @@ def drop_near_duplicates(
     keyed = keyed_rows(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(keyed.select(*ROW_KEY, shingle_fingerprint("text", shingle_words).alias("node")))
-        grouped = join_classes(rows, _first_of_groups(rows, F.struct(*ROW_KEY), max_distance), "node")
+        firsts = scratch.store(_first_of_groups(rows, F.struct(*ROW_KEY), max_distance, scratch))
+        grouped = join_classes(rows, firsts, "node")
         is_first = (F.struct(*ROW_KEY) == F.col("first")).alias("is_repeated_first")
         counted = grouped.where(F.col("first").isNotNull()).groupBy(*ROW_KEY, is_first).count()
         surplus = store(counted.where("NOT is_repeated_first OR count > 1").drop("count"))
@@ -129,11 +131,10 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _first_of_groups(rows: DataFrame, order: Column, max_distance: int) -> DataFrame:
+def _first_of_groups(rows: DataFrame, order: Column, max_distance: int, scratch: Scratch) -> DataFrame:
     """``(node, first)`` for each fingerprint in a group of several rows: the group's smallest value of ``order``."""
-    with Scratch(rows.sparkSession) as scratch:
-        classes = scratch.store(rows.groupBy("node").agg(F.min(order).alias("first"), F.count("*").alias("n_rows")))
-        labelled = label_fingerprints(classes, max_distance, scratch)
-        groups = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
-        firsts = scratch.store(groups.where("n_rows > 1"))
-        return store(labelled.select("node", "label").join(firsts, "label").select("node", "first"))
+    classes = scratch.store(rows.groupBy("node").agg(F.min(order).alias("first"), F.count("*").alias("n_rows")))
+    labelled = label_fingerprints(classes, max_distance, scratch)
+    groups = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+    firsts = scratch.store(groups.where("n_rows > 1"))
+    return labelled.select("node", "label").join(firsts, "label").select("node", "first")

@@ -40,11 +40,12 @@ def test_shared_common_words_do_not_make_texts_alike(spark):
     assert mean_distance(fitted, [with_changed_word(text, 1).upper() for text in texts]) < 4
 
 
-def test_odd_texts(spark):
+def test_odd_texts_with_saved_weights(spark, tmp_path):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(200_000, 1)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     fingerprinter = Fingerprinter.fit(docs)
-    found = [row[0] for row in docs.select(fingerprinter.of("text")).collect()]
+    fingerprinter.save(spark, str(tmp_path))
+    found = [row[0] for row in docs.select(Fingerprinter.load(spark, str(tmp_path)).of("text")).collect()]
     assert found == [fingerprinter.of_text(text or "") for text in texts]
     assert found[:3] == [0, 0, 0] and len(set(found)) == len(ODD_TEXTS) - 1
 
