@@ -2,8 +2,9 @@
 
 A shard is a list of Parquet files, and a layout lists the files of all shards. A minimum-cost flow decides how many
 bytes go from which old shard to which new one. Each transfer is a block of consecutive rows, so most files stay
-whole and are only listed under their new shard. The files that a block boundary cuts are written anew. No old file
-is changed or removed, and the old layout stays valid.
+whole and are only listed under their new shard. The files that a block boundary cuts are written anew, and their
+smallest rows make up for large ones at the boundaries. No old file is changed or removed, so the old layout stays
+valid.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.functions.columns import array_literal
+from tallyfit.functions.columns import ColumnOrName, array_literal
 from tallyfit.llm.documents import join_classes
 from tallyfit.llm.flow import Transfer, plan_transfers
 from tallyfit.llm.ranges import range_number
@@ -98,8 +99,8 @@ def reshard(
     """Lay the rows of ``old`` out anew, and write the changed files and the new layout to the new ``folder``.
 
     ``shards`` is the number of equally large shards, or the capacity of each in bytes. ``size`` gives the bytes of a
-    row from its columns; null and negative sizes count as 0. Rows are never cut, so each end of a transfer can be
-    off by half a row. For ``zones`` see :func:`tallyfit.llm.flow.plan_transfers`.
+    row from its columns; null and negative sizes count as 0. Rows are never cut, so a shard can miss its capacity
+    by a few small rows. For ``zones`` see :func:`tallyfit.llm.flow.plan_transfers`.
 
     Rows that are equal in ``keep_together`` (nulls too) follow the first of them, and the plan is the cheapest given
     that. A group that outweighs both the largest row and 1% of a shard is spread like single rows, to keep the balance.
@@ -114,23 +115,24 @@ def reshard(
     files.require_absent(spark, folder)
     with Scratch(spark) as scratch:
         rows = scratch.store(_measure(old.read(spark), size, keep_together))
-        followers = None if keep_together is None else scratch.store(_followers(rows, n_shards, scratch))
-        units = _with_leaders(rows, followers).groupBy("leader.shard", "leader.slot").agg(F.sum("size").alias("size"))
-        units = scratch.store(units)
+        led = scratch.store(_with_leaders(rows, n_shards, scratch))
+        units = led.groupBy("leader.shard", "leader.slot", "leader.file").agg(F.sum("size").alias("size"))
+        blocks = scratch.store(_deal(scratch.store(units), ["shard", "slot"], shards, zones))
+        settled = _settle(blocks, shards, zones).select(F.struct(*_PLACE, "file").alias("leader"), "target")
+        targets = scratch.store(led.join(settled, "leader").select(*_PLACE, "file", "target"))
 
-        sizes = dict(units.groupBy("shard").sum("size").collect())
-        total = sum(sizes.values())
-        even = [(total + n_shards - 1 - shard) // n_shards for shard in range(n_shards)]
-        target = _target_of_leader(units, plan_transfers(sizes, even if isinstance(shards, int) else shards, zones))
-
-        ends = _with_leaders(rows, followers).groupBy("file").agg(F.min(target), F.max(target)).collect()
+        ends = targets.groupBy("file").agg(F.min("target"), F.max("target")).collect()
         whole = [old.files[file]._replace(shard=lowest) for file, lowest, highest in sorted(ends) if lowest == highest]
         cut = sorted(file for file, lowest, highest in ends if lowest != highest)
         rewritten = []
         if cut:
-            moving = _with_leaders(old.read(spark, cut), followers).select("row", target.alias("target"))
-            # Followers scatter over all shards, and would leave a tiny file from every task in each.
-            moving = moving if followers is None else moving.hint("rebalance", "target")
+            # Most rows find their target from their place, so the texts need to be joined only to the others.
+            usual = _target_by_place(blocks)
+            exceptions = scratch.store(targets.where(F.col("target") != usual).drop("file"))
+            moving = lookup_join(old.read(spark, cut), exceptions, _PLACE)
+            moving = moving.select("row", F.coalesce("target", usual).alias("target"))
+            # Groups scatter over all shards, and would leave a tiny file from every task in each.
+            moving = moving if keep_together is None else moving.hint("rebalance", "target")
             rewritten = _write(moving, old.schema, f"{folder}/files")
     layout = replace(old, files=tuple(sorted(whole + rewritten, key=lambda file: file.shard)))
     layout.save(spark, folder)
@@ -163,43 +165,55 @@ def _measure(placed: DataFrame, size: Column, keep_together: Column | None) -> D
     measures = placed.select(F.struct(*_PLACE, "file").alias(place), "row.*").select(
         F.col(place).alias("place"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(0) if keep_together is None else keep_together).alias("group"),
+        F.xxhash64(F.col(place) if keep_together is None else keep_together).alias("group"),
     )
     return measures.select("place.*", "size", "group")
 
 
-def _followers(rows: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame:
-    """The place of each row that goes wherever another goes, and the place of that ``leader``."""
+def _with_leaders(rows: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame:
+    """Add the place and file of each row's ``leader``, which it follows. Most rows lead themselves."""
     largest, total = rows.agg(F.max("size"), F.sum("size")).first()
     limit = max(largest or 0, _LARGEST_GROUP_SHARE * (total or 0) / n_shards)
-    groups = rows.groupBy("group").agg(
-        F.min(F.struct(*_PLACE)).alias("leader"), ((F.count("*") > 1) & (F.sum("size") <= limit)).alias("is_led")
-    )
+    own = F.struct(*_PLACE, "file")
+    is_led = (F.count("*") > 1) & (F.sum("size") <= limit)
+    groups = rows.groupBy("group").agg(F.min(own).alias("leader"), is_led.alias("is_led"))
     members = join_classes(rows, scratch.store(groups.where("is_led")), "group")
-    return members.where(F.struct(*_PLACE) != F.col("leader")).select(*_PLACE, F.array("leader.*").alias("followed"))
-
-
-def _with_leaders(rows: DataFrame, followers: DataFrame | None) -> DataFrame:
-    own = F.struct(F.col("shard").cast("bigint").alias("shard"), "slot")
-    if followers is None:
-        return rows.withColumn("leader", own)
-    followed = F.struct(*(F.col("followed")[number].alias(name) for number, name in enumerate(_PLACE)))
-    return lookup_join(rows, followers, _PLACE).withColumn("leader", F.nvl2("followed", followed, own))
+    return members.select(*_PLACE, "file", "size", F.coalesce("leader", own).alias("leader"))
 
 
-def _target_of_leader(units: DataFrame, transfers: Sequence[Transfer]) -> Column:
-    """A row's new shard, found from the place of its ``leader`` among the first places of the transfers.
+def _deal(
+    units: DataFrame, order: Sequence[ColumnOrName], shards: int | Sequence[int], zones: Mapping[int, str] | None
+) -> DataFrame:
+    """Set each unit's ``transfer`` and its ``target``. The first column of ``order`` is the shard that holds it now.
 
-    Units and transfers both run through the old shards in order. A unit belongs to the transfer at its middle.
+    Units and transfers both run through those shards in order. A unit belongs to the transfer at its middle.
     """
-    if not transfers:
-        return F.lit(0)
+    sizes = dict(units.groupBy(order[0]).sum("size").collect())
+    if isinstance(shards, int):
+        share, n_larger = divmod(sum(sizes.values()), shards)
+        shards = [share + (shard < n_larger) for shard in range(shards)]
+    transfers = plan_transfers(sizes, shards, zones) or [Transfer(0, 0, 0)]
     byte_starts = [(start,) for start in accumulate((transfer.n_bytes for transfer in transfers[:-1]), initial=0)]
     middle = F.col("running_size") - F.shiftright(F.col("size") + 1, 1)
-    blocks = running_totals(units, _PLACE, ["size"]).groupBy(range_number(byte_starts, middle).alias("transfer"))
-    numbers, first_places = zip(*sorted(blocks.agg(F.min(F.struct(*_PLACE))).collect()), strict=True)
-    block = range_number(first_places, F.col("leader.shard"), F.col("leader.slot"))
-    return array_literal([transfers[number].target for number in numbers], "int")[block]
+    dealt = running_totals(units, order, ["size"]).withColumn("transfer", range_number(byte_starts, middle))
+    target = array_literal([transfer.target for transfer in transfers], "int")[F.col("transfer")]
+    return dealt.select(*_PLACE, "file", "size", "transfer", target.alias("target"))
+
+
+def _settle(blocks: DataFrame, shards: int | Sequence[int], zones: Mapping[int, str] | None) -> DataFrame:
+    """Even out what whole units leave uneven by a second flow, of the smallest units in files that are cut anyway."""
+    spans = blocks.groupBy("file").agg((F.min("target") != F.max("target")).alias("is_cut"))
+    marked = blocks.join(spans, "file")
+    dealt = _deal(marked, ["target", "is_cut", F.desc("size"), *_PLACE], shards, zones)
+    movable = dealt.join(spans.where("is_cut"), "file", "semi")
+    return movable.unionByName(marked.where("NOT is_cut").drop("is_cut"))
+
+
+def _target_by_place(blocks: DataFrame) -> Column:
+    """The target of the block in which a row's own place lies."""
+    firsts = blocks.groupBy("transfer", "target").agg(F.min(F.struct(*_PLACE)))
+    _, targets, first_places = zip(*sorted(firsts.collect()), strict=True)
+    return array_literal(targets, "int")[range_number(first_places, *map(F.col, _PLACE))]
 
 
 def _write(moving: DataFrame, schema: StructType, path: str) -> list[ShardFile]:

@@ -110,4 +110,4 @@ def test_the_sample_gets_forty_even_shards(spark, sample):
     expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
     assert sorted((row.doc_id, row.size, row.text_crc32) for row in rows) == sorted(expected)
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(40)]
-    assert max(abs(size - sum(sizes) / 40) for size in sizes) <= max(row.size for row in rows)
+    assert sizes == pytest.approx([sum(sizes) / 40] * 40, rel=0.06)
