@@ -2,20 +2,24 @@
 
 Equal vectors are one node. Only bucket keys are shuffled for all nodes; a vector follows where its bucket holds
 another. Buckets are compared in bounded tiles, and a tile passes on link counts and a spanning forest, never pairs.
-A pair that meets in several buckets counts in the first.
+A pair that meets in several buckets counts in the first. A tight mass of near copies is not compared at all (see
+:mod:`tallyfit.llm.cliques`); a loose one costs the square of its size, spread over many tasks.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import offsets_of, weight_slices
 from tallyfit.llm.buckets import TILE_SIZE, Tiles, bucket_tiles, read_tiles
+from tallyfit.llm.cliques import find_cliques, largest_magnitude, without_inner_pairs
 from tallyfit.llm.components import component_minimum, label_components, local_roots
 from tallyfit.llm.cross_polytope import TABLE_BITS, CrossPolytopeTables, padded_width
 from tallyfit.llm.documents import join_classes
@@ -58,10 +62,11 @@ def group_near_vectors(
             F.first("vector").alias("vector"), F.count("*").alias("n_rows"), F.min("vec_id").alias("first_id")
         )
         nodes = scratch.store(classes.withColumn("node", F.monotonically_increasing_id()))
-        search = _Search(_plan_tables(nodes, threshold, recall, n_probes, seed), threshold)
-        entries = nodes.select("node", "vector").mapInArrow(search.hash, "bucket bigint, node bigint, is_home boolean")
-        tiles = bucket_tiles(scratch.store(entries), scratch, nodes.select("node", "vector", "n_rows"), tile_size)
-        found = scratch.store(tiles.mapInArrow(search.verify, "node bigint, root bigint, n_linked bigint"))
+        tables = {
+            width: CrossPolytopeTables.plan(width, count, threshold, recall, n_probes, seed)
+            for width, count in _count_by_padded_width(nodes).items()
+        }
+        found = scratch.store(_find_links(nodes, _Search(tables, threshold), tile_size, scratch))
 
         labels = label_components(found.select("node", "root"), scratch)
         linked = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
@@ -82,17 +87,31 @@ def group_near_vectors(
     )
 
 
+def _find_links(nodes: DataFrame, search: "_Search", tile_size: int, scratch: Scratch) -> DataFrame:
+    """Rows ``(node, root, n_linked)``: a node is connected to each of its roots, and its counts add up."""
+    hashed = nodes.select("node", "vector").mapInArrow(search.hash, "bucket bigint, node bigint, is_home boolean")
+    entries = scratch.store(hashed)
+    cliques = find_cliques(entries, nodes, search.threshold, tile_size // 2, scratch)
+    details = nodes.select("node", "vector", "n_rows").join(cliques, "node", "left")
+    tiles = bucket_tiles(without_inner_pairs(entries, cliques, scratch), scratch, details, tile_size)
+    compared = tiles.mapInArrow(search.verify, "node bigint, root bigint, n_linked bigint")
+
+    inside = details.dropna(subset="clique")
+    totals = scratch.store(inside.groupBy("clique").agg(F.min("node").alias("root"), F.sum("n_rows").alias("total")))
+    return compared.union(inside.join(totals, "clique").select("node", "root", F.col("total") - F.col("n_rows")))
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark orders NaN above infinity.
-    extent = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+    extent = largest_magnitude(vector)
     return (extent > 0) & (extent < float("inf")) & F.forall(vector, lambda value: value.isNotNull())
 
 
-def _plan_tables(nodes: DataFrame, *settings) -> dict[int, CrossPolytopeTables]:
-    counts = {}
+def _count_by_padded_width(nodes: DataFrame) -> Counter:
+    counts = Counter()
     for power, count in nodes.groupBy(F.length(F.bin(F.size("vector") - 1))).count().collect():
-        counts[padded_width(2**power)] = counts.get(padded_width(2**power), 0) + count
-    return {width: CrossPolytopeTables.plan(width, count, *settings) for width, count in counts.items()}
+        counts[padded_width(2**power)] += count
+    return counts
 
 
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -134,7 +153,7 @@ class _Search:
             yield pa.record_batch({"bucket": probes.ravel(), "node": np.tile(nodes, len(probes)), "is_home": is_home})
 
     def _close_pairs(self, tiles: Tiles, chosen: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """Three rows: the member, the home and the table of each comparison that reaches the threshold."""
+        """Three rows: the member, the home and the table of each close pair that is not inside a clique."""
         places, norms = np.cumsum(chosen) - 1, np.linalg.norm(matrix, axis=1)
         member_runs, home_runs = pairwise(offsets_of(tiles.n_members)), pairwise(offsets_of(tiles.n_homes))
         pairs = [np.zeros((3, 0), np.int32)]
@@ -146,7 +165,9 @@ class _Search:
             if len(left):
                 table = np.full(len(left), bucket % (1 << TABLE_BITS))
                 pairs.append(np.array([members[left], homes[right], table], np.int32))
-        return np.concatenate(pairs, axis=1)
+        found, cliques = np.concatenate(pairs, axis=1), tiles.items.field("clique").filter(chosen)
+        is_open = pc.not_equal(cliques.take(found[0]), cliques.take(found[1])).fill_null(True)
+        return found[:, is_open.to_numpy(zero_copy_only=False)]
 
     def _first_meetings(
         self, matrix: np.ndarray, left: np.ndarray, right: np.ndarray, met_in: np.ndarray

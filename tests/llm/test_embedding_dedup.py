@@ -4,7 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfit.llm import embedding_dedup
+from tallyfit.llm.buckets import bucket_tiles
 from tallyfit.llm.cross_polytope import CrossPolytopeTables, hadamard_transform
 from tallyfit.llm.embedding_dedup import group_near_vectors
 from tallyfit.llm.queries import embedding_groups
@@ -50,14 +53,32 @@ def test_tables_of_any_size_reach_their_recall_on_sparse_vectors(n_vectors):
 def test_groups_equal_brute_force_with_hot_groups_and_borderline_pairs(spark):
     random = np.random.default_rng(5)
     base = random.standard_normal((150, 48))
-    tight, loose = (turned(np.tile(base[number], (150, 1)), cosine, random) for number, cosine in ((1, 0.995), (2, 0.975)))
+    tight = turned(np.tile(base[1], (150, 1)), 0.995, random)
+    loose = turned(np.tile(base[2], (150, 1)), 0.975, random)
     fringe = turned(tight[:20], 0.955, random)
     borderline = [turned(base[10:60], 0.9501, random), turned(base[60:110], 0.9499, random)]
-    vectors = random.permutation(np.vstack([base, np.tile(base[0], (200, 1)), tight, tight[:9], loose, fringe, *borderline]))
+    copies = [np.tile(base[0], (200, 1)), tight[:9]]
+    vectors = random.permutation(np.vstack([base, *copies, tight, loose, fringe, *borderline]))
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
     assert sorted(map(tuple, group_near_vectors(table, tile_size=32).collect())) == brute_force(vectors)
 
 
+def test_a_tight_mass_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, n_compared = np.random.default_rng(7), []
+
+    def counted_tiles(*arguments):
+        tiles = bucket_tiles(*arguments)
+        n_compared.append(tiles.agg(F.sum(F.size("members") * F.size("homes"))).first()[0])
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "bucket_tiles", counted_tiles)
+    others = random.standard_normal((500, 64))
+    vectors = np.vstack([turned(np.tile(others[0], (3000, 1)), 0.993, random), others])
+    result = group_near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
+    assert dict(result.groupBy("n_links").count().collect()) == {3000: 3001, 0: 499}
+    assert result.where("kept").count() == 500 and n_compared[0] < 10 * len(vectors)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (None, [1.0, 2.0])]
@@ -79,5 +100,6 @@ def test_no_vectors_give_no_rows(spark):
 def test_the_sample_equals_brute_force(spark, sample):
     rows = sorted(sample_rows(sample, "embeddings"), key=lambda row: row["vec_id"])
     expected = brute_force(np.array([row["embedding"] for row in rows]))
-    named = [(rows[number]["vec_id"], n_links, rows[first]["vec_id"], kept) for number, n_links, first, kept in expected]
+    ids = [row["vec_id"] for row in rows]
+    named = [(ids[number], n_links, ids[first], kept) for number, n_links, first, kept in expected]
     assert sorted(map(tuple, embedding_groups(spark, sample).collect())) == named
