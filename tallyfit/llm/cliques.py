@@ -43,19 +43,18 @@ def without_inner_pairs(entries: DataFrame, cliques: DataFrame, scratch: Scratch
     """
     if cliques.isEmpty():
         return entries
-    marked = scratch.store(entries.join(cliques, "node", "left"))
-    counts = marked.dropna(subset="clique").groupBy("bucket", "clique").count()
+    counts = entries.join(cliques, "node").groupBy("bucket", "clique").count()
     largest = scratch.store(counts.groupBy("bucket").agg(F.max_by("clique", "count").alias("largest")))
 
     def entry(bucket: Column, is_member: Column, is_home: Column) -> Column:
         return F.struct(bucket.alias("bucket"), is_member.alias("is_member"), is_home.alias("is_home"))
 
-    bucket, is_home, has_twin = F.col("bucket"), F.col("is_home"), F.col("largest").isNotNull()
-    is_inside = has_twin & F.col("clique").eqNullSafe(F.col("largest"))
+    bucket, is_home, is_inside = F.col("bucket"), F.col("is_home"), F.col("clique").eqNullSafe(F.col("largest"))
     own = entry(bucket, F.lit(True), is_home & ~is_inside)
-    twin = entry(bucket.bitwiseXOR(_TWIN_BUCKET_BIT), has_twin & ~is_inside, is_home & is_inside)
-    both = marked.join(largest, "bucket", "left").select("node", F.inline(F.array(own, twin)))
-    return scratch.store(both.where("is_member OR is_home"))
+    twin = entry(bucket.bitwiseXOR(_TWIN_BUCKET_BIT), ~is_inside, is_home & is_inside)
+    split = entries.join(largest, "bucket").join(cliques, "node", "left").select("node", F.inline(F.array(own, twin)))
+    others = entries.join(largest, "bucket", "anti").withColumn("is_member", F.lit(True))
+    return others.unionByName(scratch.store(split.where("is_member OR is_home")))
 
 
 def largest_magnitude(vector: Column) -> Column:
