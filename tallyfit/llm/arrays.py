@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 512
 
 
@@ -73,5 +73,7 @@ def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], resul
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_chunks(texts))
+        # The worker outlives the task, and would keep this memory from the stages that need no Python.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_chunks, result_type)(F.make_valid_utf8(as_column(text)))

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
-from tallyfit.llm.arrays import CHUNK_BYTES, map_texts, offsets_of, run_indexes, text_chunks
+from tallyfit.llm.arrays import map_texts, offsets_of, run_indexes, text_chunks
 from tallyfit.operators.batches import sum_over_batches
 from tallyfit.sources import files
 
 UNDETERMINED = "und"
+_CHUNK_BYTES = 1 << 18
 _MAX_ORDER = 4
 _SPAN_LENGTH = 16
 _EM_STEPS = 10
@@ -118,7 +119,7 @@ class LanguageModel:
         def count_ngrams(batch: pa.RecordBatch) -> np.ndarray:
             counts = np.zeros(shape)
             for own_label in batch["label"].unique().to_pylist():
-                for texts in text_chunks(batch["text"].filter(pc.equal(batch["label"], own_label)), CHUNK_BYTES // 16):
+                for texts in text_chunks(batch["text"].filter(pc.equal(batch["label"], own_label)), _CHUNK_BYTES):
                     for buckets in _ngram_buckets(_spell(texts)[0], hash_bits):
                         counts[labels.index(own_label)] += np.bincount(buckets, minlength=shape[1])
             return counts
@@ -149,7 +150,7 @@ class LanguageModel:
         unlikely language and the score is 0. Ties go to the first language in sort order. A text that is null or has
         no letter is ``und`` with score 0, as is every text if the model has no language.
         """
-        chunk_bytes = min(CHUNK_BYTES // 16, 4 * CHUNK_BYTES // (1 + len(self.languages)))
+        chunk_bytes = _CHUNK_BYTES // (1 + len(self.languages) // 64)
 
         def identify_texts(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(chunk, penalty) for chunk in text_chunks(texts, chunk_bytes)])
