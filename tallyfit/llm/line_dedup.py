@@ -2,12 +2,13 @@
 
 A line is normalised to its lower-case words, and lines that are then equal are one node. Its distinct words vote on
 a 64-bit SimHash, weighted by their length so that the short words which all lines share count for little. Lines that
-agree on enough blocks of it meet in a bucket, and are linked if their edit similarity bears it out. Of each connected
+agree on enough blocks of it meet in a bucket. That reaches only the closest copies, so lines also meet on the keys of
+:mod:`tallyfit.llm.gram_buckets`. Lines that meet are linked if their edit similarity bears it out. Of each connected
 group, the first occurrence in the corpus stays.
 
 The groups are those of all such pairs, but a group's pairs are never listed. Each line is first compared with one
 pivot per bucket, which joins up nearly all of a large group. Then only the lines that ended outside their pivot's
-group are compared with the rest of the bucket. Texts are fetched for candidates alone.
+group are compared with the rest of the bucket. Buckets hold no texts; those of candidates are fetched.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,13 @@ from tallyfit.llm.buckets import TILE_SIZE, block_masks, bucket_tiles, masked_bu
 from tallyfit.llm.components import label_components, relabel
 from tallyfit.llm.documents import ROW_KEY, computed, keyed_rows
 from tallyfit.llm.edit_distance import within_edits
+from tallyfit.llm.gram_buckets import gram_buckets
 from tallyfit.llm.scratch import Scratch, store
-from tallyfit.llm.simhash import hamming_distance
 from tallyfit.operators.lookup import lookup_join
 
 _PLACE = (*ROW_KEY, "line_no")
 _CONTENT = ("digest", "fingerprint")
-_SKETCH = ("node", "fingerprint", "length")
+_SKETCH = ("node", "length")
 _MAX_WEIGHT = 12
 _WORDS_PER_ROW = 6
 _EVERY_EIGHTH_BIT = 0x0101010101010101
@@ -38,20 +39,20 @@ _EVERY_EIGHTH_BIT = 0x0101010101010101
 class LineMatching:
     """When two different normalised lines are linked. The rule is the same for a corpus of any size.
 
-    Both have ``min_words`` distinct words. Their fingerprints agree on ``key_blocks`` of ``n_blocks`` blocks, which
-    is certain within ``n_blocks - key_blocks`` bits, and differ in at most ``max_distance`` bits. And one minus their
-    edit distance over the longer length is at least ``min_similarity``.
+    Both have ``min_words`` distinct words, and one minus their edit distance over the longer length is at least
+    ``min_similarity``.
 
-    The defaults make 10 keys of 25 bits or more, and find a single changed word in about 6 of 10 lines of 35 words
-    and 9 of 10 lines of 110. Chance meetings grow with the square of the number of distinct lines, so from
-    about a hundred million, 3 of 6 blocks (20 keys of 32 bits) cost less, and later 4 of 7 or 5 of 8.
+    Such a pair is found if it shares a key of character n-grams, or ``key_blocks`` of the ``n_blocks`` blocks of its
+    fingerprints, which is certain within ``n_blocks - key_blocks`` bits. Down to a similarity of 0.8, that finds
+    nearly every copy with changed, added or dropped words. Single typos spoil more n-grams, and are often missed
+    once they hit more than a tenth of a line's characters. Chance meetings grow with the square of the number of
+    distinct lines.
     """
 
     min_similarity: float = 0.8
     min_words: int = 5
     n_blocks: int = 5
     key_blocks: int = 2
-    max_distance: int = 10
 
 
 def line_words(line: Column) -> Column:
@@ -200,11 +201,10 @@ class _Linker:
         """The sketches of a bucket's lines beside that of its ``pivot``, which is picked pseudo-randomly."""
         masks = block_masks(self.matching.n_blocks, self.matching.key_blocks)
         buckets = F.explode(masked_buckets(F.col("fingerprint"), masks)).alias("bucket")
-        entries = self.lines.where(F.col("n_words") >= self.matching.min_words).select(*_SKETCH, buckets)
-        counts = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("fingerprint").alias("differing"))
-        # Most buckets of two are met by chance, which their differing bits show at once.
-        is_near_pair = (F.col("size") == 2) & (F.bit_count("differing") <= self.matching.max_distance)
-        shared = self.scratch.store(counts.where(is_near_pair | (F.col("size") > 2)).drop("differing"))
+        compared = self.lines.where(F.col("n_words") >= self.matching.min_words)
+        by_grams = gram_buckets(self.scratch.store(self._texts(compared.select("node"))), self.matching.min_similarity)
+        entries = self.scratch.store(compared.select(*_SKETCH, buckets).unionByName(by_grams))
+        shared = self.scratch.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
         members = self.scratch.store(lookup_join(entries, shared, ["bucket"]).dropna(subset="size").drop("size"))
         pivot = F.struct(*(F.min_by(name, F.xxhash64("node")).alias(name) for name in _SKETCH)).alias("pivot")
         pivots = self.scratch.store(members.groupBy("bucket").agg(pivot))
@@ -229,8 +229,7 @@ class _Linker:
         return members.select("line.node", F.explode(partners["node"]).alias("partner"))
 
     def _may_match(self, line: Column, other: Column) -> Column:
-        is_near = hamming_distance(line["fingerprint"], other["fingerprint"]) <= self.matching.max_distance
-        return is_near & (F.abs(line["length"] - other["length"]) <= self._max_edits(line["length"], other["length"]))
+        return F.abs(line["length"] - other["length"]) <= self._max_edits(line["length"], other["length"])
 
     def _max_edits(self, length: Column, other_length: Column) -> Column:
         return F.floor(F.greatest(length, other_length) * (1 - self.matching.min_similarity) + 1e-9).cast("int")

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyfit.llm import scratch
+from tallyfit.llm.documents import keyed_rows
 from tallyfit.llm.edit_distance import within_edits
-from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines, fingerprint_lines
 from tallyfit.llm.queries import texts_without_repeated_lines
 from tests.llm.corpus import (
-    bits_apart,
     documents,
     physical_plan,
     prose,
     sample_rows,
+    signed,
     smallest_reachable,
     with_changed_word,
     with_clashing_columns,
@@ -31,17 +32,11 @@ from tests.support import settings
 def plain_fingerprint(line: str) -> int:
     votes = [(xxh64_intdigest(word, 42), min(len(word), 12)) for word in set(line.encode().split())]
     hashes, weights = np.array(votes, np.uint64).T
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1) @ weights > weights.sum())
+    return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1) @ weights > weights.sum()))
 
 
 def plain_links(lines: list[str]) -> list[tuple[str, str]]:
-    prints, blocks = {line: plain_fingerprint(line) for line in lines}, list(pairwise([0, 12, 25, 38, 51, 64]))
-    pairs = [
-        {"own": own, "other": other}
-        for own, other in combinations(prints, 2)
-        if bits_apart(prints[own], prints[other]) <= 10
-        and sum((prints[own] ^ prints[other]) & (2**end - 2**start) == 0 for start, end in blocks) >= 2
-    ]
+    pairs = [{"own": own, "other": other} for own, other in combinations(set(lines), 2)]
     candidates = duckdb.from_arrow(pa.Table.from_pylist(pairs))
     return candidates.filter("5 * levenshtein(own, other) <= greatest(length(own), length(other))").fetchall()
 
@@ -76,6 +71,32 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert set(map(tuple, found.collect())) == expected and len(expected) > 250
 
 
+def test_copies_are_found_down_to_the_least_similarity(spark):
+    # The corrupted copies are made up for the test.
+    draw, lines = random.Random(1), []
+    for seed in range(120):
+        words = prose(draw.choice([8, 12, 20, 45]), seed).split()
+        line, n_changed = " ".join(words), len(words) // 5
+        replaced, typos = draw.sample(range(len(words)), n_changed), draw.sample(range(len(line)), len(line) // 15)
+        copies = [
+            " ".join(prose(1, 1000 + place) if place in replaced else word for place, word in enumerate(words)),
+            " ".join(words[n_changed:]),
+            "".join("x" if place in typos else character for place, character in enumerate(line)),
+        ]
+        lines += [line, copies[seed % 3]]
+    links = [tuple(map(lines.index, link)) for link in plain_links(lines)]
+    expected = {number for number, first in smallest_reachable(range(len(lines)), links).items() if number != first}
+    found = find_repeated_lines(documents(spark, enumerate(lines)))
+    assert {row.order_id for row in found.collect()} == expected and len(expected) > 100
+
+
+@pytest.mark.parametrize("counter_bits", [16, 32])
+def test_fingerprints_equal_a_plain_vote(spark, counter_bits):
+    lines = [prose(n_words, n_words) for n_words in range(1, 60)]
+    found = fingerprint_lines(keyed_rows(documents(spark, enumerate(lines)), "doc_id", "text"), counter_bits)
+    assert dict(found.select("order_id", "fingerprint").collect()) == dict(enumerate(map(plain_fingerprint, lines)))
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_odd_rows_need_no_python(spark, monkeypatch, broadcast_bytes):
     plans, write = [], scratch._write_and_reread
