@@ -39,8 +39,8 @@ _EVERY_EIGHTH_BIT = 0x0101010101010101
 class LineMatching:
     """When two different normalised lines are linked. The rule is the same for a corpus of any size.
 
-    Both have ``min_words`` distinct words, and one minus their edit distance over the longer length is at least
-    ``min_similarity``.
+    One minus their edit distance over the longer length is at least ``min_similarity``. And each has ``min_length``
+    characters or ``min_words`` distinct words, since tiny lines such as "page 12" and "page 13" are no copies.
 
     Such a pair is found if it shares a key of character n-grams, or ``key_blocks`` of the ``n_blocks`` blocks of its
     fingerprints, which is certain within ``n_blocks - key_blocks`` bits. Down to a similarity of 0.8, that finds
@@ -53,6 +53,7 @@ class LineMatching:
     min_words: int = 5
     n_blocks: int = 5
     key_blocks: int = 2
+    min_length: int = 11
 
 
 def line_words(line: Column) -> Column:
@@ -201,7 +202,8 @@ class _Linker:
         """The sketches of a bucket's lines beside that of its ``pivot``, which is picked pseudo-randomly."""
         masks = block_masks(self.matching.n_blocks, self.matching.key_blocks)
         buckets = F.explode(masked_buckets(F.col("fingerprint"), masks)).alias("bucket")
-        compared = self.lines.where(F.col("n_words") >= self.matching.min_words)
+        is_tiny = (F.col("length") < self.matching.min_length) & (F.col("n_words") < self.matching.min_words)
+        compared = self.lines.where(~is_tiny)
         by_grams = gram_buckets(self.scratch.store(self._texts(compared.select("node"))), self.matching.min_similarity)
         entries = self.scratch.store(compared.select(*_SKETCH, buckets).unionByName(by_grams))
         shared = self.scratch.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))

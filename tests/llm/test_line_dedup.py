@@ -90,6 +90,22 @@ def test_copies_are_found_down_to_the_least_similarity(spark):
     assert {row.order_id for row in found.collect()} == expected and len(expected) > 100
 
 
+def test_lines_of_few_words_and_unspaced_scripts_meet_their_copies(spark):
+    # The lines and their corrupted copies are made up for the test.
+    unspaced = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
+    copies = [
+        ("a thonnd in onwhingon and", "thonnd in onwhingon and"),
+        ("unsubscribe", "unsubscrybe"),
+        ("今日は天気がとても良いので、公園へ散歩に行きます。", "今日は天気がとても悪いので、公園へ散歩に行きます。"),
+        (unspaced, f"{unspaced[:90]}の{unspaced[91:]}"),
+        (unspaced[:24], unspaced[:30]),
+        (unspaced[:64], unspaced[:80]),
+    ]
+    others = [("page 12", "page 13"), (unspaced[100:123], unspaced[100:130])]
+    result = drop_repeated_lines(documents(spark, enumerate(map("\n".join, copies + others))))
+    assert dict(result.collect()) == dict(enumerate([*(first for first, _ in copies), *map("\n".join, others)]))
+
+
 @pytest.mark.parametrize("counter_bits", [16, 32])
 def test_fingerprints_equal_a_plain_vote(spark, counter_bits):
     lines = [prose(n_words, n_words) for n_words in range(1, 60)]
