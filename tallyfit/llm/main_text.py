@@ -3,10 +3,13 @@
 Each line gets the ratio of its unlinked characters to its tags, or 0 where the page itself labels it as a menu,
 advert, comment or the like. The ratios are smoothed with a Gaussian and clustered into dense and sparse lines by a
 two-means threshold. The block with the most dense text of its own marks the content region, which is then kept
-whole, so that an article's headings and short paragraphs are not lost with the sparse lines around it.
+whole, so that an article's headings and short paragraphs are not lost with the sparse lines around it. Where no
+article is marked, the region extends over the neighbouring dense blocks that come under the same headline.
 """
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,10 @@ from tallyfit.llm.page_lines import HEADINGS, Block, Line, read_page
 _PROSE = HEADINGS | frozenset("blockquote dd dl figure li ol p pre table tbody tfoot thead tr ul".split())
 # Blocks that stay part of an article amid dense lines even if they are mostly a link.
 _MAY_BE_LINKS = frozenset("blockquote p pre td th".split())
+# What tells the names of one series apart, as in "part-1" and "part-2".
+_NAME_SUFFIX = re.compile(r"(?:[-_][^-_\s]+|(?<![0-9])[0-9]+)$")
+# Names that form a series too, but of columns that stand side by side.
+_COLUMN_NAME = re.compile(r"\b(?:col|column|grid|span)(?![a-z])")
 _HEADLINE_REACH = 4
 _ARTICLE_BONUS = 8
 
@@ -101,6 +108,15 @@ def _reads_as_text(line: Line, is_dense: bool) -> bool:
     return is_dense and line.block.tag in _MAY_BE_LINKS
 
 
+def _are_of_one_series(block: Block, other: Block) -> bool:
+    stem, other_stem = (_NAME_SUFFIX.sub("", names) for names in (block.names, other.names))
+    return bool(stem) and stem == other_stem and not _COLUMN_NAME.search(stem)
+
+
+def _spans(outer: Block, inner: Block) -> bool:
+    return outer.first <= inner.first and inner.end <= outer.end
+
+
 class _Regions:
     """A page's containers. Each line lies in one, within a part such as a paragraph, a list or a wrapped line."""
 
@@ -139,7 +155,7 @@ class _Regions:
         return self._lines[block.first].is_headline and self._containers[block.first] is block
 
     def _running_text(self, core: Block, n_dense: np.ndarray) -> tuple[int, int]:
-        """The span of the paragraphs of ``core`` and its siblings of the same make, where no article is marked."""
+        """The span of the paragraphs of ``core``, its siblings of the same make and the blocks that continue them."""
         kin = {core}
         if core.parent and (core.names or core.tag == "section" or self._opens_with_own_headline(core.parent)):
             siblings = (block for block in self._blocks if block.parent is core.parent)
@@ -147,4 +163,40 @@ class _Regions:
         own = [number for number in np.flatnonzero(self._is_text) if self._containers[number] in kin]
         usual_parts = _PROSE | {self._parts[max(own, key=n_dense.__getitem__)]}
         paragraphs = [number for number in own if self._parts[number] in usual_parts]
-        return paragraphs[0], paragraphs[-1] + 1
+        first, last = paragraphs[0], paragraphs[-1]
+        earlier = self._continuations(self._containers[first], n_dense, step=-1)
+        later = self._continuations(self._containers[last], n_dense, step=1)
+        return min([first, *(block.first for block in earlier)]), max([last + 1, *(block.end for block in later)])
+
+    def _continuations(self, start: Block, n_dense: np.ndarray, step: int) -> Iterator[Block]:
+        """The dense siblings on one side of ``start``, up to a headline or a container of other text.
+
+        Their names or a wrapper of the article can tie them to ``start``. Failing that, they need several dense
+        paragraphs, and a headline must not lie inside either block, where it would head that block alone.
+        """
+        while start.parent and _spans(start, start.parent):
+            start = start.parent
+        parent, is_headed = start.parent, self._holds_headline(start)
+        if parent is None or (is_headed and step < 0):
+            return
+        is_page = parent.tag in ("", "html", "body")
+        is_wrapped = not is_page and (parent.seems_content or (not is_headed and self._lines[parent.first].is_headline))
+        siblings = [block for block in self._blocks if block.parent is parent]
+        for block in siblings[siblings.index(start) :: step][1:]:
+            has_headline = self._holds_headline(block)
+            if has_headline and step > 0:
+                return
+            dense = block.first + np.flatnonzero(n_dense[block.first : block.end])
+            n_own = sum(_spans(self._containers[number], block) for number in dense)
+            is_tied = (is_wrapped and not _COLUMN_NAME.search(block.names)) or _are_of_one_series(start, block)
+            is_prose = n_own > 1 or (n_own == 1 and any(self._lines[number].block.tag in _PROSE for number in dense))
+            if (is_tied and is_prose) or (n_own > 1 and not is_headed and not has_headline):
+                yield block
+            elif block.tag not in _PROSE and self._is_text[block.first : block.end].any():
+                return
+            if has_headline:
+                return
+
+    def _holds_headline(self, block: Block) -> bool:
+        numbers = range(block.first, block.end)
+        return any(self._is_text[number] and self._lines[number].is_headline for number in numbers)

@@ -56,6 +56,25 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_page(LAYOUTS[layout].format(**PARTS)).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("n_first", [2, 5])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '{headline}<div class="part-1">{first}</div><div class="part-2">{second}</div><div><p>{aside}</p></div>',
+        '<div class="part-1">{headline}{first}</div><div class="part-2">{second}</div><div>{comments}</div>',
+        '<div>{headline}<div class="lead">{first}</div><div class="ad">{aside}</div><section>{second}</section></div>',
+        '{headline}<div><div class="lead">{first}</div></div><div><div class="rest">{second}</div></div>',
+        '{headline}<div class="lead">{first}</div><div class="rest">{second}</div><div><h1>Other</h1>{opening}</div>',
+        '<div class="col-8">{headline}{first}{second}</div><div class="col-4"><p>{aside}<p>{aside}</div>',
+    ],
+)
+def test_a_body_split_over_differently_named_blocks_stays_whole(layout, n_first):
+    body = [prose(60, seed) for seed in range(20, 27)]
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (body[:n_first], body[n_first:]))
+    page = ("<div>{menu}</div>" + layout).format(first=first, second=second, **PARTS)
+    assert extract_page(page).split("\n") == [BLOCKS[0], *body]
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> caf&eacute;&nbsp;&amp;\n <b>bo</b>ld <a href=x>link</a> &lt;p&gt; &#x1F389;</p><ul><li>one<li>two</ul>"
     assert extract_page(f"<article>{page}</article>") == "café & bold link <p> 🎉\none\ntwo"
