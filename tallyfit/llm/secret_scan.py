@@ -4,7 +4,8 @@ Three patterns mark secrets outright. Every other long token is presumed to be a
 :mod:`tallyfit.llm.randomness` discover structure in it. Those discoveries are made by the Benjamini-Hochberg rule
 over all distinct tokens of the corpus, so that at most a chosen share of the tokens that are let through are
 expected to be random after all. The rule is applied apart for each encoding and each band of lengths, and the share
-halves whenever the length doubles, since the tests need less leeway on more symbols.
+halves whenever the length doubles, since the tests need less leeway on more symbols. Tokens of fewer than
+``MIN_TOKEN_LENGTH`` characters are left to the patterns.
 
 That takes one pass to gather a small histogram of p-values. Spans are then found inside each row, without a shuffle.
 """
@@ -37,7 +38,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 RANDOM = "random"
-MIN_TOKEN_LENGTH = 20
+MIN_TOKEN_LENGTH = 16
+# Bands double in length from here. Shorter tokens are a band of their own, at the rate of the first.
+_FIRST_BAND_LENGTH = 20
 _KINDS = [*(rule.kind for rule in RULES), RANDOM]
 _TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
 _WORD_OR_NUMBER = r"^(?:[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|[0-9+/_-]+)$"
@@ -128,10 +131,11 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", false_discovery_rate
 
 def _assess(token: Column) -> Column:
     """A struct of the token's length ``band``, its ``stratum`` and its ``level``; null for a word or a number."""
-    band = F.length(F.bin(F.floor(F.length(token) / MIN_TOKEN_LENGTH))) - 1
+    band = F.length(F.bin(F.floor(F.length(token) / _FIRST_BAND_LENGTH))) - 1
+    band_name = F.when(F.length(token) < _FIRST_BAND_LENGTH, "short").otherwise(band.cast("string"))
 
     def in_encoding(encoding: Column) -> Column:
-        stratum = F.concat_ws(":", encoding, band.cast("string")).alias("stratum")
+        stratum = F.concat_ws(":", encoding, band_name).alias("stratum")
         level = F.floor(_level_of(randomness_p_value(token, encoding))).alias("level")
         return F.when(encoding.isNotNull(), F.struct(stratum, band.alias("band"), level))
 
