@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyfit.llm import scratch
+from tallyfit.llm import line_dedup, scratch
 from tallyfit.llm.documents import keyed_rows
 from tallyfit.llm.edit_distance import within_edits
 from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines, fingerprint_lines
@@ -90,6 +90,21 @@ def test_copies_are_found_down_to_the_least_similarity(spark):
     assert {row.order_id for row in found.collect()} == expected and len(expected) > 100
 
 
+def test_keys_are_shuffled_in_small_passes_that_lose_no_copy(spark, monkeypatch):
+    sizes, meet = [], line_dedup._Linker._meet
+
+    def watched_meet(linker, entries):
+        sizes.append(entries.count())
+        return meet(linker, entries)
+
+    monkeypatch.setattr(line_dedup._Linker, "_meet", watched_meet)
+    lines = [prose(15 + seed, seed) for seed in range(60)]
+    copies = [line[len(line) // 6 :] for line in lines]
+    found = find_repeated_lines(documents(spark, enumerate(lines + copies)), min_pass_bytes=80_000)
+    assert {row.order_id for row in found.collect()} == set(range(60, 120))
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_lines_of_few_words_and_unspaced_scripts_meet_their_copies(spark):
     # The lines and their corrupted copies are made up for the test.
     unspaced = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
