@@ -80,7 +80,7 @@ def compare_classifiers(labelled_texts: DataFrame, report_path: str) -> DataFram
     files.require_absent(spark, report_path)
     hashed = with_hashed_counts(labelled_texts, "body", N_BUCKETS).drop("body")
     rows = materialize(assign_splits(hashed, key="text_id"))
-    train, test = size_for_training(in_split(rows, "train")), in_split(rows, "test")
+    train, test = size_for_training(in_split(rows, "train"), width=N_BUCKETS), in_split(rows, "test")
     if train.select("label").distinct().count() < 2:
         raise ValueError("a comparison needs training texts of both classes")
     for name, model in zip(CONTENDERS, run_concurrently(spark, lambda fit: fit(train), CONTENDERS.values())):
