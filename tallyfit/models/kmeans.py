@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_literal
 from tallyfit.models.centres import Clusters, KMeansModel, count_and_sum, measure_clusters, move_centres, nearest
-from tallyfit.models.training import require_clusters
+from tallyfit.models.training import require_clusters, tasks_to_relieve
 from tallyfit.operators.batches import as_matrix, pack, sum_over_batches
-from tallyfit.runtime import DEFAULT_SEED
+from tallyfit.runtime import DEFAULT_SEED, materialize
 from tallyfit.sources.state import StateLog, claim_folder, fingerprint
 
 MAX_ITERATIONS = 30
 MIN_SAVING = 1e-4
+# Seeding reads each coordinate twice in one task.
+BYTES_PER_COORDINATE = 16
 
 
 def fit_kmeans(
@@ -49,6 +51,8 @@ def fit_each_k(
     """
     require_clusters(min(ks))
     vectors = vectors.select("vector")
+    if n_tasks := tasks_to_relieve(vectors, BYTES_PER_COORDINATE * F.size("vector")):
+        vectors = materialize(vectors.repartition(n_tasks))
     fitted: dict[int, Clusters] = {}
     with pack(vectors) as packed:
         [seeded] = measure_clusters(packed, [_spread_seeds(vectors, max(ks), seed)])

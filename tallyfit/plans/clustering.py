@@ -11,8 +11,9 @@ from tallyfit.functions.columns import map_lookup
 from tallyfit.functions.numbers import sum_or_zero
 from tallyfit.functions.vectors import is_dense_vector
 from tallyfit.models.centres import Clusters, KMeansModel, assign_to_table, mean_silhouettes, measure_clusters
-from tallyfit.models.kmeans import first_distinct_vectors, fit_each_k, fit_kmeans, refine_centres
+from tallyfit.models.kmeans import BYTES_PER_COORDINATE, first_distinct_vectors, fit_each_k, fit_kmeans, refine_centres
 from tallyfit.models.mixture import Mixture, fit_mixture
+from tallyfit.models.training import tasks_to_relieve
 from tallyfit.operators.cleaning import scale_to_unit
 from tallyfit.operators.moments import describe_vectors, moments_of_vectors
 from tallyfit.operators.words import top_terms, with_unit_term_vectors
@@ -97,7 +98,11 @@ def cluster_texts(texts: DataFrame, matrix_path: str, k: int = N_CLUSTERS, n_ter
     """Group texts by their counts of the most frequent terms, and write that matrix as lines of numbers."""
     require_absent(texts.sparkSession, matrix_path)
     texts = texts.select("text_id", "body").dropna(subset=["body"])
-    vectors = materialize(with_unit_term_vectors(texts, "body", top_terms(texts, "body", n_terms)).drop("body"))
+    vocabulary = top_terms(texts, "body", n_terms)
+    # Short texts are cheaper to move than their dense vectors.
+    if n_tasks := tasks_to_relieve(texts, F.lit(BYTES_PER_COORDINATE * len(vocabulary))):
+        texts = texts.repartition(n_tasks)
+    vectors = materialize(with_unit_term_vectors(texts, "body", vocabulary).drop("body"))
     write_lines(vectors, matrix_path, format_dense("vector"))
     return fit_kmeans(vectors, k).assign(vectors).select("text_id", "n_counted", "cluster_id")
 

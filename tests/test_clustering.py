@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tallyfit.models import kmeans as kmeans_model
 from tallyfit.models.centres import KMeansModel, nearest
@@ -326,3 +327,20 @@ def test_covariances_ignore_a_large_offset(spark, clouds):
 )
 def test_no_vectors_give_no_clusters(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_texts_and_vectors_are_dealt_over_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    sizes, pack = [], kmeans_model.pack
+
+    def watched_pack(vectors):
+        sizes.append([row["count"] for row in vectors.groupBy(F.spark_partition_id()).count().collect()])
+        return pack(vectors)
+
+    monkeypatch.setattr(kmeans_model, "pack", watched_pack)
+    monkeypatch.setattr("tallyfit.models.training._MAX_TASK_BYTES", 30_000, raising=False)
+    numbers = spark.range(1000, numPartitions=8)
+    texts = numbers.selectExpr("id AS text_id", "if(id % 2 = 0, 'even', 'odd') AS body")
+    clustered = clustering.cluster_texts(texts, str(tmp_path / "matrix"), k=2).collect()
+    assert len({(row.text_id + row.cluster_id) % 2 for row in clustered}) == 1
+    assert fit_kmeans(numbers.selectExpr("array(double(id % 2)) AS vector"), 2).centres.tolist() == [[0], [1]]
+    assert list(map(sum, sizes)) == [1000, 1000] and max(map(max, sizes)) < 70
