@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 from tallyfit.llm import line_dedup, scratch
 from tallyfit.llm.documents import keyed_rows
 from tallyfit.llm.edit_distance import within_edits
-from tallyfit.llm.line_dedup import drop_repeated_lines, find_repeated_lines, fingerprint_lines
+from tallyfit.llm.line_dedup import LineMatching, drop_repeated_lines, find_repeated_lines, fingerprint_lines
 from tallyfit.llm.queries import texts_without_repeated_lines
 from tests.llm.corpus import (
     documents,
@@ -105,6 +105,32 @@ def test_keys_are_shuffled_in_small_passes_that_lose_no_copy(spark, monkeypatch)
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_a_group_costs_about_one_comparison_per_line(spark, monkeypatch):
+    sizes, links = [], line_dedup._Linker._links
+
+    def watched_links(linker, pairs):
+        sizes.append(pairs.count())
+        return links(linker, pairs)
+
+    monkeypatch.setattr(line_dedup._Linker, "_links", watched_links)
+    lines = [with_changed_word(prose(40, number % 10), number) for number in range(120)]
+    found = find_repeated_lines(documents(spark, enumerate(lines)))
+    assert {row.order_id for row in found.collect()} == set(range(10, 120))
+    assert sum(sizes) <= len(lines)
+
+
+def test_a_crowded_bucket_gives_just_the_pairs_across_its_groups(spark):
+    group_of = {node: 0 for node in range(60)} | {node: 60 for node in range(60, 85)} | {85: 85, 86: 85}
+    members = spark.range(100).selectExpr("7L AS bucket", "id AS node", "200 AS length", "0L AS places")
+    labels = spark.createDataFrame(list(group_of.items()), "node bigint, label bigint")
+    with scratch.Scratch(spark) as folder:
+        linker = line_dedup._Linker(None, None, {}, LineMatching(), folder, tile_size=8, pass_bytes=1)
+        pairs = linker._pairs_across_groups(members, labels).collect()
+    apart = {pair for pair in combinations(range(100), 2) if len({group_of.get(node, node) for node in pair}) == 2}
+    assert {(pair.low, pair.high) for pair in pairs} == apart
+    assert not any(pair.low_is_hub for pair in pairs if group_of.get(pair.low) == 0)
+
+
 def test_lines_of_few_words_and_unspaced_scripts_meet_their_copies(spark):
     # The lines and their corrupted copies are made up for the test.
     unspaced = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
