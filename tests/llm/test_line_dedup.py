@@ -131,6 +131,32 @@ def test_a_crowded_bucket_gives_just_the_pairs_across_its_groups(spark):
     assert not any(pair.low_is_hub for pair in pairs if group_of.get(pair.low) == 0)
 
 
+def test_lines_that_share_many_large_buckets_are_listed_once(spark):
+    # Bucket 5 is every line's home. Line 0 holds its key at other places there, and must meet the rest elsewhere.
+    columns = "id % 6 AS bucket", "id div 6 AS node", "200 AS length", "IF(id = 5, -1L, 0L) AS places"
+    members, labels = spark.range(180).selectExpr(*columns), spark.range(0).selectExpr("id AS node", "id AS label")
+    with scratch.Scratch(spark) as folder:
+        linker = line_dedup._Linker(None, None, {}, LineMatching(), folder, tile_size=8, pass_bytes=1)
+        pairs = linker._pairs_across_groups(members, labels).collect()
+    expected = [*combinations(range(1, 30), 2), *[(0, node) for node in range(1, 30)] * 5]
+    assert sorted((pair.low, pair.high) for pair in pairs) == sorted(expected)
+
+
+def test_each_pass_of_edit_checks_takes_pairs_of_like_size(spark, monkeypatch):
+    passes = []
+
+    def watched_links(_, pairs):
+        passes.append(sorted(map(tuple, pairs.collect())))
+        return pairs
+
+    monkeypatch.setattr(line_dedup._Linker, "_links", watched_links)
+    short, long = [(0, node) for node in range(10, 50)], [(1, node) for node in range(50, 60)]
+    rows = [(*pair, 100, True) for pair in short] + [(*pair, 400, True) for pair in long]
+    pairs = spark.createDataFrame(rows, ["low", "high", "n_chars", "low_is_hub"])
+    line_dedup._Linker(None, None, {}, LineMatching(), None, tile_size=8, pass_bytes=4000)._verified(pairs)
+    assert passes == [short, long]
+
+
 def test_lines_of_few_words_and_unspaced_scripts_meet_their_copies(spark):
     # The lines and their corrupted copies are made up for the test.
     unspaced = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
