op8_flow_resharding: shuffle only the texts that leave their block

Symptom: Resharding with keep_together shuffled more than the table holds, 1.20 times its input.
Evidence: On 0.51 GB the rebalance before the write carried 570 of 613 MB. It moved all 256,410 rows, though only 19,418 go to another shard than their neighbours.
Fix: Each task writes the blocks it reads, without a sort, and only the other rows are rebalanced; shards and slots stay the same. Their targets are broadcast in portions within the existing limit, so the broadcast does not grow with the table.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 294 -> 249 s, shuffle 0.74 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.46 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 122 -> 68 MB; at 6 GB of input CPU 791 -> 716 s, shuffle 7.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 24.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 84 MB; with hot keys, at 0.6 GB of input CPU 230 -> 212 s, shuffle 0.24 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 126 -> 68 MB.

@@ -9,13 +9,14 @@ valid.
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +25,16 @@ from tallyfit.llm.documents import join_classes
 from tallyfit.llm.flow import Transfer, plan_transfers
 from tallyfit.llm.ranges import range_number
 from tallyfit.llm.scratch import Scratch
-from tallyfit.operators.lookup import lookup_join
+from tallyfit.operators.lookup import lookup_join, total_bytes
 from tallyfit.operators.ordering import running_totals
+from tallyfit.runtime import broadcast_limit
 from tallyfit.sources import files
 from tallyfit.sources.inline import from_rows
 
 _PLACE = ("shard", "slot")
 _LARGEST_GROUP_SHARE = 0.01
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
 
 
 class ShardFile(NamedTuple):
@@ -126,14 +130,21 @@ def reshard(
         cut = sorted(file for file, lowest, highest in ends if lowest != highest)
         rewritten = []
         if cut:
-            # Most rows find their target from their place, so the texts need to be joined only to the others.
+            # Most rows find their target from their place, so the texts are joined only to the others, the strays.
             usual = _target_by_place(blocks)
-            exceptions = scratch.store(targets.where(F.col("target") != usual).drop("file"))
-            moving = lookup_join(old.read(spark, cut), exceptions, _PLACE)
-            moving = moving.select("row", F.coalesce("target", usual).alias("target"))
-            # Groups scatter over all shards, and would leave a tiny file from every task in each.
-            moving = moving if keep_together is None else moving.hint("rebalance", "target")
-            rewritten = _write(moving, old.schema, f"{folder}/files")
+            strays = scratch.store(targets.where(F.col("target") != usual))
+            routes = {"is_stray": F.col("target").isNotNull(), "target": F.coalesce("target", usual)}
+            for portion, n_bytes in _portions(cut, strays):
+                placed = old.read(spark, portion).withColumn("serial", F.monotonically_increasing_id())
+                listed = strays.where(F.col("file").isin(portion)).drop("file")
+                moving = lookup_join(placed, listed, _PLACE, n_bytes).withColumns(routes)
+                if keep_together is None:
+                    _write(moving, folder, shard="target")
+                elif n_bytes <= broadcast_limit(spark):
+                    _write_in_runs(moving, _find_runs(placed, usual), folder)
+                else:
+                    _write(moving.hint("rebalance", "target"), folder, shard="target")
+            rewritten = _list_written(spark, old.schema, folder)
     layout = replace(old, files=tuple(sorted(whole + rewritten, key=lambda file: file.shard)))
     layout.save(spark, folder)
     return layout
@@ -216,8 +227,77 @@ def _target_by_place(blocks: DataFrame) -> Column:
     return array_literal(targets, "int")[range_number(first_places, *map(F.col, _PLACE))]
 
 
-def _write(moving: DataFrame, schema: StructType, path: str) -> list[ShardFile]:
-    name = _unused_name("shard", schema)
-    moving.select(F.col("target").alias(name), "row.*").write.partitionBy(name).parquet(path)
-    written = moving.sparkSession.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    return [ShardFile(int(uri.split("/")[-2].split("=")[1]), uri, n_rows) for uri, n_rows in _count_by_file(written)]
+def _portions(cut: Sequence[int], strays: DataFrame) -> list[tuple[list[int], int]]:
+    """Divide the ``cut`` files into lists whose strays can be broadcast, each with the bytes of those.
+
+    Files that have too many strays by themselves share the last list, which has to be joined by shuffle.
+    """
+    limit = broadcast_limit(strays.sparkSession)
+    sizes = Counter(dict(strays.groupBy("file").agg(total_bytes(strays.drop("file"))).collect()))
+    portions, oversized, room = [[]], [], limit
+    for file in cut:
+        if sizes[file] > limit:
+            oversized.append(file)
+            continue
+        if sizes[file] > room:
+            portions.append([])
+            room = limit
+        portions[-1].append(file)
+        room -= sizes[file]
+    return [(portion, sum(sizes[file] for file in portion)) for portion in [*portions, oversized] if portion]
+
+
+def _find_runs(placed: DataFrame, usual: Column) -> list[Row]:
+    """Each run, the part of a block that one task reads from one file, with the ``serial`` at its ``start``."""
+    runs = placed.groupBy(F.spark_partition_id().alias("task"), "file", usual.alias("target"))
+    return runs.agg(F.min("serial").alias("start")).collect()
+
+
+def _write_in_runs(moving: DataFrame, runs: Sequence[Row], folder: str) -> None:
+    """Let each task write the runs that it reads, and shuffle only the strays.
+
+    Strays scatter over all shards, and would leave a tiny file from every task in each. They are filed behind the run
+    that precedes them in their new shard, so that its rows stay in the order in which they were read. Serials decide
+    only that order, never whether or to which shard a row is written.
+    """
+    # Many runs in one task would make small files and take a buffer each, so their files are shuffled whole.
+    n_runs = Counter(run.task for run in runs)
+    splintered = {run.file for run in runs if n_runs[run.task] >= _MAX_OPEN_FILES}
+    starts = sorted((run.target, run.start) for run in runs if run.file not in splintered)
+
+    # Run 0 is for the strays that no run precedes.
+    moving = moving.withColumn("run", range_number([(-1, 0), *starts], F.col("target"), F.col("serial")))
+    is_shuffled = F.col("is_stray") | F.col("file").isin(splintered)
+    shuffled = moving.where(is_shuffled).hint("rebalance", "target")
+    routed = moving.where(~is_shuffled).unionByName(shuffled) if starts else shuffled
+    with _writing_unsorted(moving.sparkSession):
+        _write(routed, folder, shard="target", run="run")
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task writes to a few folders side by side, where it would first sort all its rows."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
+def _write(moving: DataFrame, folder: str, **subfolders: str) -> None:
+    """Add each ``row`` to the files of ``folder``, in ``subfolders`` that are numbered by the given columns."""
+    keys = {_unused_name(name, moving.schema["row"].dataType): column for name, column in subfolders.items()}
+    rows = moving.select(*(F.col(column).alias(name) for name, column in keys.items()), "row.*")
+    rows.write.partitionBy(*keys).parquet(f"{folder}/files", mode="append")
+
+
+def _list_written(spark: SparkSession, schema: StructType, folder: str) -> list[ShardFile]:
+    """The files of ``folder``, by the numbers of their subfolders and then by task."""
+
+    def numbers(uri: str) -> list[int]:
+        return [int(number) for number in re.findall(r"=(\d+)/", uri.rpartition("/files/")[2])]
+
+    written = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{folder}/files")
+    found = [ShardFile(numbers(uri)[0], uri, n_rows) for uri, n_rows in _count_by_file(written)]
+    return sorted(found, key=lambda file: (numbers(file.uri), file.uri))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyfit.llm.flow import FlowNetwork, plan_transfers
 from tallyfit.llm.queries import shard_assignments, stored_bytes
 from tallyfit.llm.sharding import ShardLayout, reshard
+from tallyfit.runtime import BROADCAST_SETTING
+from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -29,6 +31,18 @@ def contents(spark, layout: ShardLayout) -> dict[int, list]:
     return shards
 
 
+def shuffled(spark, unit: str) -> int:
+    """The ``Bytes`` or ``Records`` that the local session has written to shuffles so far."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().getCounters()[f"shuffle{unit}Written"].getCount()
+
+
+def tables_with_copies(spark, lengths, n_words: int) -> list:
+    """Tables of the given lengths. Every 20th text of each is also in the others."""
+    seeds = [[1000 * file + row if row % 20 else row for row in range(length)] for file, length in enumerate(lengths)]
+    return [documents(spark, [(seed, prose(n_words, seed)) for seed in own]) for own in seeds]
+
+
 def test_flow_is_taken_back_where_that_is_cheaper():
     network = FlowNetwork()
     for tail, head, cost in ("sa0", "sb0", "ax1", "ay2", "bx2", "by9", "xt0", "yt0"):
@@ -92,6 +106,57 @@ def test_odd_rows_survive_and_only_a_hot_group_is_spread(spark, tmp_path):
     assert {text for text, count in homes.items() if count > 1} - {"x" * 5000} == {prose(30, 0)}
 
 
+# The small limit holds the list of files and the strays of one file, but not those of two.
+@pytest.mark.parametrize("limit", [{}, {BROADCAST_SETTING: "1800"}], ids=["at once", "in portions"])
+def test_texts_that_stay_in_their_block_are_not_shuffled(spark, tmp_path, limit):
+    old = layout_of(spark, tmp_path / "old", *tables_with_copies(spark, [1000] * 4, 400))
+    before = shuffled(spark, "Bytes")
+    with support.settings(spark, limit):
+        new = reshard(spark, old, 2, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
+    stored = sum(path.stat().st_size for path in (tmp_path / "old").glob("*/*.parquet"))
+    assert 0 < shuffled(spark, "Bytes") - before < 0.2 * stored
+
+    first, second = contents(spark, new).values()
+    assert Counter(first + second) == Counter(sum(contents(spark, old).values(), []))
+    assert len(first) == len(second) and not {row.text for row in first} & {row.text for row in second}
+
+
+@pytest.mark.parametrize("n_shards", [3, 20])
+def test_odd_rows_and_their_copies_keep_their_order(spark, tmp_path, n_shards):
+    odd = [*enumerate(ODD_TEXTS), (None, None), (None, "a")]
+    rows = [*odd, *((number, prose(40, number % 570)) for number in range(600)), *odd]
+    lined = spark.createDataFrame([(*row, line) for line, row in enumerate(rows)], "doc_id long, text string, run int")
+    old = layout_of(spark, tmp_path / "old", lined)
+    new = reshard(spark, old, n_shards, f"{tmp_path}/day=7", stored_bytes(F.col("text")), keep_together=F.col("text"))
+    after = contents(spark, new)
+    assert list(after) == list(range(n_shards))
+    assert all(own == sorted(own, key=lambda row: row.run) for own in after.values())
+    assert sorted(sum(after.values(), []), key=lambda row: row.run) == lined.collect()
+    assert len({shard for shard, own in after.items() for row in own if row.text is None}) == 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_file_with_too_many_strays_to_broadcast_is_written_too(spark, tmp_path):
+    first, second = tables_with_copies(spark, [400, 400], 20)
+    old = layout_of(spark, tmp_path / "old", first, second, first.union(second))
+    expected = contents(spark, reshard(spark, old, 3, f"{tmp_path}/free", F.lit(1), keep_together=F.col("text")))
+    with support.settings(spark, {BROADCAST_SETTING: "1000"}):
+        limited = contents(spark, reshard(spark, old, 3, f"{tmp_path}/limited", F.lit(1), keep_together=F.col("text")))
+    assert list(map(Counter, limited.values())) == list(map(Counter, expected.values()))
+
+
+def test_strays_leave_no_file_from_every_task_in_every_shard(spark, tmp_path):
+    n_shards = 30
+    # Every two files share one text.
+    rows = [(row, str(sorted([file, row]))) for file in range(n_shards) for row in range(200)]
+    documents(spark, rows).coalesce(1).write.option("maxRecordsPerFile", 200).parquet(f"{tmp_path}/old")
+    old = ShardLayout.of_table(spark, f"{tmp_path}/old")
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        new = reshard(spark, old, n_shards, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
+    most_runs = len(old.files) + 2 * n_shards
+    assert len(new.files) <= 2 * most_runs + n_shards < n_shards * (n_shards - 1) / 2
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     old = layout_of(spark, tmp_path / "old", documents(spark, []))
     new = reshard(spark, old, 3, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
