op8_flow_resharding: join only the rows that follow a leader

Symptom: Planning the new shards shuffled 43 MB on 0.51 GB, more than the texts that move.
Evidence: All 256,410 rows were grouped by leader and later joined back by leader, 10.8 MB in all, though only 17,955 follow another row.
Fix: Unit sizes come from the group totals that are summed anyway. A follower takes its target from its leader's place, and is joined only to the units that the second flow moved. Every row keeps its shard.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 294 -> 249 s, shuffle 0.74 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.46 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 122 -> 68 MB; at 6 GB of input CPU 791 -> 716 s, shuffle 7.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 24.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 84 MB; with hot keys, at 0.6 GB of input CPU 230 -> 212 s, shuffle 0.24 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 126 -> 68 MB.

@@ -120,10 +120,11 @@ def reshard(
     with Scratch(spark) as scratch:
         rows = scratch.store(_measure(old.read(spark), size, keep_together))
         led = scratch.store(_with_leaders(rows, n_shards, scratch))
-        units = led.groupBy("leader.shard", "leader.slot", "leader.file").agg(F.sum("size").alias("size"))
-        blocks = scratch.store(_deal(scratch.store(units), ["shard", "slot"], shards, zones))
-        settled = _settle(blocks, shards, zones).select(F.struct(*_PLACE, "file").alias("leader"), "target")
-        targets = scratch.store(led.join(settled, "leader").select(*_PLACE, "file", "target"))
+        units = led.where("leader IS NULL").drop("leader")
+        blocks = scratch.store(_deal(units, ["shard", "slot"], shards, zones))
+        settled = scratch.store(_settle(blocks, shards, zones).select(*_PLACE, "file", "target"))
+        usual = _target_by_place(blocks)
+        targets = settled.unionByName(scratch.store(_follow(led.where("leader IS NOT NULL"), settled, usual)))
 
         ends = targets.groupBy("file").agg(F.min("target"), F.max("target")).collect()
         whole = [old.files[file]._replace(shard=lowest) for file, lowest, highest in sorted(ends) if lowest == highest]
@@ -131,7 +132,6 @@ def reshard(
         rewritten = []
         if cut:
             # Most rows find their target from their place, so the texts are joined only to the others, the strays.
-            usual = _target_by_place(blocks)
             strays = scratch.store(targets.where(F.col("target") != usual))
             routes = {"is_stray": F.col("target").isNotNull(), "target": F.coalesce("target", usual)}
             for portion, n_bytes in _portions(cut, strays):
@@ -182,14 +182,15 @@ def _measure(placed: DataFrame, size: Column, keep_together: Column | None) -> D
 
 
 def _with_leaders(rows: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame:
-    """Add the place and file of each row's ``leader``, which it follows. Most rows lead themselves."""
+    """Add the place and file of the ``leader`` that a row follows, if any. ``size`` becomes that of the whole unit."""
     largest, total = rows.agg(F.max("size"), F.sum("size")).first()
     limit = max(largest or 0, _LARGEST_GROUP_SHARE * (total or 0) / n_shards)
     own = F.struct(*_PLACE, "file")
     is_led = (F.count("*") > 1) & (F.sum("size") <= limit)
-    groups = rows.groupBy("group").agg(F.min(own).alias("leader"), is_led.alias("is_led"))
+    groups = rows.groupBy("group").agg(F.min(own).alias("leader"), F.sum("size").alias("total"), is_led.alias("is_led"))
     members = join_classes(rows, scratch.store(groups.where("is_led")), "group")
-    return members.select(*_PLACE, "file", "size", F.coalesce("leader", own).alias("leader"))
+    leader = F.when(F.col("leader") != own, F.col("leader"))
+    return members.select(*_PLACE, "file", F.coalesce("total", "size").alias("size"), leader.alias("leader"))
 
 
 def _deal(
@@ -223,10 +224,17 @@ def _settle(blocks: DataFrame, shards: int | Sequence[int], zones: Mapping[int,
 def _target_by_place(blocks: DataFrame) -> Column:
     """The target of the block in which a row's own place lies."""
     firsts = blocks.groupBy("transfer", "target").agg(F.min(F.struct(*_PLACE)))
-    _, targets, first_places = zip(*sorted(firsts.collect()), strict=True)
+    _, targets, first_places = zip(*sorted(firsts.collect() or [(0, 0, (0, 0))]), strict=True)
     return array_literal(targets, "int")[range_number(first_places, *map(F.col, _PLACE))]
 
 
+def _follow(followers: DataFrame, settled: DataFrame, usual: Column) -> DataFrame:
+    """Give followers the ``target`` of their leader. Its place tells that, unless the second flow has moved it."""
+    moved = settled.where(F.col("target") != usual)
+    at_leader = followers.select(F.struct(*_PLACE, "file").alias("own"), "leader.shard", "leader.slot")
+    return at_leader.join(moved, list(_PLACE), "left").select("own.*", F.coalesce("target", usual).alias("target"))
+
+
 def _portions(cut: Sequence[int], strays: DataFrame) -> list[tuple[list[int], int]]:
     """Divide the ``cut`` files into lists whose strays can be broadcast, each with the bytes of those.
 

@@ -157,6 +157,14 @@ def test_strays_leave_no_file_from_every_task_in_every_shard(spark, tmp_path):
     assert len(new.files) <= 2 * most_runs + n_shards < n_shards * (n_shards - 1) / 2
 
 
+def test_planning_shuffles_a_row_without_copies_only_a_few_times(spark, tmp_path):
+    old = layout_of(spark, tmp_path / "old", *tables_with_copies(spark, [1000] * 2, 5))
+    before = shuffled(spark, "Records")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reshard(spark, old, 3, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
+    assert shuffled(spark, "Records") - before < 12 * 2000
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     old = layout_of(spark, tmp_path / "old", documents(spark, []))
     new = reshard(spark, old, 3, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
