op8_flow_resharding: keep the slots of a file that opens with a copy

Symptom: Since blocks are written in place, some rows of the 0.51 GB table had the right shard but another slot.
Evidence: A copy at the start of a file lies in the previous file's last block. Grouped by target, it merged with a later block for the same shard, and the rows between them were filed too late.
Fix: Runs are told apart by their block, not only by their target.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 294 -> 249 s, shuffle 0.74 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.46 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 122 -> 68 MB; at 6 GB of input CPU 791 -> 716 s, shuffle 7.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 24.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 84 MB; with hot keys, at 0.6 GB of input CPU 230 -> 212 s, shuffle 0.24 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 126 -> 68 MB.

@@ -123,7 +123,7 @@ def reshard(
         units = led.where("leader IS NULL").drop("leader")
         blocks = scratch.store(_deal(units, ["shard", "slot"], shards, zones))
         settled = scratch.store(_settle(blocks, shards, zones).select(*_PLACE, "file", "target"))
-        usual = _target_by_place(blocks)
+        block, usual = _target_by_place(blocks)
         targets = settled.unionByName(scratch.store(_follow(led.where("leader IS NOT NULL"), settled, usual)))
 
         ends = targets.groupBy("file").agg(F.min("target"), F.max("target")).collect()
@@ -141,7 +141,7 @@ def reshard(
                 if keep_together is None:
                     _write(moving, folder, shard="target")
                 elif n_bytes <= broadcast_limit(spark):
-                    _write_in_runs(moving, _find_runs(placed, usual), folder)
+                    _write_in_runs(moving, _find_runs(placed, block, usual), folder)
                 else:
                     _write(moving.hint("rebalance", "target"), folder, shard="target")
             rewritten = _list_written(spark, old.schema, folder)
@@ -221,11 +221,12 @@ def _settle(blocks: DataFrame, shards: int | Sequence[int], zones: Mapping[int,
     return movable.unionByName(marked.where("NOT is_cut").drop("is_cut"))
 
 
-def _target_by_place(blocks: DataFrame) -> Column:
-    """The target of the block in which a row's own place lies."""
+def _target_by_place(blocks: DataFrame) -> tuple[Column, Column]:
+    """The number and the target of the block in which a row's own place lies."""
     firsts = blocks.groupBy("transfer", "target").agg(F.min(F.struct(*_PLACE)))
     _, targets, first_places = zip(*sorted(firsts.collect() or [(0, 0, (0, 0))]), strict=True)
-    return array_literal(targets, "int")[range_number(first_places, *map(F.col, _PLACE))]
+    block = range_number(first_places, *map(F.col, _PLACE))
+    return block, array_literal(targets, "int")[block]
 
 
 def _follow(followers: DataFrame, settled: DataFrame, usual: Column) -> DataFrame:
@@ -255,9 +256,9 @@ def _portions(cut: Sequence[int], strays: DataFrame) -> list[tuple[list[int], in
     return [(portion, sum(sizes[file] for file in portion)) for portion in [*portions, oversized] if portion]
 
 
-def _find_runs(placed: DataFrame, usual: Column) -> list[Row]:
+def _find_runs(placed: DataFrame, block: Column, usual: Column) -> list[Row]:
     """Each run, the part of a block that one task reads from one file, with the ``serial`` at its ``start``."""
-    runs = placed.groupBy(F.spark_partition_id().alias("task"), "file", usual.alias("target"))
+    runs = placed.groupBy(F.spark_partition_id().alias("task"), "file", block.alias("block"), usual.alias("target"))
     return runs.agg(F.min("serial").alias("start")).collect()
 
 
