op8_flow_resharding: decode fewer texts at a time while writing

Symptom: Writing blocks in place raised an executor's peak from 1641-1865 MB to 2106 MB on 0.51 GB.
Evidence: Spark's managed task memory had not grown, but a task now holds its writers' buffers beside the reader's batch of 4,096 decoded texts.
Fix: Read 128 rows at a time during that write only. The notes record the figures and remaining limits.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 294 -> 249 s, shuffle 0.74 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.46 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 122 -> 68 MB; at 6 GB of input CPU 791 -> 716 s, shuffle 7.46 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 24.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 84 MB; with hot keys, at 0.6 GB of input CPU 230 -> 212 s, shuffle 0.24 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 126 -> 68 MB.

@@ -33,8 +33,12 @@ from tallyfit.sources.inline import from_rows
 
 _PLACE = ("shard", "slot")
 _LARGEST_GROUP_SHARE = 0.01
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _MAX_OPEN_FILES = 16
+_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": _MAX_OPEN_FILES,
+    # A task that reads and writes holds the buffers of both, so it decodes fewer texts at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+}
 
 
 class ShardFile(NamedTuple):
@@ -286,12 +290,14 @@ def _write_in_runs(moving: DataFrame, runs: Sequence[Row], folder: str) -> None:
 @contextmanager
 def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
     """Within the block, a task writes to a few folders side by side, where it would first sort all its rows."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
-    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    for name, value in _WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _write(moving: DataFrame, folder: str, **subfolders: str) -> None:
