@@ -138,12 +138,12 @@ def test_odd_rows_and_their_copies_keep_their_order(spark, tmp_path, n_shards):
 
 def test_a_file_that_opens_with_a_copy_keeps_its_order(spark, tmp_path):
     # The third shard takes the ends of both files, and copies from the start of the second.
-    copies = {100: 98, 110: 99}
-    rows = [(number, prose(10, copies.get(number, number))) for number in range(200)]
-    old = layout_of(spark, tmp_path / "old", documents(spark, rows[:100]), documents(spark, rows[100:]))
+    copies = {400: 398, 410: 399}
+    rows = [(number, prose(10, copies.get(number, number))) for number in range(800)]
+    old = layout_of(spark, tmp_path / "old", documents(spark, rows[:400]), documents(spark, rows[400:]))
     new = reshard(spark, old, 3, f"{tmp_path}/new", F.lit(1), keep_together=F.col("text"))
-    from_second = [row.doc_id for row in contents(spark, new)[2] if row.doc_id >= 100]
-    assert from_second[:2] == [100, 110] and from_second == sorted(from_second)
+    from_second = [row.doc_id for row in contents(spark, new)[2] if row.doc_id >= 400]
+    assert from_second[:2] == [400, 410] and from_second == sorted(from_second)
 
 
 def test_a_file_with_too_many_strays_to_broadcast_is_written_too(spark, tmp_path):
